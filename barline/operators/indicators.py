@@ -32,6 +32,18 @@ def _need(df: DataFrame, col: str, what: str) -> None:
         raise ValueError(f"{what} column {col!r} not found in {df.columns}")
 
 
+def by_series(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Hash-partition by the series keys with the session's shuffle partition count.
+
+    Every window below partitions by the same keys, so this is the only
+    exchange of the chain. The count is explicit because the work per row is
+    high (two dozen window operators) while the bytes are few: adaptive
+    execution would otherwise merge all series into a handful of tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n, *keys)
+
+
 def simple_return(df: DataFrame, periods: int = 1, price_col: str = "Close",
                   col_name: str | None = None, keys: Sequence[str] = KEYS,
                   ts_col: str = "ts") -> DataFrame:
@@ -129,7 +141,8 @@ def basic_indicators(df: DataFrame, price_col: str = "Close", keys: Sequence[str
     needs a single exchange on the series keys.
     """
     _need(df, price_col, "price")
-    out = simple_return(df, 1, price_col, "Return_1d", keys, ts_col)
+    out = by_series(df, keys)
+    out = simple_return(out, 1, price_col, "Return_1d", keys, ts_col)
     out = rolling_return_mean(out, 5, "Return_1d", keys=keys, ts_col=ts_col)
     out = rolling_return_mean(out, 20, "Return_1d", keys=keys, ts_col=ts_col)
     out = moving_average(out, 20, price_col, keys=keys, ts_col=ts_col)
