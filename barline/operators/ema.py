@@ -53,12 +53,20 @@ def with_ema(df: DataFrame, value_col: str, span: float, out_col: str,
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     p = f"__ema_{out_col}_"
-    x = F.col(value_col).cast("double")
+    # Every step is a convex combination, so EMA(x - c) + c = EMA(x). Centring on
+    # the series' first value keeps magnitudes small and makes a constant series
+    # come out exactly constant.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    center = F.col(p + "c")
+    x = F.col(value_col).cast("double") - center
     present = x.isNotNull()
     rn = F.col(p + "rn")
     prev = F.col(p + "prev")
 
-    out = df.withColumn(p + "rn", F.row_number().over(w))
+    out = df.withColumns({
+        p + "rn": F.row_number().over(w),
+        p + "c": F.first(F.col(value_col).cast("double"), ignorenulls=True).over(whole),
+    })
     out = out.withColumn(p + "prev", F.last(F.when(present, rn), ignorenulls=True).over(before))
 
     if q == 0.0:
@@ -98,7 +106,7 @@ def with_ema(df: DataFrame, value_col: str, span: float, out_col: str,
     ).otherwise(F.lit(0.0))
     # Rows before the first value of the series stay null.
     seen = F.col(p + "prev").isNotNull() | present
-    out = out.withColumn(out_col, F.when(seen, value))
+    out = out.withColumn(out_col, F.when(seen, value + center))
     return out.drop(*[c for c in out.columns if c.startswith(p)])
 
 
