@@ -2,6 +2,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barline.models import fitting, learners, pooled
 from barline.operators.indicators import FEATURES
@@ -66,8 +67,7 @@ def test_logistic_prediction_in_sql_matches_numpy(spark):
 
 
 def test_single_class_gets_no_model(spark):
-    ds = dataset(spark, ("A",)).withColumn("Target_Up_1d", __import__(
-        "pyspark.sql.functions", fromlist=["lit"]).lit(1))
+    ds = dataset(spark, ("A",)).withColumn("Target_Up_1d", F.lit(1))
     assert fitting.fit_logistic_models(ds).count() == 0
 
 
@@ -108,8 +108,7 @@ def test_mlp_rejects_other_activations(spark):
 
 
 def test_pooled_mllib_logistic_matches_newton(spark):
-    ds = dataset(spark, ("A", "B")).withColumn("Return_1d", __import__(
-        "pyspark.sql.functions", fromlist=["lit"]).lit(0.0))
+    ds = dataset(spark, ("A", "B")).withColumn("Return_1d", F.lit(0.0))
     data = pooled.scaled_vectors(ds).where("split = 'train'").cache()
     n = data.count()
     model = pooled.fit_pooled_logistic(data, n)
