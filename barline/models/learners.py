@@ -9,7 +9,7 @@ trading calendar (a few thousand bars), so each fit is small.
   penalised) by Newton's method with a backtracking line search; the objective
   is strictly convex, so the minimiser is unique and found to machine precision.
 * :func:`fit_forest` grows Gini CART trees on bootstrap samples with a random
-  feature subset per split.
+  feature subset per split, thresholds taken from per-feature quantile bins.
 * :func:`fit_mlp` trains a ReLU network with a two-way softmax output by Adam
   on mini-batches, with L2 weight decay and a stop when the loss stalls.
 """
@@ -94,35 +94,50 @@ class Tree:
     value: np.ndarray      # share of class 1 among the node's samples
 
 
-def _best_split(xs: np.ndarray, ys: np.ndarray, features: np.ndarray):
-    """Best Gini split over the given features: (gain, feature, threshold) or None."""
+def _bin_edges(x: np.ndarray, max_bins: int) -> list[np.ndarray]:
+    """Candidate thresholds per feature: distinct quantiles of the training values."""
+    qs = np.linspace(0.0, 1.0, max_bins + 1)[1:-1]
+    return [np.unique(np.quantile(x[:, f], qs)) for f in range(x.shape[1])]
+
+
+def _best_split(codes: np.ndarray, ys: np.ndarray, features: np.ndarray, width: int):
+    """Best Gini split over the given features: (gain, feature, edge index) or None.
+
+    ``codes[:, f]`` is the bin of each row for feature ``f`` (``0..width-1``); a
+    split sends bins ``<= k`` left. One weighted count over all candidate
+    features at once makes each search linear in the node's rows.
+    """
     n = len(ys)
     total_pos = ys.sum()
     parent = n - (total_pos ** 2 + (n - total_pos) ** 2) / n  # n * gini
-    best = None
-    for f in features:
-        order = np.argsort(xs[:, f], kind="mergesort")
-        v = xs[order, f]
-        yy = ys[order]
-        pos_left = np.cumsum(yy)[:-1]
-        n_left = np.arange(1, n)
-        valid = v[1:] > v[:-1]
-        if not valid.any():
-            continue
-        n_right = n - n_left
-        pos_right = total_pos - pos_left
-        gl = n_left - (pos_left ** 2 + (n_left - pos_left) ** 2) / n_left
-        gr = n_right - (pos_right ** 2 + (n_right - pos_right) ** 2) / n_right
-        gain = np.where(valid, parent - gl - gr, -np.inf)
-        i = int(np.argmax(gain))
-        if gain[i] > 1e-12 and (best is None or gain[i] > best[0]):
-            best = (float(gain[i]), int(f), float((v[i] + v[i + 1]) / 2.0))
-    return best
-
-
-def _grow_tree(x: np.ndarray, y: np.ndarray, max_depth: int, max_features: int,
-               rng: np.random.Generator, importance: np.ndarray) -> Tree:
+    k = len(features)
+    flat = (codes[:, features] + np.arange(k) * width).ravel()
+    cnt = np.bincount(flat, minlength=k * width).reshape(k, width)
+    pos = np.bincount(flat, weights=np.repeat(ys, k), minlength=k * width).reshape(k, width)
+    n_left = np.cumsum(cnt, axis=1)[:, :-1]
+    pos_left = np.cumsum(pos, axis=1)[:, :-1]
+    n_right = n - n_left
+    valid = (n_left > 0) & (n_right > 0)
+    if not valid.any():
+        return None
+    pos_right = total_pos - pos_left
+    nl = np.where(valid, n_left, 1)
+    nr = np.where(valid, n_right, 1)
+    gl = nl - (pos_left ** 2 + (nl - pos_left) ** 2) / nl
+    gr = nr - (pos_right ** 2 + (nr - pos_right) ** 2) / nr
+    gain = np.where(valid, parent - gl - gr, -np.inf)
+    j, i = np.unravel_index(int(np.argmax(gain)), gain.shape)
+    if gain[j, i] <= 1e-12:
+        return None
+    return float(gain[j, i]), int(features[j]), int(i)
+
+
+def _grow_tree(x: np.ndarray, codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray,
+               max_depth: int, max_features: int, rng: np.random.Generator,
+               importance: np.ndarray) -> Tree:
     feature, threshold, left, right, value = [], [], [], [], []
+    width = max(len(e) for e in edges) + 1
+    d = x.shape[1]
 
     def node(idx: np.ndarray, depth: int) -> int:
         me = len(feature)
@@ -134,15 +149,15 @@ def _grow_tree(x: np.ndarray, y: np.ndarray, max_depth: int, max_features: int,
         value.append(float(ys.mean()))
         if depth >= max_depth or len(idx) < 2 or ys.min() == ys.max():
             return me
-        feats = rng.choice(x.shape[1], size=max_features, replace=False)
-        split = _best_split(x[idx], ys, feats)
+        feats = np.argpartition(rng.random(d), max_features - 1)[:max_features]
+        split = _best_split(codes[idx], ys, feats, width)
         if split is None:
             return me
-        gain, f, thr = split
-        go_left = x[idx, f] <= thr
+        gain, f, k = split
+        go_left = codes[idx, f] <= k
         importance[f] += gain
         feature[me] = f
-        threshold[me] = thr
+        threshold[me] = float(edges[f][k])
         left[me] = node(idx[go_left], depth + 1)
         right[me] = node(idx[~go_left], depth + 1)
         return me
@@ -166,19 +181,28 @@ def tree_proba(tree: Tree, x: np.ndarray) -> np.ndarray:
 
 
 def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int = 200, max_depth: int | None = 6,
-               seed: int = 42) -> tuple[list[Tree], np.ndarray]:
-    """Bootstrap forest of Gini trees; returns the trees and normalised impurity importances."""
+               seed: int = 42, max_bins: int = 64) -> tuple[list[Tree], np.ndarray]:
+    """Bootstrap forest of Gini trees; returns the trees and normalised impurity importances.
+
+    Split thresholds are chosen among up to ``max_bins`` quantiles of each
+    feature's training values (as MLlib does), which turns every split search
+    into a count per bin.
+    """
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
     n, d = x.shape
     depth = max_depth if max_depth is not None else n
     max_features = max(1, int(np.sqrt(d)))
     rng = np.random.default_rng(seed)
+    edges = _bin_edges(x, max_bins)
+    # Bin of every value: the number of thresholds below it, so bin <= k means x <= edge k.
+    codes = np.stack([np.searchsorted(edges[f], x[:, f], side="left") for f in range(d)], axis=1)
     trees, per_tree = [], []
     for _ in range(n_trees):
         sample = rng.integers(0, n, size=n)
         imp = np.zeros(d)
-        trees.append(_grow_tree(x[sample], y[sample], depth, max_features, rng, imp))
+        trees.append(_grow_tree(x[sample], codes[sample], edges, y[sample], depth, max_features,
+                                rng, imp))
         per_tree.append(imp / imp.sum() if imp.sum() > 0 else imp)
     importance = np.mean(per_tree, axis=0)
     total = importance.sum()
