@@ -34,6 +34,20 @@ def is_complete(prefix: str = "") -> Column:
     return cond & (F.col(prefix + "Close") != 0)
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate delivered batches (columns matched by name; missing columns become null).
+
+    Each input should carry its ``batch_id`` so that :func:`dedup_keep_last`
+    can order deliveries; empty batches simply contribute no rows.
+    """
+    if not batches:
+        raise ValueError("no batches given")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def complete_rows(bars: DataFrame) -> DataFrame:
     """Rows that can be used as bars. Incomplete rows are set aside, never used."""
     return bars.where(is_complete())

@@ -81,6 +81,14 @@ def evaluate(labelled: DataFrame, signal_lag: int = 0) -> DataFrame:
         "final_equity_strategy", "final_equity_buy_hold")
 
 
+def model_performance(scores: DataFrame, model: str, validate: bool = True) -> DataFrame:
+    """The score rows of one model (all symbols); ``KeyError`` if no such model was scored."""
+    out = scores.where(F.col("model") == F.lit(model))
+    if validate and out.isEmpty():
+        raise KeyError(f"unknown model {model!r}")
+    return out
+
+
 def confusion_matrix(labelled: DataFrame) -> DataFrame:
     out = labelled.withColumn("_pred", predicted())
     return out.groupBy(*PAIR).agg(*confusion_aggs(F.col("y_true"), F.col("_pred")))

@@ -107,6 +107,37 @@ def bars_by_range(clean: DataFrame, start, end, symbols: Sequence[str] | None =
     return _fail_if_empty(out, "bars_by_range") if validate else out
 
 
+def load_bars(price_bars: DataFrame, symbol: str, interval: str = "1d", period: str | None = None,
+              start=None, end=None, as_of=None, auto_adjust: bool = True,
+              validate: bool = True) -> DataFrame:
+    """One load: a full range if ``start`` and ``end`` are both given, else a trailing period.
+
+    The range wins when both are given. Bars are the latest complete deliveries,
+    adjusted or raw, rolled up when ``interval`` is coarser than the stored size.
+    Served through :func:`load_requests` as a one-row request table.
+    """
+    if start is not None and end is not None:
+        if not start < end:
+            raise ValueError(f"start must be earlier than end (got {start!r}, {end!r})")
+    elif period is not None:
+        check_period(period)
+    else:
+        raise ValueError("give either a period or both start and end")
+    if interval not in REQUEST_INTERVALS:
+        raise ValueError(f"unsupported interval {interval!r}; expected one of {REQUEST_INTERVALS}")
+    spark = price_bars.sparkSession
+    ranged = start is not None and end is not None
+    req = spark.createDataFrame(
+        [(0, symbol, interval, None if ranged else period, start if ranged else None,
+          end if ranged else None, None if ranged else as_of, bool(auto_adjust), False,
+          datetime(1970, 1, 1))],
+        "request_id bigint, symbol string, interval string, period string, start_ts timestamp, "
+        "end_ts timestamp, as_of timestamp, auto_adjust boolean, force_refresh boolean, "
+        "requested_at timestamp")
+    out = load_requests(req, price_bars).drop("request_id").orderBy("ts")
+    return _fail_if_empty(out, "load_bars") if validate else out
+
+
 def classify_requests(requests: DataFrame) -> DataFrame:
     """Add ``sym`` (trimmed symbol), ``mode`` ('range' or 'period') and ``invalid_reason``.
 

@@ -141,3 +141,23 @@ def test_requests_roll_up_and_raw_prices(spark):
     assert (first_week.Open, first_week.Close, first_week.Volume) == (10.0, 26.0, 7)
     daily = out[(2, T0)]
     assert math.isclose(daily.Open, 10.0 * 10.0 / 20.0) and daily.Close == 10.0
+
+
+def test_single_load_dispatch(spark):
+    rows = [("A", T0 + i * DAY, 10.0, 20.0, 10.0, 1, 0) for i in range(10)]
+    price_bars = bars(spark, rows)
+    ranged = loading.load_bars(price_bars, "A", start=T0 + DAY, end=T0 + 3 * DAY, period="max")
+    assert [r.ts for r in ranged.collect()] == [T0 + DAY, T0 + 2 * DAY]
+    raw = loading.load_bars(price_bars, "A", period="5d", auto_adjust=False).collect()
+    assert [r.ts for r in raw][0] == T0 + 4 * DAY and raw[0].Close == 20.0
+    with pytest.raises(ValueError):
+        loading.load_bars(price_bars, "A")
+    with pytest.raises(RuntimeError):
+        loading.load_bars(price_bars, "ZZ", period="max")
+
+
+def test_union_batches_keeps_every_row(spark):
+    a = bars(spark, [("A", T0, 1.0, 1.0, 1.0, 1, 0)])
+    b = bars(spark, [("A", T0, 2.0, 2.0, 2.0, 1, 1)]).drop("Dividends")
+    out = cleaning.union_batches(a, b, a.limit(0))
+    assert out.count() == 2 and cleaning.dedup_keep_last(out).collect()[0].Close == 2.0
