@@ -72,6 +72,39 @@ def prepare_dataset(indicators: DataFrame, train_ratio: float = 0.7,
     return out.drop("__rn", "__n")
 
 
+def timeline_rows(bars: DataFrame, train_ratio: float = 0.7, keys: Sequence[str] = KEYS,
+                  ts_col: str = "ts") -> DataFrame:
+    """The prepared dataset's rows and split without the MACD columns.
+
+    For clean bars (Close never null) the three MACD lines are defined on every
+    row (the EMA has no warm-up), so they never decide which rows are complete.
+    Leaving them out skips the EMA scans when only the row set, returns and
+    labels are needed, as in signal scoring; the rows and splits are exactly
+    those of :func:`prepare_dataset`.
+    """
+    from barline.operators import indicators as ind
+    ratio = check_ratio(train_ratio)
+    out = ind.by_series(bars.select(*keys, ts_col, "Close"), keys)
+    out = ind.simple_return(out, 1, "Close", "Return_1d", keys, ts_col)
+    out = ind.rolling_return_mean(out, 5, keys=keys, ts_col=ts_col)
+    out = ind.rolling_return_mean(out, 20, keys=keys, ts_col=ts_col)
+    out = ind.moving_average(out, 20, keys=keys, ts_col=ts_col)
+    out = ind.moving_average(out, 50, keys=keys, ts_col=ts_col)
+    out = ind.distance_from_ma(out, "MA20")
+    out = ind.distance_from_ma(out, "MA50")
+    out = ind.volatility(out, 10, keys=keys, ts_col=ts_col)
+    out = ind.rsi(out, 14, keys=keys, ts_col=ts_col)
+    labelled = direction_label(out, keys=keys, ts_col=ts_col)
+    complete = labelled.where(F.col("Close").isNotNull()).na.drop(how="any")
+    w = series_window(keys, ts_col)
+    complete = complete.withColumns({
+        "__rn": F.row_number().over(w),
+        "__n": F.count(F.lit(1)).over(whole_series(keys)),
+    })
+    return complete.withColumn("split", split_column(F.col("__n"), F.col("__rn"), ratio)) \
+        .drop("__rn", "__n")
+
+
 def select_indicators(indicators: DataFrame, cols: Sequence[str] = ("MA20", "RSI"),
                       dropna: bool = True, keys: Sequence[str] = KEYS,
                       ts_col: str = "ts") -> DataFrame:

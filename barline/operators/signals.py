@@ -112,6 +112,19 @@ def timeline_mismatch(effective: DataFrame, timeline: DataFrame) -> DataFrame:
     return signal_only.unionByName(timeline_only)
 
 
+def require_same_timeline(effective: DataFrame, timeline: DataFrame) -> None:
+    """Raise ``ValueError`` if any pair's effective run and its timeline differ.
+
+    One action: the mismatch table is probed with ``isEmpty`` (it stops at the
+    first offending row).
+    """
+    bad = timeline_mismatch(effective, timeline)
+    if not bad.isEmpty():
+        first = bad.first()
+        raise ValueError(f"signals and timeline differ, e.g. {first.symbol}/{first.model} at "
+                         f"{first.ts} ({first.side})")
+
+
 def signal_coverage(signals: DataFrame, effective: DataFrame, timeline: DataFrame) -> DataFrame:
     """Per pair: effective run, run count, and how its timestamps cover the timeline."""
     winners = winning_runs(signals).select(*PAIR, "run_id", "n_runs")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barline.operators.cleaning import clean_bars
-from barline.operators.dataset import prepare_dataset
+from barline.operators.dataset import prepare_dataset, timeline_rows
 from barline.operators.indicators import indicator_table
 from barline.operators.signals import (
     align_signals, attach_labels, effective_signals, test_timeline)
@@ -38,7 +38,8 @@ def dataset(spark: SparkSession, data_dir: str, train_ratio: float = 0.7) -> Dat
 
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return test_timeline(dataset(spark, data_dir))
+    """Test rows of every symbol (``symbol, ts, Close, r, Target_Up_1d``)."""
+    return test_timeline(timeline_rows(clean(spark, data_dir)))
 
 
 def effective(spark: SparkSession, data_dir: str) -> DataFrame:

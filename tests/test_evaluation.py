@@ -127,3 +127,9 @@ def test_best_model_ties_and_nulls(spark):
     best = {r.symbol: r for r in ev.best_model_per_symbol(scores).collect()}
     assert best["S"].model == "a" and best["S"].beats_buy_hold and best["S"].n_models == 3
     assert best["T"].model == "z" and best["T"].beats_buy_hold is False
+
+
+def test_timeline_check_raises_on_mismatch(spark):
+    with pytest.raises(ValueError):
+        sg.require_same_timeline(effective(spark), timeline(spark))
+    sg.require_same_timeline(effective(spark, {i: 1.0 for i in range(5)}), timeline(spark))

@@ -57,3 +57,14 @@ CASES = [
 def test_job_matches_reference(spark, data_root, scale, name, job, sql, keys):
     data_dir = f"{data_root}/{scale}"
     assert_same(job(spark, data_dir), duck(data_dir, sql), keys)
+
+
+def test_timeline_rows_equal_prepared_rows(spark, sf001):
+    from barline.operators.dataset import prepare_dataset, timeline_rows
+    from barline.operators.indicators import indicator_table
+    from barline.plans import common
+    clean = common.clean(spark, sf001)
+    full = prepare_dataset(indicator_table(clean)).select("symbol", "ts", "split", "Return_1d",
+                                                          "Target_Up_1d")
+    fast = timeline_rows(clean).select("symbol", "ts", "split", "Return_1d", "Target_Up_1d")
+    assert full.exceptAll(fast).isEmpty() and fast.exceptAll(full).isEmpty()
