@@ -220,7 +220,11 @@ def fit_mlp(x: np.ndarray, y: np.ndarray, hidden: tuple[int, ...] = (32, 16),
             max_iter: int = 500, seed: int = 42, alpha: float = 1e-4, lr: float = 1e-3,
             batch_size: int = 200, tol: float = 1e-4, n_iter_no_change: int = 10
             ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Weights ``[(W, b), ...]`` of a ReLU network with a two-class softmax output."""
+    """Weights ``[(W, b), ...]`` of a ReLU network with a two-class softmax output.
+
+    All weights live in one flat vector (the layers are views into it), so the
+    Adam update is a handful of vector operations per step.
+    """
     x = np.asarray(x, dtype=float)
     yi = np.asarray(y, dtype=int)
     n, d = x.shape
@@ -228,46 +232,58 @@ def fit_mlp(x: np.ndarray, y: np.ndarray, hidden: tuple[int, ...] = (32, 16),
     target[np.arange(n), yi] = 1.0
     sizes = [d, *hidden, 2]
     rng = np.random.default_rng(seed)
-    params = []
-    for fan_in, fan_out in zip(sizes[:-1], sizes[1:]):
+    shapes = list(zip(sizes[:-1], sizes[1:]))
+    total = sum(i * o + o for i, o in shapes)
+    theta = np.empty(total)
+    grad = np.zeros(total)
+    params, grads, at = [], [], 0
+    for fan_in, fan_out in shapes:
         bound = np.sqrt(6.0 / (fan_in + fan_out))
-        params.append([rng.uniform(-bound, bound, (fan_in, fan_out)),
-                       rng.uniform(-bound, bound, fan_out)])
-    m = [[np.zeros_like(w), np.zeros_like(b)] for w, b in params]
-    v = [[np.zeros_like(w), np.zeros_like(b)] for w, b in params]
+        w = theta[at:at + fan_in * fan_out].reshape(fan_in, fan_out)
+        gw = grad[at:at + fan_in * fan_out].reshape(fan_in, fan_out)
+        at += fan_in * fan_out
+        b, gb = theta[at:at + fan_out], grad[at:at + fan_out]
+        at += fan_out
+        w[:] = rng.uniform(-bound, bound, (fan_in, fan_out))
+        b[:] = rng.uniform(-bound, bound, fan_out)
+        params.append((w, b))
+        grads.append((gw, gb))
+    m = np.zeros(total)
+    v = np.zeros(total)
     b1, b2, eps = 0.9, 0.999, 1e-8
     bs = min(batch_size, n)
     step, best, stall = 0, np.inf, 0
+    last = len(params) - 1
     for _ in range(max_iter):
         order = rng.permutation(n)
         epoch_loss = 0.0
         for start in range(0, n, bs):
             idx = order[start:start + bs]
+            k = len(idx)
             acts = [x[idx]]
             for i, (w, b) in enumerate(params):
                 z = acts[-1] @ w + b
-                acts.append(np.maximum(z, 0.0) if i < len(params) - 1 else z)
-            logits = acts[-1]
-            logits = logits - logits.max(axis=1, keepdims=True)
+                acts.append(np.maximum(z, 0.0) if i < last else z)
+            logits = acts[-1] - acts[-1].max(axis=1, keepdims=True)
             prob = np.exp(logits)
             prob /= prob.sum(axis=1, keepdims=True)
             t = target[idx]
-            k = len(idx)
             epoch_loss += float(-np.sum(t * np.log(np.clip(prob, 1e-12, 1.0))))
             delta = (prob - t) / k
-            step += 1
-            for i in range(len(params) - 1, -1, -1):
-                w, b = params[i]
-                gw = acts[i].T @ delta + alpha * w / k
-                gb = delta.sum(axis=0)
+            for i in range(last, -1, -1):
+                w, _ = params[i]
+                gw, gb = grads[i]
+                np.matmul(acts[i].T, delta, out=gw)
+                gw += (alpha / k) * w
+                gb[:] = delta.sum(axis=0)
                 if i > 0:
                     delta = (delta @ w.T) * (acts[i] > 0)
-                for j, g in ((0, gw), (1, gb)):
-                    m[i][j] = b1 * m[i][j] + (1 - b1) * g
-                    v[i][j] = b2 * v[i][j] + (1 - b2) * g * g
-                    mh = m[i][j] / (1 - b1 ** step)
-                    vh = v[i][j] / (1 - b2 ** step)
-                    params[i][j] = params[i][j] - lr * mh / (np.sqrt(vh) + eps)
+            step += 1
+            m *= b1
+            m += (1 - b1) * grad
+            v *= b2
+            v += (1 - b2) * grad * grad
+            theta -= (lr / (1 - b1 ** step)) * m / (np.sqrt(v / (1 - b2 ** step)) + eps)
         loss = epoch_loss / n + 0.5 * alpha * sum(float(np.sum(w * w)) for w, _ in params) / n
         if loss > best - tol:
             stall += 1
@@ -276,7 +292,7 @@ def fit_mlp(x: np.ndarray, y: np.ndarray, hidden: tuple[int, ...] = (32, 16),
         else:
             stall = 0
         best = min(best, loss)
-    return [(w, b) for w, b in params]
+    return [(w.copy(), b.copy()) for w, b in params]
 
 
 def mlp_proba(params: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray) -> np.ndarray:

@@ -129,18 +129,6 @@ def feature_matrix(dataset: DataFrame, feature_cols: Sequence[str] = FEATURES,
                           F.col(target_col).cast("double").alias("label"), "split")
 
 
-def scaling_stats(dataset: DataFrame, feature_cols: Sequence[str] = FEATURES,
-                  keys: Sequence[str] = KEYS) -> DataFrame:
-    """Per series and feature: mean and population deviation over train rows (0 counts as 1)."""
-    train = F.col("split") == "train"
-    aggs = []
-    for c in feature_cols:
-        v = F.when(train, F.col(c))
-        aggs.append(F.avg(v).alias(f"{c}__mean"))
-        aggs.append(F.stddev_pop(v).alias(f"{c}__sd"))
-    return dataset.groupBy(*keys).agg(*aggs)
-
-
 def standard_scale(dataset: DataFrame, feature_cols: Sequence[str] = FEATURES,
                    keys: Sequence[str] = KEYS) -> DataFrame:
     """Z-score every row with its series' training statistics, as the array ``scaled``.
