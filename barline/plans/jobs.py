@@ -21,7 +21,7 @@ from barline.plans import common
 from barline.session import run_path, write_table
 from barline.sources import loading
 from barline.sources.tables import (
-    read_load_requests, read_outcome_labels, read_price_bars, read_signals, read_trades)
+    read_load_requests, read_price_bars, read_signals, read_trades)
 
 
 # ---------------------------------------------------------------- bars
