@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barline.operators import cleaning, dataset as ds, evaluation as ev, indicators as ind
 from barline.operators import resample, signals as sg
