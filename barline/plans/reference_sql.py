@@ -413,3 +413,58 @@ UNION ALL
 SELECT symbol, model, 'weighted avg', sum(p * support) / max(n), sum(rc * support) / max(n),
   sum(f * support) / max(n), max(n)::BIGINT
 FROM cls GROUP BY symbol, model"""
+
+TICK_INDICATOR_TABLE = "WITH " + """
+prints AS (
+  SELECT DISTINCT ON (trade_id) trade_id, symbol, ts, price FROM trades
+  WHERE price IS NOT NULL AND price::VARCHAR NOT IN ('nan', '-nan')),
+clean AS (
+  SELECT symbol, time_bucket(INTERVAL 1 HOUR, ts) AS ts, arg_max(price, (ts, trade_id)) AS "Close"
+  FROM prints GROUP BY symbol, time_bucket(INTERVAL 1 HOUR, ts))""" + "," + _IND + """
+SELECT * FROM indicators"""
+
+_PERIOD_START = """CASE period
+      WHEN '5d' THEN as_of - INTERVAL 5 DAY WHEN '1mo' THEN as_of - INTERVAL 1 MONTH
+      WHEN '3mo' THEN as_of - INTERVAL 3 MONTH WHEN '6mo' THEN as_of - INTERVAL 6 MONTH
+      WHEN '1y' THEN as_of - INTERVAL 1 YEAR WHEN '2y' THEN as_of - INTERVAL 2 YEAR
+      WHEN '5y' THEN as_of - INTERVAL 5 YEAR WHEN '10y' THEN as_of - INTERVAL 10 YEAR
+      WHEN 'ytd' THEN date_trunc('year', as_of) END"""
+
+_SIZE_RANK = """CASE {c} WHEN '30m' THEN 2 WHEN '1h' THEN 3 WHEN '1d' THEN 4 WHEN '1wk' THEN 5
+      WHEN '1mo' THEN 6 END"""
+
+LOAD_BARS_FOR_REQUESTS = _with(_RAW) + f""",
+spans AS (SELECT symbol, max(ts) AS last_ts, any_value("interval") AS stored FROM kept
+          GROUP BY symbol),
+req AS (
+  SELECT r.request_id, trim(r.symbol) AS sym, r."interval" AS want, r.auto_adjust,
+    r.start_ts IS NOT NULL AND r.end_ts IS NOT NULL AS ranged, r.start_ts, r.end_ts, r.period,
+    coalesce(r.as_of, s.last_ts) AS as_of, s.stored
+  FROM load_requests r LEFT JOIN spans s ON s.symbol = trim(r.symbol)
+  WHERE r."interval" IN ('30m', '1h', '1d', '1wk', '1mo')
+    AND ((r.start_ts IS NOT NULL AND r.end_ts IS NOT NULL AND r.start_ts < r.end_ts)
+      OR ((r.start_ts IS NULL OR r.end_ts IS NULL)
+          AND r.period IN ('5d', '1mo', '3mo', '6mo', '1y', '2y', '5y', '10y', 'ytd', 'max')))),
+win AS (
+  SELECT *, CASE WHEN ranged THEN start_ts ELSE {_PERIOD_START} END AS lo,
+    CASE WHEN ranged THEN end_ts ELSE as_of END AS hi
+  FROM req),
+picked AS (
+  SELECT w.request_id, w.sym AS symbol, k.ts, w.want, w.stored,
+    CASE WHEN w.auto_adjust THEN k."Open" * (k.AdjClose / k."Close") ELSE k."Open" END AS "Open",
+    CASE WHEN w.auto_adjust THEN k.High * (k.AdjClose / k."Close") ELSE k.High END AS High,
+    CASE WHEN w.auto_adjust THEN k.Low * (k.AdjClose / k."Close") ELSE k.Low END AS Low,
+    CASE WHEN w.auto_adjust THEN k.AdjClose ELSE k."Close" END AS "Close", k.Volume
+  FROM win w JOIN kept k ON k.symbol = w.sym
+  WHERE (w.lo IS NULL OR k.ts >= w.lo)
+    AND CASE WHEN w.ranged THEN k.ts < w.hi ELSE k.ts <= w.hi END),
+bucketed AS (
+  SELECT *, CASE WHEN {_SIZE_RANK.format(c="want")} > {_SIZE_RANK.format(c="stored")}
+    THEN CASE want WHEN '1d' THEN date_trunc('day', ts) WHEN '1wk' THEN date_trunc('week', ts)
+      WHEN '1mo' THEN date_trunc('month', ts) WHEN '1h' THEN time_bucket(INTERVAL 1 HOUR, ts)
+      WHEN '30m' THEN time_bucket(INTERVAL 30 MINUTE, ts) END
+    ELSE ts END AS bucket
+  FROM picked)
+SELECT request_id, symbol, bucket AS ts, arg_min("Open", ts) AS "Open", max(High) AS High,
+  min(Low) AS Low, arg_max("Close", ts) AS "Close", sum(Volume)::BIGINT AS Volume
+FROM bucketed GROUP BY request_id, symbol, bucket"""

@@ -14,6 +14,10 @@ CASES = [
     ("revision_audit", jobs.revision_audit, ref.REVISION_AUDIT, ["symbol", "ts"]),
     ("resample_bars", jobs.resample_bars, ref.RESAMPLE_BARS, ["symbol", "ts"]),
     ("tick_bars", jobs.tick_bars, ref.TICK_BARS, ["symbol", "ts"]),
+    ("tick_indicator_table", jobs.tick_indicator_table, ref.TICK_INDICATOR_TABLE,
+     ["symbol", "ts"]),
+    ("load_bars_for_requests", jobs.load_bars_for_requests, ref.LOAD_BARS_FOR_REQUESTS,
+     ["request_id", "ts"]),
     ("simple_return", jobs.simple_return, ref.SIMPLE_RETURN, ["symbol", "ts"]),
     ("rolling_return_mean", jobs.rolling_return_mean, ref.ROLLING_RETURN_MEAN, ["symbol", "ts"]),
     ("moving_average", jobs.moving_average, ref.MOVING_AVERAGE, ["symbol", "ts"]),
