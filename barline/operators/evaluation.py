@@ -57,13 +57,31 @@ def equity_curve(aligned: DataFrame, signal_lag: int = 0) -> DataFrame:
     return out.select(*PAIR, "ts", "signal", "strategy_return", "equity", "buy_hold")
 
 
+def with_all_pairs(per_pair: DataFrame, pairs: DataFrame | None,
+                   defaults: dict[str, F.Column]) -> DataFrame:
+    """Give every pair with a run a row, even when its symbol has no timeline rows.
+
+    Such a pair has nothing to score: counts are 0, metrics null, and a final
+    equity is the empty product, 1.
+    """
+    if pairs is None:
+        return per_pair
+    out = pairs.select(*PAIR).distinct().join(per_pair, PAIR, "left")
+    return out.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
+
+
 def predicted(signal_col: str = "signal") -> F.Column:
     """Long signals are class 1, flat and short are class 0."""
     return F.when(F.col(signal_col) > 0, 1).otherwise(0)
 
 
-def evaluate(labelled: DataFrame, signal_lag: int = 0) -> DataFrame:
-    """Per pair: row counts, metrics over labelled rows, final strategy and buy-and-hold equity."""
+def evaluate(labelled: DataFrame, signal_lag: int = 0, pairs: DataFrame | None = None
+             ) -> DataFrame:
+    """Per pair: row counts, metrics over labelled rows, final strategy and buy-and-hold equity.
+
+    ``pairs`` (``symbol, model``), when given, are all pairs with a run; pairs
+    without timeline rows then still get a row.
+    """
     out = with_strategy_returns(labelled, signal_lag).withColumn("_pred", predicted())
     agg = out.groupBy(*PAIR).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
@@ -72,6 +90,10 @@ def evaluate(labelled: DataFrame, signal_lag: int = 0) -> DataFrame:
         F.product(F.lit(1.0) + F.col("strategy_return")).alias("final_equity_strategy"),
         F.product(F.lit(1.0) + F.col("r")).alias("final_equity_buy_hold"),
     )
+    zero, one = F.lit(0).cast("bigint"), F.lit(1.0)
+    agg = with_all_pairs(agg, pairs, {
+        "n_rows": zero, "n_labelled": zero, "tn": zero, "fp": zero, "fn": zero, "tp": zero,
+        "final_equity_strategy": one, "final_equity_buy_hold": one})
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
     m = prf_columns(tn, fp, fn, tp)
     return agg.select(
@@ -89,9 +111,11 @@ def model_performance(scores: DataFrame, model: str, validate: bool = True) -> D
     return out
 
 
-def confusion_matrix(labelled: DataFrame) -> DataFrame:
+def confusion_matrix(labelled: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     out = labelled.withColumn("_pred", predicted())
-    return out.groupBy(*PAIR).agg(*confusion_aggs(F.col("y_true"), F.col("_pred")))
+    counts = out.groupBy(*PAIR).agg(*confusion_aggs(F.col("y_true"), F.col("_pred")))
+    zero = F.lit(0).cast("bigint")
+    return with_all_pairs(counts, pairs, {c: zero for c in ("tn", "fp", "fn", "tp")})
 
 
 def precision_recall_f1(counts: DataFrame, positive_label: int = 1) -> DataFrame:
@@ -213,17 +237,20 @@ def ma_trend_vs_buy_hold(indicators: DataFrame, signal_lag: int = 0) -> DataFram
         F.product(F.lit(1.0) + F.col("r")).alias("final_equity_buy_hold"))
 
 
-def lookahead_vs_causal(aligned: DataFrame) -> DataFrame:
+def lookahead_vs_causal(aligned: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Final equity with same-bar (lag 0) and next-bar (lag 1) trading, next to buy-and-hold."""
     lag1 = F.lag("signal", 1, 0.0).over(_pair_window())
     out = aligned.withColumns({
         "_r0": F.col("r") * F.col("signal"),
         "_r1": F.col("r") * lag1,
     })
-    return out.groupBy(*PAIR).agg(
+    per_pair = out.groupBy(*PAIR).agg(
         F.product(F.lit(1.0) + F.col("_r0")).alias("equity_lag0"),
         F.product(F.lit(1.0) + F.col("_r1")).alias("equity_lag1"),
         F.product(F.lit(1.0) + F.col("r")).alias("buy_hold"))
+    one = F.lit(1.0)
+    return with_all_pairs(per_pair, pairs,
+                          {"equity_lag0": one, "equity_lag1": one, "buy_hold": one})
 
 
 def best_model_per_symbol(scores: DataFrame) -> DataFrame:

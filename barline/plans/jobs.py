@@ -235,8 +235,12 @@ def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                               common.timeline(spark, data_dir))
 
 
+def _pairs(spark, data_dir):
+    return common.effective(spark, data_dir).select("symbol", "model")
+
+
 def evaluate_signals(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
-    return ev.evaluate(common.labelled(spark, data_dir), signal_lag)
+    return ev.evaluate(common.labelled(spark, data_dir), signal_lag, _pairs(spark, data_dir))
 
 
 def equity_curve(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
@@ -252,12 +256,13 @@ def signed_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.confusion_matrix(common.labelled(spark, data_dir))
+    return ev.confusion_matrix(common.labelled(spark, data_dir), _pairs(spark, data_dir))
 
 
 def precision_recall_f1(spark: SparkSession, data_dir: str, positive_label: int = 1) -> DataFrame:
-    return ev.precision_recall_f1(ev.confusion_matrix(common.labelled(spark, data_dir)),
-                                  positive_label)
+    return ev.precision_recall_f1(
+        ev.confusion_matrix(common.labelled(spark, data_dir), _pairs(spark, data_dir)),
+        positive_label)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +282,7 @@ def equity_curves_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookahead_vs_causal_equity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.lookahead_vs_causal(common.aligned(spark, data_dir))
+    return ev.lookahead_vs_causal(common.aligned(spark, data_dir), _pairs(spark, data_dir))
 
 
 def best_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

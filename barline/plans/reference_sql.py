@@ -142,7 +142,7 @@ labelled AS (
   LEFT JOIN own_pairs op ON op.symbol = a.symbol AND op.model = a.model
   LEFT JOIN lab o ON o.symbol = a.symbol AND o.model = a.model AND o.ts = a.ts
   LEFT JOIN lab sh ON sh.symbol = a.symbol AND sh.model IS NULL AND sh.ts = a.ts),
-counts AS (
+per_pair AS (
   SELECT symbol, model,
     count(*) AS n_rows, count(y_true) AS n_labelled,
     count(*) FILTER (y_true = 0 AND signal <= 0) AS tn,
@@ -151,7 +151,14 @@ counts AS (
     count(*) FILTER (y_true = 1 AND signal > 0) AS tp,
     product(1 + r * signal) AS final_equity_strategy,
     product(1 + r) AS final_equity_buy_hold
-  FROM labelled GROUP BY symbol, model)"""
+  FROM labelled GROUP BY symbol, model),
+counts AS (
+  SELECT p.symbol, p.model, coalesce(n_rows, 0) AS n_rows,
+    coalesce(n_labelled, 0) AS n_labelled, coalesce(tn, 0) AS tn, coalesce(fp, 0) AS fp,
+    coalesce(fn, 0) AS fn, coalesce(tp, 0) AS tp,
+    coalesce(final_equity_strategy, 1.0) AS final_equity_strategy,
+    coalesce(final_equity_buy_hold, 1.0) AS final_equity_buy_hold
+  FROM pairs p LEFT JOIN per_pair USING (symbol, model))"""
 
 
 def _with(*parts: str) -> str:
@@ -369,11 +376,14 @@ SELECT symbol, model, ts,
 FROM labelled"""
 
 LOOKAHEAD_VS_CAUSAL_EQUITY = _with(_RAW, _IND, _DATASET, _SIGNALS) + """
-SELECT symbol, model, product(1 + r * signal) AS equity_lag0,
-  product(1 + r * lag1) AS equity_lag1, product(1 + r) AS buy_hold
-FROM (SELECT *, coalesce(lag(signal) OVER (PARTITION BY symbol, model ORDER BY ts), 0.0) AS lag1
-      FROM aligned)
-GROUP BY symbol, model"""
+SELECT p.symbol, p.model, coalesce(equity_lag0, 1.0) AS equity_lag0,
+  coalesce(equity_lag1, 1.0) AS equity_lag1, coalesce(buy_hold, 1.0) AS buy_hold
+FROM pairs p LEFT JOIN (
+  SELECT symbol, model, product(1 + r * signal) AS equity_lag0,
+    product(1 + r * lag1) AS equity_lag1, product(1 + r) AS buy_hold
+  FROM (SELECT *, coalesce(lag(signal) OVER (PARTITION BY symbol, model ORDER BY ts), 0.0)
+          AS lag1 FROM aligned)
+  GROUP BY symbol, model) USING (symbol, model)"""
 
 BEST_MODEL_PER_SYMBOL = _with(_RAW, _IND, _DATASET, _SIGNALS) + f""",
 scores AS (SELECT *, {_METRICS} FROM counts)

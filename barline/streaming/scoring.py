@@ -42,7 +42,8 @@ def start_signal_scoring(spark: SparkSession, source_dir: str, timeline: DataFra
         touched = batch.select(*PAIR).distinct()
         seen = read_log(spark, signal_log).drop("_epoch").join(touched, PAIR, "left_semi")
         eff = effective_signals(seen)
-        scored = evaluate(attach_labels(align_signals(eff, timeline), labels), signal_lag)
+        scored = evaluate(attach_labels(align_signals(eff, timeline), labels), signal_lag,
+                          pairs=eff.select(*PAIR))
         write_epoch(scored, score_log, batch_id)
 
     return (read_signal_stream(spark, source_dir, max_files_per_trigger).writeStream

@@ -72,3 +72,15 @@ def test_timeline_rows_equal_prepared_rows(spark, sf001):
                                                           "Target_Up_1d")
     fast = timeline_rows(clean).select("symbol", "ts", "split", "Return_1d", "Target_Up_1d")
     assert full.exceptAll(fast).isEmpty() and fast.exceptAll(full).isEmpty()
+
+
+PAIR_CASES = [c for c in CASES if c[0] in (
+    "evaluate_signals", "confusion_matrix", "precision_recall_f1", "lookahead_vs_causal_equity",
+    "best_model_per_symbol", "signal_coverage")]
+
+
+@pytest.mark.parametrize("name,job,sql,keys", PAIR_CASES, ids=[c[0] for c in PAIR_CASES])
+def test_pairs_without_test_rows_still_reported(spark, data_root, name, job, sql, keys):
+    # At this scale some symbols with submitted runs have too few bars for test rows.
+    data_dir = f"{data_root}/sf0.1"
+    assert_same(job(spark, data_dir), duck(data_dir, sql), keys)
