@@ -61,14 +61,14 @@ def start_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = _clean_rows(batch).persist()
-        write_epoch(changed, bar_log, batch_id)
+        write_epoch(changed, bar_log, batch_id, KEYS)
         if with_indicators:
             touched = changed.groupBy("symbol").agg(F.min("ts").alias("_from"))
             current = current_bars(spark, out_dir).join(touched.select("symbol"), "symbol",
                                                         "left_semi")
             fresh = indicator_table(current).join(touched, "symbol", "inner")
             write_epoch(fresh.where(F.col("ts") >= F.col("_from")).drop("_from"),
-                        ind_log, batch_id)
+                        ind_log, batch_id, KEYS)
         changed.unpersist()
 
     q_bars = (latest_per_bar(bars).writeStream.outputMode("update")

@@ -38,13 +38,13 @@ def start_signal_scoring(spark: SparkSession, source_dir: str, timeline: DataFra
     score_log = out_dir + "/scores"
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch, signal_log, batch_id)
+        write_epoch(batch, signal_log, batch_id, PAIR)
         touched = batch.select(*PAIR).distinct()
         seen = read_log(spark, signal_log).drop("_epoch").join(touched, PAIR, "left_semi")
         eff = effective_signals(seen)
         scored = evaluate(attach_labels(align_signals(eff, timeline), labels), signal_lag,
                           pairs=eff.select(*PAIR))
-        write_epoch(scored, score_log, batch_id)
+        write_epoch(scored, score_log, batch_id, PAIR)
 
     return (read_signal_stream(spark, source_dir, max_files_per_trigger).writeStream
             .foreachBatch(score)
