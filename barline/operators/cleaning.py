@@ -68,20 +68,26 @@ def incomplete_rows(bars: DataFrame) -> DataFrame:
 
 
 def dedup_keep_last(bars: DataFrame, keys: tuple[str, ...] = ("symbol", "ts"),
-                    order_col: str = "batch_id") -> DataFrame:
+                    order_col: str = "batch_id",
+                    constant_cols: tuple[str, ...] = ("interval",)) -> DataFrame:
     """One row per bar: the complete delivery with the highest ``batch_id`` wins.
 
     Incomplete rows are removed first, so a late incomplete row never displaces a
-    complete one. Exact repeats collapse because ``max`` over a struct that leads
-    with ``batch_id`` returns the same row for every copy. This is a plain
-    aggregation, so it gets partial (map-side) aggregation: re-sent chunks shrink
-    before the shuffle instead of piling onto one reducer.
+    complete one. Every value column is taken with ``max_by(column, batch_id)``;
+    rows sharing the highest ``batch_id`` of a bar are copies, so all columns
+    come from the same delivery. ``max_by`` over fixed-width values keeps the
+    aggregation a hash aggregation with a map-side partial step: re-sent chunks
+    shrink before the shuffle, without sorting the raw deliveries.
+    ``constant_cols`` are constant within a series (the vendor delivers one bar
+    size per symbol) and join the grouping key instead, since a string cannot be
+    carried in a hash-aggregation buffer.
     """
-    rest = [c for c in bars.columns if c not in keys and c != order_col]
-    latest = F.max(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("_latest")
-    out = complete_rows(bars).groupBy(*keys).agg(latest)
-    return out.select(*keys, *[F.col("_latest." + c).alias(c) for c in [order_col, *rest]]) \
-        .select(*bars.columns)
+    group = [*keys, *[c for c in constant_cols if c in bars.columns]]
+    rest = [c for c in bars.columns if c not in group and c != order_col]
+    out = complete_rows(bars).groupBy(*group).agg(
+        F.max(order_col).alias(order_col),
+        *[F.max_by(c, order_col).alias(c) for c in rest])
+    return out.select(*bars.columns)
 
 
 def adjust(bars: DataFrame, enabled: bool | Column = True) -> DataFrame:
