@@ -91,7 +91,8 @@ def run_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoin
 
 def current_bars(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean bar table as stored: the newest version of every bar."""
-    return read_latest(spark, out_dir + "/bars", KEYS).select(*CLEAN_COLS)
+    # The bar size is constant per symbol, so it can be part of the key.
+    return read_latest(spark, out_dir + "/bars", [*KEYS, "interval"]).select(*CLEAN_COLS)
 
 
 def current_indicators(spark: SparkSession, out_dir: str) -> DataFrame:
