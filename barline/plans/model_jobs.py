@@ -150,7 +150,7 @@ def pooled_logistic(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataF
                        base + "/train")
     n_train = data.count()
     model = pooled.fit_pooled_logistic(data, n_train, c)
-    model.write().overwrite().save(base + "/model")
+    model.write().save(base + "/model")
     return pooled.terms_frame(spark, model, FEATURES, n_train)
 
 
@@ -167,7 +167,7 @@ def custom_estimator(spark: SparkSession, data_dir: str, estimator=None,
     ds = prepared(spark, data_dir, base)
     data = pooled.scaled_vectors(ds)
     model, pred = pooled.fit_and_predict(est, data)
-    model.write().overwrite().save(base + "/model")
+    model.write().save(base + "/model")
     sig = pred.select("symbol", F.lit(name).alias("model"), "ts", "probability_up",
                       F.col("prediction").alias("signal"))
     bars = bt.result_bars(sig, fit.test_rows(ds))

@@ -39,13 +39,15 @@ def run_path(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (overwriting the job's own output) and read it back.
+    """Write ``df`` as Parquet to a new folder and read it back.
+
+    The folder must not exist yet: nothing is ever overwritten or deleted.
 
     Reading the written files back cuts the lineage, so later stages start from
     storage instead of recomputing the plan, and a lost executor costs only the
     stage that was running.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
