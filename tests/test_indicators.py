@@ -137,3 +137,27 @@ def test_series_do_not_mix(spark):
 def test_missing_column_is_an_error(spark):
     with pytest.raises(ValueError):
         I.moving_average(frame(spark, [1, 2, 3]), 2, price_col="Price")
+
+
+def test_partition_count_does_not_matter(spark):
+    rng = random.Random(7)
+    rows = [(s, T0 + i * DAY, 100 + rng.gauss(0, 1) + i * 0.01)
+            for s in ("A", "B", "C") for i in range(120)]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, Close double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = I.indicator_table(df.repartition(5)).orderBy("symbol", "ts").toPandas()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = I.indicator_table(df.repartition(2)).orderBy("symbol", "ts").toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    pd.testing.assert_frame_equal(one, many, check_exact=False, rtol=1e-12)
+
+
+def test_appending_bars_leaves_earlier_values(spark):
+    rng = random.Random(3)
+    prices = [100 * math.exp(sum(rng.gauss(0, 0.01) for _ in range(i + 1))) for i in range(150)]
+    short = I.indicator_table(frame(spark, prices[:100])).orderBy("ts").toPandas()
+    longer = I.indicator_table(frame(spark, prices)).orderBy("ts").toPandas().head(100)
+    pd.testing.assert_frame_equal(short, longer, check_exact=False, rtol=1e-12)
