@@ -8,9 +8,10 @@ idempotently. Incomplete rows go to a separate exactly-once file sink. Reading
 the log back with :func:`current_bars` gives the clean bar table.
 
 The indicator stream reuses the same upsert and, for every symbol a
-micro-batch touched, recomputes the indicators of that symbol's series from
-the current clean bars and stores the rows from the earliest changed bar on:
-rows before a change cannot move, rows after it can (the EMA carries forward).
+micro-batch touched, recomputes its indicators from the earliest changed bar
+on (:func:`refreshed_indicators`): rows before a change cannot move, rows after
+it can (the EMA carries forward), so only the tail is recomputed, seeded from
+the stored EMA state.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.operators.cleaning import CLEAN_COLS, adjust, is_complete
-from barline.operators.indicators import indicator_table
 from barline.sources.tables import PRICE_BARS_SCHEMA, clear_nans
 from barline.streaming.epoch_log import read_latest, write_epoch
 
@@ -63,12 +63,7 @@ def start_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpo
         changed = _clean_rows(batch).persist()
         write_epoch(changed, bar_log, batch_id, KEYS)
         if with_indicators:
-            touched = changed.groupBy("symbol").agg(F.min("ts").alias("_from"))
-            current = current_bars(spark, out_dir).join(touched.select("symbol"), "symbol",
-                                                        "left_semi")
-            fresh = indicator_table(current).join(touched, "symbol", "inner")
-            write_epoch(fresh.where(F.col("ts") >= F.col("_from")).drop("_from"),
-                        ind_log, batch_id, KEYS)
+            write_epoch(refreshed_indicators(spark, changed, out_dir), ind_log, batch_id, KEYS)
         changed.unpersist()
 
     q_bars = (latest_per_bar(bars).writeStream.outputMode("update")
@@ -82,6 +77,61 @@ def start_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     return [q_bars, q_rejected]
 
 
+CONTEXT_ROWS = 50  # longest trailing window (MA50) needs the 49 bars before a row
+EMA_STATE = ["EMA_12", "EMA_26", "MACD_Signal"]
+
+
+def refreshed_indicators(spark: SparkSession, changed: DataFrame, out_dir: str) -> DataFrame:
+    """Indicator rows of every touched symbol from its earliest changed bar on.
+
+    Rows before the earliest change cannot move. The trailing windows need the
+    ``CONTEXT_ROWS`` bars before it; the three EMA scans restart from the stored
+    state at the bar just before it (the fast and slow EMA and the signal line),
+    which is exact because the EMA at a row depends on earlier rows only through
+    the previous value. A symbol seen for the first time is computed whole.
+    """
+    from pyspark.sql import Window
+    from barline.operators.ema import with_emas
+    from barline.operators.indicators import INDICATOR_COLS, basic_indicators
+    touched = changed.groupBy("symbol").agg(F.min("ts").alias("_from"))
+    bars = current_bars(spark, out_dir).select("symbol", "ts", "Close").join(
+        touched, "symbol", "inner")
+    back = Window.partitionBy("symbol").orderBy(F.desc("ts"))
+    earlier = bars.where(F.col("ts") < F.col("_from")).withColumn(
+        "_k", F.row_number().over(back)).where(F.col("_k") <= CONTEXT_ROWS)
+    ctx = bars.where(F.col("ts") >= F.col("_from")).withColumn("_k", F.lit(0)).unionByName(
+        earlier)
+    ind_log = out_dir + "/indicators"
+    if log_has_rows(spark, ind_log):
+        state = read_latest(spark, ind_log, KEYS).select(
+            "symbol", "ts", *[F.col(c).alias("_seed_" + c) for c in EMA_STATE])
+        ctx = ctx.join(state, KEYS, "left")
+    else:
+        ctx = ctx.withColumns({"_seed_" + c: F.lit(None).cast("double") for c in EMA_STATE})
+    windows = basic_indicators(ctx.select("symbol", "ts", "Close"))
+    windows = windows.drop("MACD", "MACD_Signal", "MACD_Hist")
+    seeded = F.col("_k") == 1
+    fresh = F.col("_k") == 0
+    ctx = ctx.withColumns({
+        "_x12": F.when(seeded, F.col("_seed_EMA_12")).when(fresh, F.col("Close")),
+        "_x26": F.when(seeded, F.col("_seed_EMA_26")).when(fresh, F.col("Close")),
+    })
+    out = with_emas(ctx, [("_x12", 12, "EMA_12"), ("_x26", 26, "EMA_26")])
+    out = out.withColumn("MACD", F.col("EMA_12") - F.col("EMA_26")).withColumn(
+        "_x9", F.when(seeded, F.col("_seed_MACD_Signal")).when(fresh, F.col("MACD")))
+    out = with_emas(out, [("_x9", 9, "MACD_Signal")])
+    out = out.withColumn("MACD_Hist", F.col("MACD") - F.col("MACD_Signal"))
+    out = out.where(fresh).select("symbol", "ts", "MACD", "MACD_Signal", "MACD_Hist", "EMA_12",
+                                  "EMA_26")
+    return windows.join(out, KEYS, "inner").select(*KEYS, *INDICATOR_COLS, "EMA_12", "EMA_26")
+
+
+def log_has_rows(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                    with_indicators: bool = False) -> None:
     """Run the streams over everything that has arrived, then return."""
