@@ -87,19 +87,27 @@ def tick_bars(trades: DataFrame, size: str = "1d") -> DataFrame:
 
     Copies of a print (same ``trade_id``) count once; prints without a price are
     ignored. Open and Close are ordered by ``(ts, trade_id)`` so the result does
-    not depend on arrival order. The aggregation combines map-side, so a symbol
-    with a large share of all prints is pre-reduced in every task before the
-    shuffle.
+    not depend on arrival order.
+
+    Copies are identical, so they share symbol and bucket: the first step groups
+    by ``(symbol, bucket, trade_id)`` with ``first`` over fixed-width columns, a
+    hash aggregation whose map-side step already drops copies that land in the
+    same task. The second step rolls prints up per ``(symbol, bucket)``, again
+    with a map-side partial step, so a symbol with a large share of all prints
+    is pre-reduced in every task before the shuffle.
     """
     check_size(size, FIXED_SIZE_SECONDS)
-    prints = trades.where(F.col("price").isNotNull()).dropDuplicates(["trade_id"])
-    return tick_bars_from_prints(prints, size)
+    prints = (trades.where(F.col("price").isNotNull())
+              .withColumn("_bucket", fixed_bucket(F.col("ts"), size))
+              .groupBy("symbol", "_bucket", "trade_id")
+              .agg(F.first("ts").alias("ts"), F.first("price").alias("price"),
+                   F.first("size").alias("size")))
+    return _roll_up(prints)
 
 
-def tick_bars_from_prints(prints: DataFrame, size: str) -> DataFrame:
+def _roll_up(prints: DataFrame) -> DataFrame:
     order = F.struct(F.col("ts"), F.col("trade_id"))
-    out = prints.withColumn("_bucket", fixed_bucket(F.col("ts"), size)).groupBy(
-        "symbol", "_bucket").agg(
+    out = prints.groupBy("symbol", "_bucket").agg(
         F.min_by("price", order).alias("Open"),
         F.max("price").alias("High"),
         F.min("price").alias("Low"),
