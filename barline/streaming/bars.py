@@ -35,10 +35,16 @@ def read_bar_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 
 def latest_per_bar(bars: DataFrame) -> DataFrame:
-    """Streaming state: the complete delivery with the highest batch_id per bar."""
-    best = F.max(F.struct("batch_id", *_REST)).alias("_v")
-    out = bars.where(is_complete()).groupBy(*KEYS).agg(best)
-    return out.select(*KEYS, *[F.col("_v." + c).alias(c) for c in ["batch_id", *_REST]])
+    """Streaming state: the complete delivery with the highest batch_id per bar.
+
+    Same rule as the batch de-duplication: ``max_by(value, batch_id)`` per column,
+    the bar size (constant per symbol) in the key.
+    """
+    values = [c for c in _REST if c != "interval"]
+    out = bars.where(is_complete()).groupBy(*KEYS, "interval").agg(
+        F.max("batch_id").alias("batch_id"),
+        *[F.max_by(c, "batch_id").alias(c) for c in values])
+    return out.select(*KEYS, "batch_id", *_REST)
 
 
 def _clean_rows(updates: DataFrame) -> DataFrame:
