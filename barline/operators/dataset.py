@@ -82,18 +82,10 @@ def timeline_rows(bars: DataFrame, train_ratio: float = 0.7, keys: Sequence[str]
     labels are needed, as in signal scoring; the rows and splits are exactly
     those of :func:`prepare_dataset`.
     """
-    from barline.operators import indicators as ind
+    from barline.operators.indicators import basic_indicators
     ratio = check_ratio(train_ratio)
-    out = ind.by_series(bars.select(*keys, ts_col, "Close"), keys)
-    out = ind.simple_return(out, 1, "Close", "Return_1d", keys, ts_col)
-    out = ind.rolling_return_mean(out, 5, keys=keys, ts_col=ts_col)
-    out = ind.rolling_return_mean(out, 20, keys=keys, ts_col=ts_col)
-    out = ind.moving_average(out, 20, keys=keys, ts_col=ts_col)
-    out = ind.moving_average(out, 50, keys=keys, ts_col=ts_col)
-    out = ind.distance_from_ma(out, "MA20")
-    out = ind.distance_from_ma(out, "MA50")
-    out = ind.volatility(out, 10, keys=keys, ts_col=ts_col)
-    out = ind.rsi(out, 14, keys=keys, ts_col=ts_col)
+    out = basic_indicators(bars.select(*keys, ts_col, "Close"), keys=keys, ts_col=ts_col,
+                           with_macd=False)
     labelled = direction_label(out, keys=keys, ts_col=ts_col)
     complete = labelled.where(F.col("Close").isNotNull()).na.drop(how="any")
     w = series_window(keys, ts_col)

@@ -134,23 +134,43 @@ def rsi(df: DataFrame, period: int = 14, price_col: str = "Close", col_name: str
 
 
 def basic_indicators(df: DataFrame, price_col: str = "Close", keys: Sequence[str] = KEYS,
-                     ts_col: str = "ts") -> DataFrame:
+                     ts_col: str = "ts", with_macd: bool = True) -> DataFrame:
     """The twelve standard features, in their usual order, over one shared window spec.
 
-    The row-count windows run first and the EMA scan last, so the whole table
-    needs a single exchange on the series keys.
+    Three projections instead of one per indicator (lags; trailing windows;
+    plain arithmetic), then the EMA scans: the same windows as the single
+    indicator functions, with a short plan. Everything runs after a single
+    exchange on the series keys.
     """
     _need(df, price_col, "price")
-    out = by_series(df, keys)
-    out = simple_return(out, 1, price_col, "Return_1d", keys, ts_col)
-    out = rolling_return_mean(out, 5, "Return_1d", keys=keys, ts_col=ts_col)
-    out = rolling_return_mean(out, 20, "Return_1d", keys=keys, ts_col=ts_col)
-    out = moving_average(out, 20, price_col, keys=keys, ts_col=ts_col)
-    out = moving_average(out, 50, price_col, keys=keys, ts_col=ts_col)
-    out = distance_from_ma(out, "MA20", price_col)
-    out = distance_from_ma(out, "MA50", price_col)
-    out = volatility(out, 10, "Return_1d", price_col, keys=keys, ts_col=ts_col)
-    out = rsi(out, 14, price_col, keys=keys, ts_col=ts_col)
+    w = series_window(keys, ts_col)
+    p = F.col(price_col)
+    prev = F.lag(p).over(w)
+    out = by_series(df, keys).withColumns({
+        "Return_1d": safe_div(p, prev) - F.lit(1.0),
+        "__d": p - prev,
+    })
+    r, d = F.col("Return_1d"), F.col("__d")
+    gain = F.when(d > 0, d).when(d <= 0, F.lit(0.0))
+    loss = F.when(d < 0, -d).when(d >= 0, F.lit(0.0))
+    out = out.withColumns({
+        "Return_5d_mean": full_window(F.avg, r, keys, ts_col, 5),
+        "Return_20d_mean": full_window(F.avg, r, keys, ts_col, 20),
+        "MA20": full_window(F.avg, p, keys, ts_col, 20),
+        "MA50": full_window(F.avg, p, keys, ts_col, 50),
+        "Volatility_10d": full_window(F.stddev_samp, r, keys, ts_col, 10),
+        "__g": full_window(F.avg, gain, keys, ts_col, 14),
+        "__l": full_window(F.avg, loss, keys, ts_col, 14),
+    })
+    ma20, ma50, lo = F.col("MA20"), F.col("MA50"), F.col("__l")
+    out = out.withColumns({
+        "Dist_MA20": safe_div(p - ma20, ma20),
+        "Dist_MA50": safe_div(p - ma50, ma50),
+        "RSI": F.when(lo != 0, F.lit(100.0) - F.lit(100.0)
+                      / (F.lit(1.0) + safe_div(F.col("__g"), lo))),
+    }).drop("__d", "__g", "__l")
+    if not with_macd:
+        return out
     return macd(out, price_col=price_col, keys=keys, ts_col=ts_col)
 
 

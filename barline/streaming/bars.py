@@ -114,8 +114,7 @@ def refreshed_indicators(spark: SparkSession, changed: DataFrame, out_dir: str)
         ctx = ctx.join(state, KEYS, "left")
     else:
         ctx = ctx.withColumns({"_seed_" + c: F.lit(None).cast("double") for c in EMA_STATE})
-    windows = basic_indicators(ctx.select("symbol", "ts", "Close"))
-    windows = windows.drop("MACD", "MACD_Signal", "MACD_Hist")
+    windows = basic_indicators(ctx.select("symbol", "ts", "Close"), with_macd=False)
     seeded = F.col("_k") == 1
     fresh = F.col("_k") == 0
     ctx = ctx.withColumns({
