@@ -27,3 +27,19 @@ def test_model_comparison_invariants(spark, tiny):
     for r in summary.itertuples():
         assert np.isclose(r.final_equity_buy_hold, bh[r.symbol], rtol=1e-12)
         assert r.final_equity_strategy > 0
+
+
+def test_strategy_equity_is_the_product_over_predicted_up_rows(spark, tiny):
+    from barline.models import backtest as bt
+    from barline.models import fitting as fit
+    ds = common.dataset(spark, tiny)
+    sig = fit.as_signals(fit.predict_logistic(fit.fit_logistic_models(ds), fit.test_rows(ds)),
+                         fit.LOGREG)
+    bars = bt.result_bars(sig, fit.test_rows(ds)).toPandas()
+    summary = bt.compare_models(bt.result_bars(sig, fit.test_rows(ds))).toPandas()
+    for r in summary.itertuples():
+        b = bars[bars.symbol == r.symbol]
+        up = b[b.prediction == 1]
+        assert np.isclose(r.final_equity_strategy, float(np.prod(1 + up.Return_1d)), rtol=1e-12)
+        last = b.sort_values("ts").iloc[-1]
+        assert np.isclose(last.equity, r.final_equity_strategy, rtol=1e-12)
