@@ -43,3 +43,12 @@ def test_strategy_equity_is_the_product_over_predicted_up_rows(spark, tiny):
         assert np.isclose(r.final_equity_strategy, float(np.prod(1 + up.Return_1d)), rtol=1e-12)
         last = b.sort_values("ts").iloc[-1]
         assert np.isclose(last.equity, r.final_equity_strategy, rtol=1e-12)
+
+
+def test_feature_importance_ranks_all_features(spark, tiny):
+    imp = model_jobs.feature_importance(spark, tiny).toPandas()
+    for sym, g in imp.groupby("symbol"):
+        assert len(g) == 12 and np.isclose(g.importance.sum(), 1.0)
+        assert sorted(g["rank"]) == list(range(1, 13))
+        ordered = g.sort_values("rank")
+        assert (np.diff(ordered.importance.to_numpy()) <= 0).all()
