@@ -5,8 +5,8 @@ best score first and leftmost first among equals; the top pair is merged and the
 new neighbours join the agenda, until it is empty. Characters outside the vocabulary become
 byte pieces.
 
-No piece has a space mark after another character, so a text falls into stretches of space marks
-and the characters after them, each encoded by itself and remembered. The stretches that are new
+No piece has a space mark after another character or holds a line feed, so a text falls into
+stretches that begin with space marks or a line feed, each encoded by itself and remembered. The stretches that are new
 in an Arrow batch are merged side by side, each by the top of its own agenda, and are also encoded
 by the sentencepiece library; the job stops if it differs.
 """
@@ -63,7 +63,7 @@ class PieceVocabulary:
         if (len(self.byte_ids) < 256 or any(SPACE in p.lstrip(SPACE) for p in joined)
                 or any("\n" in p for p in joined) or lib.encode("\n  a")[:1] != lib.encode("\n")[:1]):
             raise ValueError("not a merge-type vocabulary with byte pieces and leading space marks")
-        self.stretches = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n").findall
+        self._stretches = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*").findall
         self.known: dict[str, bytes] = {}
         self._tabulate()
 
@@ -166,11 +166,18 @@ class PieceVocabulary:
                 out += [self.byte_ids[b] for b in s.encode()]
         return out
 
+    def cut(self, text: str) -> list[str]:
+        """Stretches of a text; one that begins with space marks is written without the first."""
+        if text[0] == " " or "  " in text or SPACE in text:
+            marked = self._stretches(SPACE + text.replace(" ", SPACE))
+            return [s[1:] if s[0] == SPACE else s for s in marked]
+        return text.replace("\n", " \n").split(" ")
+
     def encode_batch(self, texts: list[str | None], end: bool = True) -> list[bytes]:
         """Ids of every text as 32-bit numbers in a row; null counts as empty."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        cut = [self.stretches(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        cut = [self.cut(t) if t else [] for t in texts]
         new = {s for stretches in cut for s in stretches if s not in self.known}
         if new:
             self._learn(list(new))
@@ -179,11 +186,11 @@ class PieceVocabulary:
 
     def _learn(self, new: list[str]) -> None:
         skip = len(self.library.encode("\n"))  # a line feed keeps the space mark off the stretch
-        short = [s for s in new if len(s) <= SHORT]
-        long = [s for s in new if len(s) > SHORT]
-        new = short + long
-        merged = (self.merge_short(short) if short else []) + [self.merge(s) for s in long]
-        right = self.library.encode(["\n" + s for s in new], num_threads=1)
+        new.sort(key=len)
+        marked = [s if s[:1] == "\n" else SPACE + s for s in new]
+        short = sum(len(s) <= SHORT for s in marked)
+        merged = (self.merge_short(marked[:short]) if short else []) + [self.merge(s) for s in marked[short:]]
+        right = self.library.encode(["\n" + s for s in marked], num_threads=1)
         for s, ids, checked in zip(new, merged, right):
             if ids != checked[skip:]:
                 raise ValueError(f"the sentencepiece library encodes {s!r} in another way")
@@ -207,7 +214,10 @@ class PieceVocabulary:
         return text[1:] if first in self.spaced else text
 
 
-vocabulary = functools.lru_cache(maxsize=2)(PieceVocabulary)
+@functools.lru_cache(maxsize=2)
+def vocabulary(model: bytes) -> PieceVocabulary:
+    """The vocabulary of a file, read once in each Python worker."""
+    return PieceVocabulary(model)
 
 
 def _with_column(docs: DataFrame, name: str, kind: T.DataType, run) -> DataFrame:
