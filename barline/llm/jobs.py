@@ -62,3 +62,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 in 100 of their four-word shingles."""
     return jaccard_join.similar_texts(_read(spark, data_dir, "documents"), shingle_words=4,
                                       similarity="0.85").drop("fingerprint")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+filter_urls = format_chats = judge_quality = scan_licenses = score_documents
