@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.llm import exact_copies, jaccard_join, language, mixing, pieces
+from barline.llm import (
+    chats, exact_copies, jaccard_join, language, licenses, mixing, pieces, quality, urls)
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARE_OF_WORDS = 1.5
 MOST_REPEATS = 2.0
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,8 +66,30 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                       similarity="0.85").drop("fingerprint")
 
 
-def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every page's address."""
+    return urls.judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
+
+
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation that no longer one begins with, as training text."""
+    return chats.format_chats(_read(spark, data_dir, "conversations"))
+
 
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether it keeps to the quality rules."""
+    counted = quality.text_counts(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    failed = F.expr("counts.n_words < 50 or 100 * counts.n_repeat_words > 50 * counts.n_words")
+    return counted.select(
+        "doc_id", "counts.n_words", "counts.word_chars", "counts.n_symbols", "counts.n_dup_lines",
+        "counts.n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.size(quality.broken_rules()) == 0)).alias("kept"), quality.broken_rules().alias("broken_rules"))
 
-filter_urls = format_chats = judge_quality = scan_licenses = score_documents
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents, with their differences from the usual wording."""
+    return licenses.find_licenses(_read(spark, data_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError

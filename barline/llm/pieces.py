@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPACE = "▁"
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+PART_CHARS = 1 << 20
 SHORT = 48
 _NONE = np.int32(np.iinfo(np.int32).max)
 
@@ -175,6 +176,16 @@ class PieceVocabulary:
 
     def encode_batch(self, texts: list[str | None], end: bool = True) -> list[bytes]:
         """Ids of every text as 32-bit numbers in a row; null counts as empty."""
+        out, part, chars = [], [], 0
+        for t in texts:
+            part.append(t)
+            chars += len(t or "")
+            if chars > PART_CHARS:
+                out += self._encode_part(part, end)
+                part, chars = [], 0
+        return out + self._encode_part(part, end)
+
+    def _encode_part(self, texts: list[str | None], end: bool) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         cut = [self.cut(t) if t else [] for t in texts]
