@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.llm import (
-    chats, exact_copies, jaccard_join, language, licenses, mixing, pieces, quality, urls)
+    chats, exact_copies, jaccard_join, language, licenses, markov, mixing, pieces, quality, urls)
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARE_OF_WORDS = 1.5
@@ -92,4 +92,10 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Log probability of every document under a language model learnt from six sevenths of them."""
+    docs = _read(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(fold_of(7) == 2, F.lit(False)).alias("held_out"), "text")
+    model = markov.fit_language_model(docs.where("not held_out"))
+    return markov.score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
