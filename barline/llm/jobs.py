@@ -38,8 +38,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = pieces.encode_texts(docs, piece_file()).drop("text")
-    return pieces.decode_ids(encoded, piece_file()).select(
+    return pieces.encode_texts(docs, piece_file(), decoded_column="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

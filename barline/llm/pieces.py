@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPACE = "▁"
-REMEMBERED = 500_000
-PART_CHARS = 1 << 20
+REMEMBERED = 400_000
+PART_CHARS = 1 << 19
+PART_ROWS = 1000
 SHORT = 48
 _NONE = np.int32(np.iinfo(np.int32).max)
 
@@ -231,41 +232,53 @@ def vocabulary(model: bytes) -> PieceVocabulary:
     return PieceVocabulary(model)
 
 
-def _with_column(docs: DataFrame, name: str, kind: T.DataType, run) -> DataFrame:
-    schema = T.StructType([f for f in docs.schema if f.name != name] + [T.StructField(name, kind)])
-    keep = [f.name for f in schema][:-1]
+def _read(model_file: str) -> bytes:
+    with open(model_file, "rb") as f:
+        return f.read()
+
+
+def _with_columns(docs: DataFrame, new: dict[str, T.DataType], run) -> DataFrame:
+    """``docs`` with new columns that ``run`` makes from a record batch, in the order of ``new``."""
+    schema = T.StructType([f for f in docs.schema if f.name not in new] + [T.StructField(*c) for c in new.items()])
+    keep = [f.name for f in schema][:-len(new)]
 
     def apply(batches):
-        for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + [run(b)], names=[*keep, name])
+        for b in (whole.slice(lo, PART_ROWS) for whole in batches for lo in range(0, len(whole), PART_ROWS)):
+            yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + run(b), names=[*keep, *new])
     return docs.mapInArrow(apply, schema)
 
 
 def encode_texts(docs: DataFrame, model_file: str, text_column: str = "text", ids_column: str = "ids",
-                 end: bool = True) -> DataFrame:
+                 end: bool = True, decoded_column: str | None = None) -> DataFrame:
     """``docs`` with the ids of the whole text, by default with the end id after them.
 
-    The ids are those of the sentencepiece library. Null and empty texts have the end id only. A
-    column that is called like ``ids_column`` is replaced. The file is read on the driver.
+    The ids are those of the sentencepiece library. Null and empty texts have the end id only.
+    ``decoded_column`` names a column for the text that the ids decode to; it may be the text
+    column itself. Columns with the names of new ones are replaced. The file is read on the driver.
     """
-    with open(model_file, "rb") as f:
-        model = f.read()
-
-    def run(b: pa.RecordBatch) -> pa.Array:
-        rows = vocabulary(model).encode_batch(b.column(text_column).to_pylist(), end)
+    model = _read(model_file)
+    new = {ids_column: T.ArrayType(T.IntegerType())}
+    if decoded_column:
+        new[decoded_column] = T.StringType()
+
+    def run(b: pa.RecordBatch) -> list[pa.Array]:
+        pieces = vocabulary(model)
+        rows = pieces.encode_batch(b.column(text_column).to_pylist(), end)
         bounds = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(rows), np.int32)))
-    return _with_column(docs, ids_column, T.ArrayType(T.IntegerType()), run)
+        ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        if not decoded_column:
+            return [ids]
+        return [ids, pa.array([pieces.decode(np.frombuffer(r, np.int32).tolist()) for r in rows], pa.string())]
+    return _with_columns(docs, new, run)
 
 
 def decode_ids(docs: DataFrame, model_file: str, ids_column: str = "ids",
                text_column: str = "decoded") -> DataFrame:
     """``docs`` with the text of the ids; null ids give null, and bytes that aren't UTF-8 U+FFFD."""
-    with open(model_file, "rb") as f:
-        model = f.read()
+    model = _read(model_file)
 
-    def run(b: pa.RecordBatch) -> pa.Array:
+    def run(b: pa.RecordBatch) -> list[pa.Array]:
         decode = vocabulary(model).decode
-        return pa.array([None if not ids.is_valid else decode(ids.values.to_numpy().tolist())
-                         for ids in b.column(ids_column)], pa.string())
-    return _with_column(docs, text_column, T.StringType(), run)
+        return [pa.array([None if not ids.is_valid else decode(ids.values.to_numpy().tolist())
+                          for ids in b.column(ids_column)], pa.string())]
+    return _with_columns(docs, {text_column: T.StringType()}, run)

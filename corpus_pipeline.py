@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the token ids, and put the text that they decode to in the text's place."""
-    return pieces.decode_ids(pieces.encode_texts(docs, jobs.piece_file()), jobs.piece_file(), text_column="text")
+    return pieces.encode_texts(docs, jobs.piece_file(), decoded_column="text")
 
 
 STAGES = [
