@@ -36,6 +36,18 @@ def run_path(spark: SparkSession, name: str) -> str:
     return table_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+_written: set[str] = set()
+
+
+def drop_table(spark: SparkSession, path: str) -> None:
+    """Remove a table that ``write_table`` has written in this process; others raise ValueError."""
+    if path not in _written:
+        raise ValueError(f"{path} wasn't written here")
+    _written.discard(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and read it back.
 
@@ -49,4 +61,5 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _written.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
