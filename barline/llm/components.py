@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barline.session import run_path, write_table
+from barline.session import drop_table, run_path, write_table
 
 
 def _hang_on_smallest(edges: DataFrame, near: DataFrame) -> DataFrame:
@@ -26,16 +26,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     a, b = edges.columns
+    at = run_path(spark, "edges")
     now = write_table(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-                      .where("u <> v").distinct(), run_path(spark, "edges"))
+                      .where("u <> v").distinct(), at)
     state = None
     while True:
         both = now.union(now.select("v", "u"))
-        large = write_table(_hang_on_smallest(both, both.where("v > u")).where("u <> v").distinct(),
-                            run_path(spark, "edges"))
+        half_way, before, at = run_path(spark, "edges"), at, run_path(spark, "edges")
+        large = write_table(_hang_on_smallest(both, both.where("v > u")).where("u <> v").distinct(), half_way)
         small = _hang_on_smallest(large, large).union(
             large.groupBy("u").agg(F.min("v").alias("v")))
-        now = write_table(small.where("u <> v").distinct(), run_path(spark, "edges"))
+        now = write_table(small.where("u <> v").distinct(), at)
+        drop_table(spark, half_way)
+        drop_table(spark, before)
         seen = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if seen == state:
             break

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barline.session import run_path, write_table
+from barline.session import drop_table, run_path, write_table
 
 FIRST_BYTES = 64
 GROWTH = 4
@@ -29,7 +29,7 @@ def _copies(rows: DataFrame) -> DataFrame:
     """``row, keep_row, keep_id, group_size`` for rows (row, id, text) that have equals."""
     spark = rows.sparkSession
     data = F.col("text").cast("binary")
-    active, found, begin, end = None, [], 0, FIRST_BYTES
+    active, found, rounds, begin, end = None, [], [], 0, FIRST_BYTES
     while True:
         part = rows.select("row", "id", F.substring(data, begin + 1, end - begin).alias("bytes"),
                            (F.octet_length("text") <= end).alias("ended"))
@@ -41,9 +41,10 @@ def _copies(rows: DataFrame) -> DataFrame:
         groups = (part.groupBy(*keys)
                   .agg(F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("last"))
                   .where("group_size > 1"))
+        rounds.append(run_path(spark, "equal_bytes"))
         split = write_table(part.join(groups, keys).select(
             "row", "ended", "group_size", F.col("last.row").alias("keep_row"),
-            F.col("last.id").alias("keep_id")), run_path(spark, "equal_bytes"))
+            F.col("last.id").alias("keep_id")), rounds[-1])
         found.append(split.where("ended").drop("ended"))
         left = split.where("not ended").select("row", F.col("keep_row").alias("part"))
         if left.isEmpty():
@@ -52,6 +53,9 @@ def _copies(rows: DataFrame) -> DataFrame:
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
+    out = write_table(out, run_path(spark, "copies"))
+    for path in rounds:
+        drop_table(spark, path)
     return out
 
 

@@ -31,7 +31,7 @@ from barline.llm import arrow
 from barline.llm.components import connected_components
 from barline.llm.shingles import shingle_sets
 from barline.llm.words import mix, word_slices
-from barline.session import run_path, write_table
+from barline.session import drop_table, run_path, write_table
 
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 21
@@ -86,6 +86,12 @@ def _least_shared(n: Column, similarity: Fraction, share: float) -> Column:
     return F.floor((smallest - F.ceil(smallest * p / F.lit(q))) * F.lit(share)) + 1
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """Rows (set_id, n, shingle) whose shingle occurs in another row too."""
+    return rows.join(rows.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+                     .select("shingle"), "shingle")
+
+
 def _with_leader(rows: DataFrame) -> DataFrame:
     """Rows (set_id, n, shingle) whose shingle another set has too, with the smallest such set."""
     shared = (rows.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
@@ -129,8 +135,11 @@ def _compare(similarity: Fraction):
     return run
 
 
-def _links(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links (a, b) between sets (set_id, n, shingles) that span every component."""
+def _links(sets: DataFrame, similarity: Fraction, members_at: str) -> DataFrame:
+    """Links (a, b) between sets (set_id, n, shingles) that span every component.
+
+    Which set is in which leader's group is written to ``members_at``.
+    """
     p, q = similarity.numerator, similarity.denominator
     lacking = F.col("n") - F.ceil(F.col("n") * p / F.lit(q))
     prefix = F.slice("shingles", -F.least(F.col("n"), 2 * lacking + 1).cast("int"),
@@ -143,7 +152,7 @@ def _links(sets: DataFrame, similarity: Fraction) -> DataFrame:
                .withColumn("so_far", F.sum("times").over(rare_first))
                .where(F.col("so_far") > F.floor((least - 1) / 2))
                .select("set_id", "n", "leader"))
-    members = write_table(members, run_path(sets.sparkSession, "members"))
+    members = write_table(members, members_at)
     sizes = (members.groupBy("leader")
              .agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS),
                              F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
@@ -177,20 +186,26 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = docs.select(F.col(id_column).cast("long").alias("row"),
                         F.xxhash64(text_column).alias("fingerprint"),
                         F.col(text_column).alias("text"))
-    first = write_table(texts.mapInArrow(_sets_of(shingle_words, limit, 0.25), _SETS_SQL),
-                        run_path(spark, "prefixes"))
+    at = {name: run_path(spark, name) for name in ("prefixes", "texts", "wanted", "sets", "members")}
+    first = write_table(texts.mapInArrow(_sets_of(shingle_words, limit, 0.25), _SETS_SQL), at["prefixes"])
     rows = first.where("size(shingles) > 0").select("set_id", "n", F.explode("shingles").alias("shingle"))
-    passed = (_with_leader(rows).groupBy("set_id", "n").agg(F.count("*").alias("times"))
+    # copies only make a set seem less alone here, which keeps it in
+    passed = (_shared(rows).groupBy("set_id", "n").agg(F.count("*").alias("times"))
               .where(F.col("times") >= _least_shared(F.col("n"), limit, 0.25)).select("set_id"))
+    first = first.drop("shingles")
     one_each = first.where("n > 0").groupBy("set_id").agg(F.min(F.struct("row", "fingerprint")).alias("one"))
-    wanted = write_table(one_each.join(passed, "set_id").select("one.*"), run_path(spark, "wanted"))
+    wanted = write_table(one_each.join(passed, "set_id").select("one.*"), at["wanted"])
+    first = write_table(first, at["texts"])
+    drop_table(spark, at["prefixes"])
     if wanted.count() <= SMALL_ROWS:
         wanted = F.broadcast(wanted)
     again = texts.alias("t").join(wanted.alias("w"), F.expr(
         "t.fingerprint = w.fingerprint and t.row <=> w.row"), "left_semi")
     sets = write_table(again.mapInArrow(_sets_of(shingle_words, None, 0), _SETS_SQL)
-                       .select("set_id", "n", "shingles"), run_path(spark, "sets"))
-    classes = connected_components(_links(sets, limit))
+                       .select("set_id", "n", "shingles"), at["sets"])
+    classes = connected_components(_links(sets, limit, at["members"]))
+    for name in ("wanted", "sets", "members"):
+        drop_table(spark, at[name])
     smallest = first.where("n > 0").groupBy("set_id").agg(F.min("row").alias("row"))
     smallest = smallest.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = smallest.withColumn("root", F.coalesce("root", "set_id"))
