@@ -37,6 +37,7 @@ BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 21
 
 SMALL_ROWS = 1_000_000
+SPARE_FIRST, SPARE_LAST = 0.25, 0.5  # L as a part of e, under the first and the last order
 
 _SETS = pa.schema([("row", pa.int64()), ("fingerprint", pa.int64()), ("n", pa.int32()),
                    ("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
@@ -142,11 +143,11 @@ def _links(sets: DataFrame, similarity: Fraction, members_at: str) -> DataFrame:
     """
     p, q = similarity.numerator, similarity.denominator
     lacking = F.col("n") - F.ceil(F.col("n") * p / F.lit(q))
-    prefix = F.slice("shingles", -F.least(F.col("n"), 2 * lacking + 1).cast("int"),
-                     F.least(F.col("n"), 2 * lacking + 1).cast("int"))
+    length = F.least(F.col("n"), lacking + F.floor(lacking * SPARE_LAST) + 1).cast("int")
+    prefix = F.slice("shingles", -length, length)
     rows = sets.select("set_id", "n", F.explode(prefix).alias("shingle"))
     leaders = (_with_leader(rows).groupBy("set_id", "n", "leader").agg(F.count("*").alias("times")))
-    least = _least_shared(F.col("n"), similarity, 1.0)
+    least = _least_shared(F.col("n"), similarity, SPARE_LAST)
     rare_first = W.partitionBy("set_id").orderBy("times", "leader")
     members = (leaders
                .withColumn("so_far", F.sum("times").over(rare_first))
@@ -187,11 +188,11 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                         F.xxhash64(text_column).alias("fingerprint"),
                         F.col(text_column).alias("text"))
     at = {name: run_path(spark, name) for name in ("prefixes", "texts", "wanted", "sets", "members")}
-    first = write_table(texts.mapInArrow(_sets_of(shingle_words, limit, 0.25), _SETS_SQL), at["prefixes"])
+    first = write_table(texts.mapInArrow(_sets_of(shingle_words, limit, SPARE_FIRST), _SETS_SQL), at["prefixes"])
     rows = first.where("size(shingles) > 0").select("set_id", "n", F.explode("shingles").alias("shingle"))
     # copies only make a set seem less alone here, which keeps it in
     passed = (_shared(rows).groupBy("set_id", "n").agg(F.count("*").alias("times"))
-              .where(F.col("times") >= _least_shared(F.col("n"), limit, 0.25)).select("set_id"))
+              .where(F.col("times") >= _least_shared(F.col("n"), limit, SPARE_FIRST)).select("set_id"))
     first = first.drop("shingles")
     one_each = first.where("n > 0").groupBy("set_id").agg(F.min(F.struct("row", "fingerprint")).alias("one"))
     wanted = write_table(one_each.join(passed, "set_id").select("one.*"), at["wanted"])
