@@ -30,7 +30,7 @@ CLASSES = 2048
 END = CLASSES           # the class of the end of a text
 WINDOW = 256
 TOGETHER = 2048         # windows worked through side by side
-COMMON_WORDS = 1 << 17  # words whose counts go to every task; the rest are joined
+COMMON_PART = 1 << 21  # a word with this part of all tokens is common; there can't be more such words
 
 _COUNTS = pa.schema([("word", pa.int64()), ("class", pa.int32()), ("n", pa.int64())])
 _WINDOWS = pa.schema([("first", pa.bool_()), ("classes", pa.list_(pa.int16()))])
@@ -218,7 +218,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_column: str = "text"
     empty text has its end as the only token. Columns of these names are replaced.
     """
     spark = docs.sparkSession
-    common = model.lexicon.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n").toPandas()
+    # the counts of common words go to every task, those of the others are joined
+    common = model.lexicon.where(F.col("n") * COMMON_PART >= model.tokens).where("n > 1").select("word", "n").toPandas()
     common = common.sort_values("word")
     words, counts = common["word"].to_numpy(), common["n"].to_numpy()
     words, counts = np.append(words, np.iinfo(np.int64).max), np.append(counts, 0)
