@@ -89,14 +89,18 @@ def _all_signals(spark: SparkSession, data_dir: str, base: str):
     return ds, write_table(sig, base + "/predictions")
 
 
+def as_submission(sig: DataFrame, run: str) -> DataFrame:
+    """Signals in the layout of the signals table; each model and symbol of a run has its own id."""
+    return sig.select(
+        F.xxhash64(F.lit(run), "model", "symbol").alias("run_id"), "model", "symbol", "ts", "signal",
+        F.current_timestamp().alias("submitted_at"))
+
+
 def predict_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row predictions of the three models, published in the signals layout."""
     base = run_path(spark, "predict_signals")
     ds, sig = _all_signals(spark, data_dir, base)
-    published = sig.select(
-        F.lit(None).cast("bigint").alias("run_id"), "model", "symbol", "ts", "signal",
-        F.current_timestamp().alias("submitted_at"))
-    write_table(published, base + "/signals")
+    write_table(as_submission(sig, base), base + "/signals")
     return sig.select("symbol", "model", "ts", "probability_up", "signal")
 
 
@@ -184,7 +188,7 @@ def buy_sell_probabilities(spark: SparkSession, data_dir: str, hidden=(64, 32, 1
     """
     base = run_path(spark, "buy_sell_probabilities")
     ds = prepared(spark, data_dir, base)
-    nxt = F.col("Tomorrow_Close") / F.col("Close") - F.lit(1.0)
+    nxt = F.try_divide("Tomorrow_Close", "Close") - F.lit(1.0)
     ds = ds.withColumns({
         "strong_buy": (nxt > F.col("Volatility_10d")).cast("int"),
         "strong_sell": (nxt < -F.col("Volatility_10d")).cast("int"),

@@ -41,8 +41,9 @@ def materialize_requests(requests: DataFrame, price_bars: DataFrame, store_dir:
     """Write built results under their keys, read every request's rows back, count them."""
     actions = plan_actions(requests)
     builds = actions.where(F.col("action") != "reuse").select("request_id", "cache_key", "version")
-    loaded = load_requests(requests, price_bars)
-    to_store = loaded.join(builds, "request_id", "inner")
+    loaded = load_requests(requests.join(builds, "request_id", "left_semi"), price_bars)
+    # a result is bounded by the calendar, so one task can write each
+    to_store = loaded.join(builds, "request_id", "inner").repartition("cache_key", "version")
     to_store.write.mode("append").partitionBy("cache_key", "version").parquet(store_dir)
     # Explicit schema: partition values are read back as written (a hex key that
     # happens to look numeric must stay a string).

@@ -51,6 +51,17 @@ def test_bounded_tick_bars_drop_prints_after_lateness(spark, tmp_path):
     assert (day1.Close, day1.n_trades) == (10.0, 1)
 
 
+def test_bounded_tick_bars_take_late_prints_of_open_bars(spark, tmp_path):
+    feed, out, cp = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "cp")
+    arrive(spark, [trade(1, D1, 10.0), trade(2, D1 + dt.timedelta(hours=6), 20.0)], TRADES_SCHEMA, feed, "a")
+    ticks.start_bounded_tick_bars(spark, feed + "/*", out, cp, lateness="2 hours").awaitTermination()
+    # five hours late, but the day isn't over; the copy of trade 1 counts once
+    arrive(spark, [trade(3, D1 + dt.timedelta(hours=1), 30.0), trade(1, D1, 10.0)], TRADES_SCHEMA, feed, "b")
+    ticks.start_bounded_tick_bars(spark, feed + "/*", out, cp, lateness="2 hours").awaitTermination()
+    day1 = bars_by_day(spark, out)[D1.date()]
+    assert (day1.Open, day1.High, day1.Close, day1.n_trades) == (10.0, 30.0, 20.0, 3)
+
+
 def test_bar_upsert_keeps_the_highest_complete_batch(spark, tmp_path):
     feed, out, cp = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "cp")
 
