@@ -136,10 +136,12 @@ def _compare(similarity: Fraction):
     return run
 
 
-def _links(sets: DataFrame, similarity: Fraction, members_at: str) -> DataFrame:
+def _links(sets: DataFrame, similarity: Fraction, members_at: str, placed_at: str) -> DataFrame:
     """Links (a, b) between sets (set_id, n, shingles) that span every component.
 
-    Which set is in which leader's group is written to ``members_at``.
+    Which set is in which leader's group is written to ``members_at``, and in which of the
+    group's blocks to ``placed_at``. A set that shares too little of its prefix to link with any
+    other joins no group.
     """
     p, q = similarity.numerator, similarity.denominator
     lacking = F.col("n") - F.ceil(F.col("n") * p / F.lit(q))
@@ -151,7 +153,8 @@ def _links(sets: DataFrame, similarity: Fraction, members_at: str) -> DataFrame:
     rare_first = W.partitionBy("set_id").orderBy("times", "leader")
     members = (leaders
                .withColumn("so_far", F.sum("times").over(rare_first))
-               .where(F.col("so_far") > F.floor((least - 1) / 2))
+               .withColumn("shared", F.sum("times").over(W.partitionBy("set_id")))
+               .where((F.col("shared") >= least) & (F.col("so_far") > F.floor((least - 1) / 2)))
                .select("set_id", "n", "leader"))
     members = write_table(members, members_at)
     sizes = (members.groupBy("leader")
@@ -166,6 +169,9 @@ def _links(sets: DataFrame, similarity: Fraction, members_at: str) -> DataFrame:
                   F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))))
               .select("set_id", "leader", F.least("own", "other").alias("i"),
                       F.greatest("own", "other").alias("j")))
+    placed = write_table(placed, placed_at)
+    if placed.count() <= SMALL_ROWS:
+        placed = F.broadcast(placed)
     return (placed.join(sets, "set_id").groupBy("leader", "i", "j")
             .applyInPandas(_compare(similarity), "a long, b long"))
 
@@ -187,7 +193,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = docs.select(F.col(id_column).cast("long").alias("row"),
                         F.xxhash64(text_column).alias("fingerprint"),
                         F.col(text_column).alias("text"))
-    at = {name: run_path(spark, name) for name in ("prefixes", "texts", "wanted", "sets", "members")}
+    at = {name: run_path(spark, name) for name in ("prefixes", "texts", "wanted", "sets", "members", "placed")}
     first = write_table(texts.mapInArrow(_sets_of(shingle_words, limit, SPARE_FIRST), _SETS_SQL), at["prefixes"])
     rows = first.where("size(shingles) > 0").select("set_id", "n", F.explode("shingles").alias("shingle"))
     # copies only make a set seem less alone here, which keeps it in
@@ -204,8 +210,8 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "t.fingerprint = w.fingerprint and t.row <=> w.row"), "left_semi")
     sets = write_table(again.mapInArrow(_sets_of(shingle_words, None, 0), _SETS_SQL)
                        .select("set_id", "n", "shingles"), at["sets"])
-    classes = connected_components(_links(sets, limit, at["members"]))
-    for name in ("wanted", "sets", "members"):
+    classes = connected_components(_links(sets, limit, at["members"], at["placed"]))
+    for name in ("wanted", "sets", "members", "placed"):
         drop_table(spark, at[name])
     smallest = first.where("n > 0").groupBy("set_id").agg(F.min("row").alias("row"))
     smallest = smallest.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
