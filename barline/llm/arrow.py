@@ -2,9 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 import numpy as np
 import pyarrow as pa
 
+_held: dict[tuple, Any] = {}
+
+
+def let_go() -> None:
+    """Free the model that this Python worker holds."""
+    if _held:
+        _held.clear()
+        pa.default_memory_pool().release_unused()
+
+
+def held(build: Callable, source) -> Any:
+    """``build(source)``, kept until another model is asked for.
+
+    Spark's Python workers outlive the stage they were started for; with one model at a time
+    those of earlier stages don't add up.
+    """
+    if (build, source) not in _held:
+        let_go()
+        _held[build, source] = build(source)
+    return _held[build, source]
+
 
 def lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """Rows of ``values`` cut at ``bounds`` as a list column."""

@@ -11,7 +11,6 @@ than many short ones of the same size.
 
 from __future__ import annotations
 
-import functools
 import unicodedata
 from collections import Counter
 
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barline.llm import arrow
 from barline.llm.words import text_slices
 
 STRETCH = 512
@@ -71,16 +71,17 @@ class CrossParser:
                 if len(form) == 1:
                     self.code[ord(form)] = k
         self.tables, self.scale = [], []
+        width = len(letters) + 3
         for text in texts:
             codes, _ = self._codes(text.encode(), np.array([0, len(text.encode())]))
             moves = _automaton(codes.tolist())
-            start = np.full(ALPHABET, 1)     # 2 * next row + 1 if a phrase ends before the character
+            start = np.full(width, 1)     # 2 * next row + 1 if a phrase ends before the character
             for c, to in moves[0].items():
-                start[c] = 2 * to * ALPHABET + 1
+                start[c] = 2 * to * width + 1
             table = np.tile(start.astype(np.int32), (len(moves), 1))
             for state, to in enumerate(moves):
-                table[state, list(to)] = np.array(list(to.values()), np.int32) * 2 * ALPHABET
-                table[state, _PAD] = 2 * state * ALPHABET
+                table[state, list(to)] = np.array(list(to.values()), np.int32) * 2 * width
+                table[state, _PAD] = 2 * state * width
             table[:, _OTHER] = 1
             self.tables.append(table.ravel())
             self.scale.append(np.log(max(len(codes), 2)))
@@ -142,10 +143,9 @@ class CrossParser:
                                           names=["lang", "score", "phrase_rate"])
 
 
-@functools.lru_cache(maxsize=1)
 def parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    """The parser for these samples, built once in each Python worker."""
-    return CrossParser(samples)
+    """The parser for these samples, kept while a Python worker needs no other model."""
+    return arrow.held(CrossParser, samples)
 
 
 def language_samples(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",

@@ -14,7 +14,6 @@ by the sentencepiece library; the job stops if it differs.
 from __future__ import annotations
 
 import codecs
-import functools
 import re
 from array import array
 from heapq import heapify, heappop, heappush
@@ -25,8 +24,10 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from barline.llm import arrow
+
 SPACE = "▁"
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 PART_CHARS = 1 << 19
 PART_ROWS = 1000
 SHORT = 48
@@ -226,10 +227,9 @@ class PieceVocabulary:
         return text[1:] if first in self.spaced else text
 
 
-@functools.lru_cache(maxsize=2)
 def vocabulary(model: bytes) -> PieceVocabulary:
-    """The vocabulary of a file, read once in each Python worker."""
-    return PieceVocabulary(model)
+    """The vocabulary of a file, kept while a Python worker needs no other model."""
+    return arrow.held(PieceVocabulary, model)
 
 
 def _read(model_file: str) -> bytes:

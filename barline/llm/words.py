@@ -2,7 +2,7 @@
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form feed
 and carriage return; ASCII capitals count as small letters. Texts are worked through in
-slices of a few megabytes, so memory stays level however many rows a batch has.
+slices of a megabyte, so memory stays level however many rows a batch has.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
 _BASE = 0x9E3779B97F4A7C15 | 1
