@@ -57,6 +57,27 @@ def equity_curve(aligned: DataFrame, signal_lag: int = 0) -> DataFrame:
     return out.select(*PAIR, "ts", "signal", "strategy_return", "equity", "buy_hold")
 
 
+def portfolio_equity(aligned: DataFrame, signal_lag: int = 0) -> DataFrame:
+    """Every model's signals on all its symbols traded as one equal-weight portfolio, by UTC day.
+
+    A symbol's day is the compounded return of its bars; the portfolio earns the mean over the
+    symbols that trade that day. A model's days are bounded by the calendar.
+    """
+    by_symbol = (with_strategy_returns(aligned, signal_lag)
+                 .groupBy("model", "symbol", F.to_date("ts").alias("day"))
+                 .agg((F.product(F.lit(1.0) + F.col("strategy_return")) - 1).alias("traded"),
+                      (F.product(F.lit(1.0) + F.col("r")) - 1).alias("held")))
+    days = by_symbol.groupBy("model", "day").agg(
+        F.count(F.lit(1)).alias("n_symbols"), F.avg("traded").alias("portfolio_return"),
+        F.avg("held").alias("hold_return"))
+    so_far = Window.partitionBy("model").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return days.withColumns({
+        "equity": F.product(F.lit(1.0) + F.col("portfolio_return")).over(so_far),
+        "buy_hold": F.product(F.lit(1.0) + F.col("hold_return")).over(so_far),
+    }).select("model", "day", "n_symbols", "portfolio_return", "hold_return", "equity", "buy_hold")
+
+
 def with_all_pairs(per_pair: DataFrame, pairs: DataFrame | None,
                    defaults: dict[str, F.Column]) -> DataFrame:
     """Give every pair with a run a row, even when its symbol has no timeline rows.

@@ -247,6 +247,12 @@ def equity_curve(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> Dat
     return ev.equity_curve(common.aligned(spark, data_dir), signal_lag)
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
+    """Each submitted model's symbols as one portfolio, day by day, against holding them."""
+    common.use_utc(spark)
+    return ev.portfolio_equity(common.aligned(spark, data_dir), signal_lag)
+
+
 def trade_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.trade_markers(common.aligned(spark, data_dir))
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from barline.models import backtest as bt
 from barline.models import fitting as fit
 from barline.models import pooled
-from barline.operators.dataset import DATASET_COLS
+from barline.operators import evaluation as ev
+from barline.operators.dataset import DATASET_COLS, TARGET, prepare_dataset
 from barline.operators.indicators import FEATURES
 from barline.plans import common
 from barline.session import run_path, write_table
@@ -38,7 +39,10 @@ def _mlp(ds: DataFrame, base: str) -> DataFrame:
 
 
 def _signals(ds: DataFrame, name: str, models: DataFrame) -> DataFrame:
-    test = fit.test_rows(ds)
+    return _predictions(fit.test_rows(ds), name, models)
+
+
+def _predictions(test: DataFrame, name: str, models: DataFrame) -> DataFrame:
     if name == fit.LOGREG:
         pred = fit.predict_logistic(models, test)
     elif name == fit.FOREST:
@@ -146,6 +150,36 @@ def model_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(bt.compare_models(bars), base + "/summary")
 
 
+def fitted_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report of every fitted model on its symbol's test rows."""
+    ds, sig = _all_signals(spark, data_dir, run_path(spark, "fitted_model_report"))
+    truth = fit.test_rows(ds).select("symbol", "ts", F.col(TARGET).alias("y_true"))
+    return ev.classification_report(ev.confusion_matrix(sig.join(truth, ["symbol", "ts"])))
+
+
+def next_bar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the bar after each symbol's latest one will close higher, by three classifiers.
+
+    They learn from the symbol's whole labelled history. A latest bar without all twelve
+    indicators has a row with a null forecast.
+    """
+    base = run_path(spark, "next_bar_forecast")
+    ind = write_table(common.indicators(spark, data_dir), base + "/indicators")
+    ds = write_table(prepare_dataset(ind).select(*DATASET_COLS).withColumn("split", F.lit("train")),
+                     base + "/dataset")
+    latest = (ind.groupBy("symbol").agg(F.max_by(F.struct("ts", "Close", *FEATURES), "ts").alias("bar"))
+              .select("symbol", "bar.*"))
+    complete = latest.dropna(subset=FEATURES)
+    out = None
+    for name, fitted in ((fit.LOGREG, _logistic), (fit.FOREST, _forest), (fit.MLP, _mlp)):
+        models = fitted(ds, base)
+        rows = (latest.join(models.select("symbol").distinct(), "symbol")
+                .select("symbol", F.lit(name).alias("model"), "ts", "Close")
+                .join(_predictions(complete, name, models).drop("model", "ts"), "symbol", "left"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def pooled_logistic(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """One logistic regression over all symbols' standardised train rows (MLlib)."""
     base = run_path(spark, "pooled_logistic")

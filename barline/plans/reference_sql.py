@@ -359,6 +359,16 @@ SELECT symbol, model, ts, signal, r * signal AS strategy_return,
   product(1 + r) OVER (PARTITION BY symbol, model ORDER BY ts) AS buy_hold
 FROM aligned"""
 
+PORTFOLIO_BACKTEST = _with(_RAW, _IND, _DATASET, _SIGNALS) + """
+SELECT model, day, n_symbols, portfolio_return, hold_return,
+  product(1 + portfolio_return) OVER (PARTITION BY model ORDER BY day) AS equity,
+  product(1 + hold_return) OVER (PARTITION BY model ORDER BY day) AS buy_hold
+FROM (
+  SELECT model, day, count(*) AS n_symbols, avg(traded) AS portfolio_return, avg(held) AS hold_return
+  FROM (SELECT model, symbol, ts::DATE AS day, product(1 + r * signal) - 1 AS traded,
+          product(1 + r) - 1 AS held FROM aligned GROUP BY ALL)
+  GROUP BY ALL)"""
+
 TRADE_MARKERS = _with(_RAW, _IND, _DATASET, _SIGNALS) + """
 SELECT symbol, model, ts, marker, "Close" FROM (
   SELECT *, CASE

@@ -48,6 +48,7 @@ CASES = [
     ("classification_report", jobs.classification_report, ref.CLASSIFICATION_REPORT,
      ["symbol", "model", "row_label"]),
     ("equity_curve", jobs.equity_curve, ref.EQUITY_CURVE, ["symbol", "model", "ts"]),
+    ("portfolio_backtest", jobs.portfolio_backtest, ref.PORTFOLIO_BACKTEST, ["model", "day"]),
     ("trade_markers", jobs.trade_markers, ref.TRADE_MARKERS, ["symbol", "model", "ts"]),
     ("signed_direction", jobs.signed_direction, ref.SIGNED_DIRECTION, ["symbol", "model", "ts"]),
     ("lookahead_vs_causal_equity", jobs.lookahead_vs_causal_equity,
