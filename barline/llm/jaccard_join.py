@@ -65,7 +65,7 @@ def _sets_of(size: int, similarity: Fraction | None, spare: float):
                     ids[full] = mix(ids[full] + n[full].astype(np.uint64))
                 if similarity is not None:
                     lacking = _missing(n, similarity)
-                    keep = np.where(lacking > 0, lacking + _spare(lacking, spare), 0)
+                    keep = lacking + _spare(lacking, spare)
                     at = np.arange(len(values)) - np.repeat(bounds[:-1], n)
                     values = values[at < np.repeat(keep, n)]
                     bounds = np.concatenate([[0], np.cumsum(np.minimum(keep, n))])

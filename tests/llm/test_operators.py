@@ -68,6 +68,18 @@ def test_similar_texts_equal_all_pairs(docs, texts):
     assert len(set(least.values())) < len(texts) - 20
 
 
+@pytest.mark.parametrize("words, size, similarity", [(9, 4, "0.85"), (8, 5, "0.8")])
+def test_short_texts_link_with_one_word_more(spark, words, size, similarity):
+    """The shorter set may lack no shingle at all, and is part of the longer one."""
+    rows = []
+    for i in range(0, 40, 2):
+        text = " ".join(f"w{i}x{k}" for k in range(words))
+        rows += [(i, text), (i + 1, f"{text} more" if i % 4 else f"more {text}")]
+    got = jaccard_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     shingle_words=size, similarity=similarity).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(40)}
+
+
 def test_one_of_each_group_stays(docs):
     kept = jaccard_join.one_of_each_group(docs, shingle_words=4)
     assert kept.columns == docs.columns
