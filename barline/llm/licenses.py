@@ -1,16 +1,20 @@
 """Find licence notices in texts by how well they compress.
 
-Sentences with a cue word are candidates. Each is compressed once alone and once with every known
-notice as a raw zstandard dictionary; the notice that saves the largest part of the sentence's size
-is the likely one. It counts if the two differ in few words, and those differences are reported.
+The words around a cue word are aligned with every known notice, from one sentence to a whole
+licence; line feeds, case and punctuation don't count, and what stands before and after the notice
+is left out. Where several notices fit one place, each is used as a raw zstandard dictionary for
+it, and the one that saves most is the likely one; notices that save about equally much are told
+apart by their wording. Differences from the known wording are reported.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable
+from importlib import resources
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -18,72 +22,158 @@ from pyspark.sql import functions as F
 
 CUES = r"(?i)licen[sc]|copyright|all rights reserved|public domain|permission is hereby|warrant"
 
-#: Wording of common one-sentence notices.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "This work is dedicated to the public domain under CC0 1.0.",
-    "all-rights-reserved": "All rights reserved.",
-}
+_GNU = ("This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} "
+        "as published by the Free Software Foundation; either version {3} of the License, or (at your option) "
+        "any later version. This {0} is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+        "See the GNU {2} for more details.")
+
+#: Licence and wording of common notices and file headers.
+NOTICES = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("MIT", "Released under the MIT License."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("all-rights-reserved", "All rights reserved."),
+    ("MIT", "Licensed under the MIT License."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+     "except in compliance with the License. You may obtain a copy of the License at "
+     "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+     'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
+     "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+     "permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
+     "of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("GPL-2.0", _GNU.format("program", ";", "General Public License", "2")),
+    ("GPL-3.0", _GNU.format("program", ":", "General Public License", "3")),
+    ("LGPL-2.1", _GNU.format("library", ";", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("library", ":", "Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("program", ":", "Affero General Public License", "3")),
+)
 
 _WORDS = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-_FOUND = "license string, saved double, differences array<string>"
+_ENDS = re.compile(r"\n+|(?<=[.!?])\s+")
+_CUES = re.compile(CUES)
+_FOUND = "array<struct<sentence string, license string, saved double, differences array<string>>>"
+_KIND = pa.list_(pa.struct([("sentence", pa.string()), ("license", pa.string()), ("saved", pa.float64()),
+                            ("differences", pa.list_(pa.string()))]))
+
+
+def known_notices() -> tuple[tuple[str, str], ...]:
+    """``NOTICES`` and the whole licences of the folder ``license_texts``, without their appendices."""
+    files = sorted((resources.files("barline.llm") / "license_texts").iterdir(), key=lambda f: f.name)
+    return NOTICES + tuple((f.name.removesuffix(".txt"), f.read_text("utf-8").partition("END OF TERMS AND CONDITIONS")[0])
+                           for f in files if f.name.endswith(".txt"))
+
+
+def _places(ours: np.ndarray, theirs: np.ndarray, most: int) -> list[tuple[int, int, int]]:
+    """(changed words, start, end) of the separate stretches of ``theirs`` that differ from ``ours`` in few words."""
+    at = np.arange(len(theirs) + 1)
+    one = len(at)                       # a cell holds changed words * one + start of the stretch
+    cost = at.copy()
+    for word in ours:
+        new = cost + one
+        np.minimum(new[1:], cost[:-1] + one * (theirs != word), out=new[1:])
+        cost = np.minimum.accumulate(new - one * at) + one * at
+        if cost.min() >= (most + 1) * one:
+            return []
+    changed, start = np.divmod(cost, one)
+    left, found = (changed <= most) & (start < at), []
+    while left.any():
+        ends = np.flatnonzero(left)
+        end = ends[np.lexsort((-ends, changed[ends]))[0]]
+        found.append((int(changed[end]), int(start[end]), int(end)))
+        left &= (at <= start[end]) | (start >= end)
+    return found
 
 
 class NoticeMatcher:
-    """Compressors for a set of notices."""
+    """Word codes and compressors for a set of notices."""
 
-    def __init__(self, notices: Mapping[str, str], most_changed: float):
-        self.notices, self.most_changed = dict(notices), most_changed
+    def __init__(self, notices: Iterable[tuple[str, str]], most_changed: float):
+        self.notices = [(name, text, _WORDS.findall(text.lower())) for name, text in notices]
+        self.code = {w: k for k, w in enumerate(sorted({w for *_, words in self.notices for w in words}), 1)}
+        self.codes = [np.array([self.code[w] for w in words], np.int64) for *_, words in self.notices]
+        self.times = [np.unique(c, return_counts=True) for c in self.codes]
+        self.most = [int(most_changed * len(c)) for c in self.codes]
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.given = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in self.notices.items()}
-
-    def match(self, sentence: str) -> dict | None:
-        data = sentence.encode()
-        size = len(self.alone.compress(data))
-        saved = {name: 1 - len(c.compress(data)) / size for name, c in self.given.items()}
-        # notices that save equally much are told apart by their wording
-        most = max(saved.values())
-        ranked = sorted((n for n in saved if saved[n] >= most - 0.15), key=lambda n: -saved[n])
-        best = None
-        for name in ranked:
-            ours, theirs = (_WORDS.findall(t.lower()) for t in (self.notices[name], sentence))
-            steps = difflib.SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes()
-            changed = [(ours[a:b], theirs[c:d]) for kind, a, b, c, d in steps if kind != "equal"]
-            words = sum(max(len(a), len(b)) for a, b in changed)
-            if words <= self.most_changed * len(ours) and (best is None or words < best[0]):
-                best = (words, {"license": name, "saved": saved[name],
-                                "differences": [f"{' '.join(a)} -> {' '.join(b)}" for a, b in changed]})
-        return best and best[1]
+        self.given = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text, _ in self.notices]
+
+    def _aligned(self, codes: np.ndarray, cues: np.ndarray):
+        """(notice, changed words, start, end) wherever a notice fits the words around a cue."""
+        for k, (ours, (words, times), most) in enumerate(zip(self.codes, self.times, self.most)):
+            reach = len(ours) + most
+            for near in np.split(cues, np.flatnonzero(np.diff(cues) > 2 * reach) + 1):
+                low = max(0, near[0] - reach)
+                part = codes[low:near[-1] + reach + 1]
+                there = np.bincount(part, minlength=len(self.code) + 1)[words]
+                if np.minimum(there, times).sum() >= len(ours) - most:
+                    for changed, start, end in _places(ours, part, most):
+                        yield k, changed, low + start, low + end
+
+    def match(self, text: str) -> list[dict]:
+        """The notices of a text, in their order."""
+        spans = [(m.start(), m.end()) for m in _WORDS.finditer(text)]
+        if not spans:
+            return []
+        theirs = [text[a:b].lower() for a, b in spans]
+        codes = np.array([self.code.get(w, 0) for w in theirs], np.int64)
+        cues = np.searchsorted([b for _, b in spans], [m.start() for m in _CUES.finditer(text)], "right")
+        cues = np.unique(np.minimum(cues, len(spans) - 1))
+        if not len(cues):
+            return []
+        cuts = [(m.start(), m.end()) for m in _ENDS.finditer(text)]
+        starts, ends = [0] + [b for _, b in cuts], [a for a, _ in cuts] + [len(text)]
+        fits = []
+        for k, changed, start, end in self._aligned(codes, cues):
+            first = np.searchsorted(starts, spans[start][0], "right") - 1
+            last = np.searchsorted(ends, spans[end - 1][1], "left")
+            sentence = text[starts[first]:ends[last]]
+            data = sentence.encode()
+            size = len(self.alone.compress(data))
+            fits.append((size - len(self.given[k].compress(data)), changed, start, end, k, size, sentence))
+        found = []
+        while fits:
+            lead = max(fits, key=lambda f: f[0])
+            rivals = [f for f in fits if f[2] < lead[3] and lead[2] < f[3] and f[0] >= 0.85 * lead[0]]
+            saved, changed, start, end, k, size, sentence = min(rivals or [lead], key=lambda f: (f[1], -f[0]))
+            fits = [f for f in fits if f[2] >= end or f[3] <= start]
+            name, _, ours = self.notices[k]
+            steps = difflib.SequenceMatcher(None, ours, theirs[start:end]).get_opcodes() if changed else []
+            found.append((start, {"sentence": sentence, "license": name, "saved": 1 - (size - saved) / size, "differences": [
+                f"{' '.join(ours[a:b])} -> {' '.join(theirs[start + c:start + d])}"
+                for kind, a, b, c, d in steps if kind != "equal"]}))
+        return [f for _, f in sorted(found, key=lambda f: f[0])]
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  notices: Mapping[str, str] = NOTICES, most_changed: float = 0.25) -> DataFrame:
+                  notices: Iterable[tuple[str, str]] | None = None, most_changed: float = 0.25) -> DataFrame:
     """``id, sentence, license, saved, differences``, one row for each notice in a text.
 
-    Texts are cut into sentences at line feeds and after full stops, question and exclamation
-    marks. A sentence is a notice if at most ``most_changed`` of the notice's words differ; case and
-    punctuation don't count. saved is the part of the compressed size that the notice saves;
-    differences lists ``ours -> theirs`` and is empty for the exact wording. Texts without a notice,
-    null texts and empty tables give no rows; repeated rows and repeated notices repeat.
+    A notice may run over many lines and stand within a longer sentence; at most ``most_changed``
+    of its words may differ. sentence is the text from the start of its first sentence or line to
+    the end of its last. saved is the part of the compressed size that the known wording saves;
+    differences lists ``ours -> theirs`` and is empty for the exact wording. ``notices`` are pairs
+    of licence and wording, ``known_notices()`` if not given. Texts without a notice, null texts
+    and empty tables give no rows; repeated rows and repeated notices repeat.
     """
-    sentences = F.filter(F.split(text_column, r"\n+|(?<=[.!?])\s+"), lambda s: s.rlike(CUES))
-    rows = (docs.where(F.col(text_column).rlike(CUES))
-            .select(F.col(id_column), F.explode(sentences).alias("sentence")))
-    notices = dict(notices)
+    notices = known_notices() if notices is None else tuple(notices)
 
     @F.arrow_udf(_FOUND)
     def match(column: pa.Array) -> pa.Array:
         matcher = NoticeMatcher(notices, most_changed)
-        kind = pa.struct([("license", pa.string()), ("saved", pa.float64()), ("differences", pa.list_(pa.string()))])
-        return pa.array([matcher.match(s) for s in column.to_pylist()], kind)
-    return (rows.withColumn("found", match("sentence")).where("found is not null")
-            .select(id_column, "sentence", "found.*"))
+        return pa.array([matcher.match(text) for text in column.to_pylist()], _KIND)
+    return (docs.where(F.col(text_column).rlike(CUES))
+            .select(F.col(id_column), match(text_column).alias("found"))
+            .select(id_column, F.explode("found").alias("found")).select(id_column, "found.*"))

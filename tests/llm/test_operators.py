@@ -256,6 +256,24 @@ def test_license_notices(spark):
     assert got == {1: ("Apache-2.0", []), 4: ("MIT", []), 5: ("GPL-3.0", ["3 -> 2"])}
 
 
+def test_license_notices_over_many_lines():
+    matcher = licenses.NoticeMatcher(licenses.known_notices(), 0.25)
+    wordings = {}
+    for name, wording in licenses.known_notices():
+        lines = "\n".join(f"# {line}" for line in re.findall(r"\S.{0,60}\S*", wording))
+        got = matcher.match(f"some code\nCopyright 2020 A. Person\n{lines}\nother code")
+        wordings[wording] = (name, [(r["license"], r["differences"]) for r in got])
+    assert [x for x in wordings.values() if x[1] != [(x[0], [])]] == []
+
+
+def test_license_notices_within_longer_sentences():
+    matcher = licenses.NoticeMatcher(licenses.known_notices(), 0.25)
+    for text, name in [('Licensed under the Apache License, Version 2.0 (the "License");', "Apache-2.0"),
+                       ("This project is licensed under the MIT License.", "MIT")]:
+        assert [(r["sentence"], r["license"], r["differences"]) for r in matcher.match(f"x y\n{text}\nz")] == [
+            (text, name, [])]
+
+
 def test_empty_tables(spark, docs, piece_file):
     none = docs.limit(0)
     assert jaccard_join.similar_texts(none).count() == 0
