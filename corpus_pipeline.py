@@ -14,13 +14,19 @@ from barline.session import run_path, write_table
 
 #: Phrases for each character from which a text counts as no language; ordinary text has 0.1 to 0.3.
 NO_LANGUAGE = 0.5
+#: Letters from which that rate says something; a word or two can have any rate in any language.
+ENOUGH_LETTERS = 20
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that are like none of the labelled languages."""
+    """Drop texts without letters and texts that are like none of the labelled languages.
+
+    Texts of fewer than ``ENOUGH_LETTERS`` letters stay if they have any.
+    """
     samples = language.language_samples(docs)
     judged = language.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), samples)
-    return (judged.where((F.col("language.lang") != "und") & (F.col("language.phrase_rate") < NO_LANGUAGE))
+    short = F.length(F.regexp_replace("text", r"\P{L}+", "")) < ENOUGH_LETTERS
+    return (judged.where((F.col("language.lang") != "und") & ((F.col("language.phrase_rate") < NO_LANGUAGE) | short))
             .select([F.col("doc").getField(c).alias(c) for c in docs.columns]))
 
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from barline.llm import (
     chats, exact_copies, jaccard_join, language, licenses, markov, mixing, pieces, quality, urls)
 from barline.llm.components import connected_components
@@ -160,6 +161,13 @@ def test_languages_of_held_out_texts(docs):
     assert language.identify_languages(docs, ()).where("language.lang <> 'und'").count() == 0
 
 
+def test_language_stage_keeps_short_texts(spark, docs):
+    short = ["A.", "k", "Ox", "Xylem!", "q" + " " * 50]
+    rows = [(1000 + i, text, "s1", None, "x") for i, text in enumerate([*short, "xqjw" * 20, "12 + 3"])]
+    kept = corpus_pipeline.keep_languages(spark, docs.unionByName(spark.createDataFrame(rows, DOCS)), "")
+    assert sorted(r.text for r in kept.where("doc_id >= 1000").collect()) == sorted(short)
+
+
 def test_phrases_equal_a_plain_parse():
     parser = language.CrossParser((("x", "banana bandana"), ("y", "cabana")))
     for text in ("bananas and bandanas", "nab", "", "q", "ban ban cab"):
