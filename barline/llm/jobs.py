@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.llm import (
-    chats, exact_copies, jaccard_join, language, licenses, markov, mixing, pieces, quality, urls)
+    chats, exact_copies, jaccard_join, language, licenses, markov, mixing, neighbours, pieces, quality, urls)
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARE_OF_WORDS = 1.5
@@ -98,3 +98,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return markov.score_texts(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one."""
+    return neighbours.nearest_vectors(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
