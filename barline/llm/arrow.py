@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -11,11 +13,32 @@ import pyarrow as pa
 _held: dict[tuple, Any] = {}
 
 
+def trim() -> None:
+    """Give memory that isn't used any more back to the system.
+
+    Python workers wait for the next stage with all that they ever held, and an executor's limit
+    counts it.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim_heap:
+        trim_heap(0)
+
+
 def let_go() -> None:
     """Free the model that this Python worker holds."""
     if _held:
         _held.clear()
-        pa.default_memory_pool().release_unused()
+        trim()
+
+
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with the memory of each freed before the next one is read."""
+    for b in batches:
+        yield b
+        del b
+        trim()
 
 
 def held(build: Callable, source) -> Any:

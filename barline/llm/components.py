@@ -10,7 +10,7 @@ from barline.session import drop_table, run_path, write_table
 
 def _hang_on_smallest(edges: DataFrame, near: DataFrame) -> DataFrame:
     """Hang the neighbours in ``near`` (u, v) of each node on its smallest neighbour or itself."""
-    least = edges.groupBy("u").agg(F.least("u", F.min("v")).alias("root"))
+    least = write_table(edges.groupBy("u").agg(F.least("u", F.min("v")).alias("root")), run_path(edges.sparkSession, "least"))
     return near.join(least, "u").select(F.col("v").alias("u"), F.col("root").alias("v"))
 
 
@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     matter. Each pass first hangs the larger, then the smaller neighbours of every node on its
     smallest one, until nothing changes; the number of passes grows with the logarithm of the
     longest path. Every pass is written to the shared folder, so a lost executor costs one pass.
-    A node with very many neighbours only meets an aggregation with map-side sums and a join
-    that Spark can split.
+    A node with very many neighbours only meets an aggregation with map-side sums, and a join
+    with its written result, which Spark can split.
     """
     spark = edges.sparkSession
     a, b = edges.columns

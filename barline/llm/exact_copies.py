@@ -5,8 +5,9 @@ Distributed radix partitioning from the first byte on: the texts are grouped by
 four times as far. A text that is alone in its group is unique and takes no further part; a
 group whose texts have ended holds equal texts. No digest decides about equality.
 
-Groups are counted with map-side sums and joined back to their rows, so a text with very many
-copies isn't gathered in one task.
+Groups are counted with map-side sums, and the counts are written before they are joined back to
+the rows: Spark can then split the rows of a text with very many copies over several tasks. Each
+round reads only the texts that the one before left undecided.
 """
 
 from __future__ import annotations
@@ -28,33 +29,30 @@ def _small(df: DataFrame) -> DataFrame:
 def _copies(rows: DataFrame) -> DataFrame:
     """``row, keep_row, keep_id, group_size`` for rows (row, id, text) that have equals."""
     spark = rows.sparkSession
-    data = F.col("text").cast("binary")
-    active, found, rounds, begin, end = None, [], [], 0, FIRST_BYTES
+    found, written, begin, end = [], [], 0, FIRST_BYTES
+    left = rows.select("row", "id", "text", F.lit(0).cast("long").alias("part"))
     while True:
-        part = rows.select("row", "id", F.substring(data, begin + 1, end - begin).alias("bytes"),
-                           (F.octet_length("text") <= end).alias("ended"))
-        if active is None:
-            part = part.withColumn("part", F.lit(0).cast("long"))
-        else:
-            part = part.join(active, "row")
+        bytes_now = F.substring(F.col("text").cast("binary"), begin + 1, end - begin)
+        part = left.withColumns({"bytes": bytes_now, "ended": F.octet_length("text") <= end})
         keys = ["part", "bytes", "ended"]
-        groups = (part.groupBy(*keys)
-                  .agg(F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("last"))
-                  .where("group_size > 1"))
-        rounds.append(run_path(spark, "equal_bytes"))
-        split = write_table(part.join(groups, keys).select(
-            "row", "ended", "group_size", F.col("last.row").alias("keep_row"),
-            F.col("last.id").alias("keep_id")), rounds[-1])
-        found.append(split.where("ended").drop("ended"))
-        left = split.where("not ended").select("row", F.col("keep_row").alias("part"))
+        groups = run_path(spark, "equal_bytes")
+        counted = write_table(part.groupBy(*keys)
+                              .agg(F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("last"))
+                              .where("group_size > 1"), groups)
+        written += [groups, run_path(spark, "undecided")]
+        split = write_table(part.join(_small(counted), keys).select(
+            "row", "id", F.when(~F.col("ended"), F.col("text")).alias("text"), "ended", "group_size",
+            F.col("last.row").alias("keep_row"), F.col("last.id").alias("keep_id")), written[-1])
+        found.append(split.where("ended").select("row", "group_size", "keep_row", "keep_id"))
+        left = split.where("not ended").select("row", "id", "text", F.col("keep_row").alias("part"))
         if left.isEmpty():
             break
-        active, begin, end = _small(left), end, end * GROWTH
+        begin, end = end, end * GROWTH
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
     out = write_table(out, run_path(spark, "copies"))
-    for path in rounds:
+    for path in written:
         drop_table(spark, path)
     return out
 

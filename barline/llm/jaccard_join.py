@@ -54,7 +54,7 @@ def _sets_of(size: int, similarity: Fraction | None, spare: float):
     """Batches (row, fingerprint, text) -> sets, with all shingles or the prefix by rising order."""
     def run(batches):
         arrow.let_go()
-        for b in batches:
+        for b in arrow.one_by_one(batches):
             for w in word_slices(b.column(2)):
                 values, bounds = shingle_sets(w, size)
                 n = np.diff(bounds)

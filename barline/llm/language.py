@@ -4,7 +4,8 @@ Labelled text of every language is turned into a suffix automaton. A text is par
 language: from left to right, the longest stretch that occurs in the labelled text is one phrase.
 The fewer phrases a text needs for its length, the more it is like the language.
 
-Letters are compared in lower case; everything else counts as one space. The automata walk over
+Letters are compared in lower case; everything else counts as one space. Random letters need many
+phrases too, so a text that needs nearly as many is in no language. The automata walk over
 many stretches of text at once, ``STRETCH`` characters each, so one very long text takes no longer
 than many short ones of the same size.
 """
@@ -12,7 +13,7 @@ than many short ones of the same size.
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ from barline.llm import arrow
 from barline.llm.words import text_slices
 
 STRETCH = 512
-ALPHABET = 96
-_SPACE, _OTHER, _PAD = 0, 1, 2
+DENSE_CELLS = 1 << 23  # a language whose table would have more cells is looked up by search
+NOISE_CHARS = 1 << 14
+_SPACE, _OTHER = 0, 1
 
 
 def _automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -56,35 +58,57 @@ def _automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+class _SparseTable:
+    """The moves of an automaton over a large alphabet: the few that go on, and those from the start."""
+
+    def __init__(self, moves: list[dict[int, int]], start: np.ndarray):
+        keys = {state * len(start) + c: 2 * to * len(start) for state, move in enumerate(moves) for c, to in move.items()}
+        self.start = start
+        self.keys = np.array(sorted(keys))
+        self.moves = np.array([keys[k] for k in self.keys.tolist()])
+
+    def __getitem__(self, cells: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, cells), len(self.keys) - 1)
+        return np.where(self.keys[at] == cells, self.moves[at], self.start[cells % len(self.start)])
+
+
 class CrossParser:
     """Automata of all languages as tables: one lookup for each character and language."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in samples]
         texts = [text.lower() for _, text in samples]
-        seen = Counter(c for t in texts for c in t if c.isalpha())
-        letters = sorted(seen, key=lambda c: (-seen[c], c))[:ALPHABET - 3]
-        self.code = np.full(0x110000, _OTHER, np.uint8)
+        letters = sorted({c for t in texts for c in t if c.isalpha()})
+        self.code = np.full(0x110000, _OTHER, np.int32)
         self.code[[i for i in range(0x3000) if not unicodedata.category(chr(i)).startswith(("L", "M"))]] = _SPACE
-        for k, c in enumerate(letters, 3):
+        for k, c in enumerate(letters, 2):
             for form in {c, c.upper()}:
                 if len(form) == 1:
                     self.code[ord(form)] = k
-        self.tables, self.scale = [], []
-        width = len(letters) + 3
+        self.tables, self.own, self.scale, self.noise = [], [], [], []
         for text in texts:
             codes, _ = self._codes(text.encode(), np.array([0, len(text.encode())]))
-            moves = _automaton(codes.tolist())
+            used = np.setdiff1d(codes, [_SPACE, _OTHER])
+            own = np.full(len(letters) + 2, _OTHER)  # the language's codes for the letters that it has
+            own[_SPACE], own[used] = _SPACE, np.arange(2, len(used) + 2)
+            moves, width = _automaton(own[codes].tolist()), len(used) + 2
             start = np.full(width, 1)     # 2 * next row + 1 if a phrase ends before the character
             for c, to in moves[0].items():
                 start[c] = 2 * to * width + 1
-            table = np.tile(start.astype(np.int32), (len(moves), 1))
-            for state, to in enumerate(moves):
-                table[state, list(to)] = np.array(list(to.values()), np.int32) * 2 * width
-                table[state, _PAD] = 2 * state * width
-            table[:, _OTHER] = 1
-            self.tables.append(table.ravel())
+            start[_OTHER] = 1
+            self.own.append(own)
+            self.tables.append(self._dense(moves, start) if len(moves) * width <= DENSE_CELLS else _SparseTable(moves, start))
             self.scale.append(np.log(max(len(codes), 2)))
+            random = np.random.default_rng(0).choice([_SPACE, *used], NOISE_CHARS)
+            self.noise.append(self._parse(random, np.array([0, NOISE_CHARS]), [len(self.noise)])[0, 0] / NOISE_CHARS)
+
+    @staticmethod
+    def _dense(moves: list[dict[int, int]], start: np.ndarray) -> np.ndarray:
+        table = np.tile(start.astype(np.int32), (len(moves), 1))
+        for state, to in enumerate(moves):
+            table[state, list(to)] = np.array(list(to.values()), np.int32) * 2 * len(start)
+        table[:, _OTHER] = 1
+        return table.ravel()
 
     def _codes(self, data, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all characters, runs of spaces as one, and the row boundaries in them."""
@@ -102,6 +126,10 @@ class CrossParser:
     def phrases(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Phrases of each row (second axis) in each language (first axis), and characters."""
         codes, bounds = self._codes(data, bounds)
+        return self._parse(codes, bounds, range(len(self.tables))), np.diff(bounds)
+
+    def _parse(self, codes: np.ndarray, bounds: np.ndarray, languages: Sequence[int]) -> np.ndarray:
+        """Phrases of each row of codes in some languages."""
         size = np.diff(bounds)
         parts = np.maximum(1, -(-size // STRETCH))
         first = np.cumsum(parts) - parts
@@ -112,22 +140,23 @@ class CrossParser:
         begin, length = begin[longest_first], length[longest_first]
         steps = int(length[0]) if len(length) else 0
         active = np.searchsorted(-length, -np.arange(steps), "left")  # stretches longer than the step
-        out = np.zeros((len(self.tables), len(size)))
-        for k, table in enumerate(self.tables):
-            state, ends = np.zeros(len(begin), np.int32), np.zeros(len(begin), np.int32)
+        out = np.zeros((len(languages), len(size)))
+        for k, language in enumerate(languages):
+            table, own = self.tables[language], self.own[language][codes]
+            state, ends = np.zeros(len(begin), np.int64), np.zeros(len(begin), np.int32)
             for t in range(steps):
                 n = active[t]
-                move = table[state[:n] + codes[begin[:n] + t]]
+                move = table[state[:n] + own[begin[:n] + t]]
                 ends[:n] += move & 1
                 state[:n] = move >> 1
             by_part = np.empty(len(begin))
             by_part[longest_first] = ends + 1
             out[k] = np.add.reduceat(by_part, first) if len(first) else 0
-        return out, size
+        return out
 
     def judge(self, column: pa.Array) -> pa.Array:
-        """Best language, score and phrase rate of every text of a column."""
-        best, score, rate = [], [], []
+        """Best language, score, phrase rate and randomness of every text of a column."""
+        best, score, rate, noise = [], [], [], []
         for _, data, bounds in text_slices(column):
             phrases, size = self.phrases(data, bounds)
             cost = phrases * np.array(self.scale)[:, None]
@@ -138,9 +167,10 @@ class CrossParser:
             best += [self.languages[i] for i in order[0]]
             score.append(1 - least / second)
             rate.append(phrases[order[0], rows] / np.maximum(size, 1))
-        joined = [np.concatenate(x) if x else np.zeros(0) for x in (score, rate)]
+            noise.append(rate[-1] / np.array(self.noise)[order[0]])
+        joined = [np.concatenate(x) if x else np.zeros(0) for x in (score, rate, noise)]
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), *map(pa.array, joined)],
-                                          names=["lang", "score", "phrase_rate"])
+                                          names=["lang", "score", "phrase_rate", "randomness"])
 
 
 def parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
@@ -170,25 +200,26 @@ def language_samples(labelled: DataFrame, text_column: str = "text", lang_column
 
 
 def _judged(samples: tuple[tuple[str, str], ...], text: Column) -> Column:
-    @F.arrow_udf("lang string, score double, phrase_rate double")
+    @F.arrow_udf("lang string, score double, phrase_rate double, randomness double")
     def judge(texts: pa.Array) -> pa.Array:
+        arrow.trim()
         return parser(samples).judge(texts)
     return judge(text)
 
 
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...],
                        text_column: str = "text") -> DataFrame:
-    """``docs`` with a column ``language`` (lang, score, phrase_rate), judged from the whole text.
+    """``docs`` with a column ``language`` (lang, score, phrase_rate, randomness), judged from the whole text.
 
     score is the share of phrases that the best language saves against the second (0 to 1; 1 if
-    there is no second). phrase_rate is phrases for each character: about 0.15 for text like the
-    samples, 0.5 and more for random letters. A null text or one without a letter has lang ``und``,
-    score 0 and a null rate, as has every text if no language has samples. Of equally good
+    there is no second). phrase_rate is phrases for each character, and randomness its ratio to the
+    rate of random letters of the language: 1 for those, about a third for text. A null text or one without a letter has lang ``und``,
+    score 0 and no rates, as has every text if no language has samples. Of equally good
     languages the first in the order of the samples is taken. A column called ``language`` is
     replaced.
     """
     nothing = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"),
-                       F.lit(None).cast("double").alias("phrase_rate"))
+                       F.lit(None).cast("double").alias("phrase_rate"), F.lit(None).cast("double").alias("randomness"))
     if not samples:
         return docs.withColumn("language", nothing)
     judged = docs.withColumn("language", _judged(samples, F.col(text_column)))

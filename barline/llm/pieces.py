@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from barline.llm import arrow
 
 SPACE = "▁"
-REMEMBERED = 200_000
+REMEMBERED_CHARS = 1 << 20  # of stretches whose ids are kept, each counted with 16 more for its entry
 PART_CHARS = 1 << 19
 PART_ROWS = 1000
 SHORT = 48
@@ -68,6 +68,7 @@ class PieceVocabulary:
             raise ValueError("not a merge-type vocabulary with byte pieces and leading space marks")
         self._stretches = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*").findall
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
         self._tabulate()
 
     def _tabulate(self) -> None:
@@ -188,8 +189,9 @@ class PieceVocabulary:
         return out + self._encode_part(part, end)
 
     def _encode_part(self, texts: list[str | None], end: bool) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
+        if self.known_chars > REMEMBERED_CHARS:
             self.known.clear()
+            self.known_chars = 0
         cut = [self.cut(t) if t else [] for t in texts]
         new = {s for stretches in cut for s in stretches if s not in self.known}
         if new:
@@ -208,6 +210,7 @@ class PieceVocabulary:
             if ids != checked[skip:]:
                 raise ValueError(f"the sentencepiece library encodes {s!r} in another way")
             self.known[s] = array("i", ids).tobytes()
+            self.known_chars += len(s) + 16
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids, without the space before it; control ids give nothing."""
@@ -243,7 +246,7 @@ def _with_columns(docs: DataFrame, new: dict[str, T.DataType], run) -> DataFrame
     keep = [f.name for f in schema][:-len(new)]
 
     def apply(batches):
-        for b in (whole.slice(lo, PART_ROWS) for whole in batches for lo in range(0, len(whole), PART_ROWS)):
+        for b in (whole.slice(lo, PART_ROWS) for whole in arrow.one_by_one(batches) for lo in range(0, len(whole), PART_ROWS)):
             yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + run(b), names=[*keep, *new])
     return docs.mapInArrow(apply, schema)
 

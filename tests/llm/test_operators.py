@@ -161,6 +161,23 @@ def test_languages_of_held_out_texts(docs):
     assert language.identify_languages(docs, ()).where("language.lang <> 'und'").count() == 0
 
 
+def test_language_stage_keeps_a_language_of_thousands_of_letters(spark, docs):
+    rng = random.Random(5)
+    words = ["".join(chr(0x4E00 + rng.randrange(2500)) for _ in range(rng.choice((1, 2, 2, 3)))) for _ in range(4000)]
+    rows = [(1000 + i, " ".join(words[int(rng.paretovariate(1)) % 4000] for _ in range(400)), "s", "hh", "x") for i in range(60)]
+    noise = [(2000 + n, "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n)), "s", None, "x") for n in (200, 2000)]
+    kept = corpus_pipeline.keep_languages(spark, docs.unionByName(spark.createDataFrame(rows + noise, DOCS)), "")
+    assert {r.doc_id for r in kept.where("doc_id >= 1000").collect()} == {r[0] for r in rows}
+
+
+def test_all_stages_run_on_made_up_documents(spark, texts, tmp_path):
+    spark.createDataFrame(texts, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    lib = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert found and all(list(r.ids) == lib.encode(r.text, add_eos=True) for r in found)
+    assert len({r.text for r in found}) < len({r[1] for r in texts})
+
+
 def test_language_stage_keeps_short_texts(spark, docs):
     short = ["A.", "k", "Ox", "Xylem!", "q" + " " * 50]
     rows = [(1000 + i, text, "s1", None, "x") for i, text in enumerate([*short, "xqjw" * 20, "12 + 3"])]
