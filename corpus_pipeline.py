@@ -12,21 +12,19 @@ from pyspark.sql import functions as F
 from barline.llm import exact_copies, jaccard_join, jobs, language, mixing, pieces
 from barline.session import run_path, write_table
 
-#: Phrases for each character from which a text counts as no language; ordinary text has 0.1 to 0.3.
-NO_LANGUAGE = 0.5
-#: Letters from which that rate says something; a word or two can have any rate in any language.
-ENOUGH_LETTERS = 20
+#: Share of the phrases that random letters would need from which a text counts as no language.
+NO_LANGUAGE = 0.75
+#: Phrases beyond that share that a text may need by chance; they only matter in short texts.
+BY_CHANCE = 2
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that are like none of the labelled languages.
-
-    Texts of fewer than ``ENOUGH_LETTERS`` letters stay if they have any.
-    """
+    """Drop texts without letters and texts whose letters are nearly random in every labelled language."""
     samples = language.language_samples(docs)
     judged = language.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), samples)
-    short = F.length(F.regexp_replace("text", r"\P{L}+", "")) < ENOUGH_LETTERS
-    return (judged.where((F.col("language.lang") != "und") & ((F.col("language.phrase_rate") < NO_LANGUAGE) | short))
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    surplus = F.col("language.phrase_rate") * letters * (1 - NO_LANGUAGE / F.col("language.randomness"))
+    return (judged.where((F.col("language.lang") != "und") & (surplus <= BY_CHANCE))
             .select([F.col("doc").getField(c).alias(c) for c in docs.columns]))
 
 
