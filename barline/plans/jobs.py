@@ -8,9 +8,10 @@ read back from storage.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barline.operators import cleaning, dataset as ds, evaluation as ev, indicators as ind
 from barline.operators import resample, signals as sg
@@ -18,7 +19,7 @@ from barline.operators.ema import ema as ema_op
 from barline.operators.ema import macd as macd_op
 from barline.plans import common
 from barline.session import run_path, write_table
-from barline.sources import loading
+from barline.sources import loading, store
 from barline.sources.tables import (
     read_load_requests, read_price_bars, read_signals, read_trades)
 
@@ -80,12 +81,31 @@ def load_bars_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded
 
 
-def materialize_bar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    from barline.sources.store import materialize_requests
+def materialize_bar_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Serve every request from a store of results; give ``store_dir`` to go on with an earlier one."""
     common.use_utc(spark)
-    requests = read_load_requests(spark, data_dir)
-    store = run_path(spark, "bar_request_store")
-    return materialize_requests(requests, read_price_bars(spark, data_dir), store)
+    return store.materialize_requests(read_load_requests(spark, data_dir), read_price_bars(spark, data_dir),
+                                      store_dir or run_path(spark, "bar_request_store"))
+
+
+def bar_store_upkeep(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One run of the request store for each day with deliveries or requests; the versions written.
+
+    With a ``store_dir`` of earlier runs, only the days after the last one are run.
+    """
+    common.use_utc(spark)
+    requests, bars = read_load_requests(spark, data_dir), read_price_bars(spark, data_dir)
+    store_dir = store_dir or run_path(spark, "bar_request_store")
+    days = (requests.select(F.to_date("requested_at").alias("day")).union(bars.select(F.to_date("fetched_at")))
+            .distinct().orderBy("day").collect())
+    done = store.finished_runs(spark, store_dir).agg(F.max(F.to_date("until"))).first()[0]
+    for row in days:
+        if done is None or row.day >= done:
+            store.keep_requests_current(requests, bars, store_dir,
+                                        datetime.combine(row.day, time(), timezone.utc) + timedelta(days=1))
+    runs = store.finished_runs(spark, store_dir).select("part", F.date_sub(F.to_date("until"), 1).alias("day"))
+    return store.all_versions(spark, store_dir).join(runs, "part").select(
+        F.col("key").cast("bigint").alias("request_id"), "version", "day", "n_rows", "n_new", "n_changed", "n_gone")
 
 
 def tick_bars(spark: SparkSession, data_dir: str, size: str = "1d") -> DataFrame:

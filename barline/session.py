@@ -39,6 +39,16 @@ def run_path(spark: SparkSession, name: str) -> str:
 _written: set[str] = set()
 
 
+def written_here(path: str) -> bool:
+    """Whether ``write_table`` has written this table in this process."""
+    return path in _written
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def drop_table(spark: SparkSession, path: str) -> None:
     """Remove a table that ``write_table`` has written in this process; others raise ValueError."""
     if path not in _written:

@@ -1,57 +1,164 @@
-"""A Parquet store of loaded bars, keyed by request parameters.
-
-Requests are taken in ``requested_at`` order (ties by ``request_id``). The first
-request of a key builds its result; a later one with ``force_refresh`` rebuilds
-it; any other reuses the stored result. Decisions are a window over the cache
-key, so the whole batch is planned at once rather than request by request:
-
-* every build and rebuild is written in one job, partitioned by
-  ``cache_key`` and ``version`` (the request that produced it), so each result
-  lives in its own folder under its key;
-* every request then reads its rows back from the store, from the newest
-  version written at or before it. A rebuild's new version supersedes the old
-  one for all later readers; nothing is deleted, so readers never see a
-  half-replaced result.
+"""A lasting store of loaded bars: results are kept from run to run and replaced as a whole.
+
+A run writes the results that it built into a folder of its own (``bars/part=...``), then which
+keys and versions they are (``versions/part=...``), and last a row in ``runs``, which makes them
+visible at once. Readers join the newest version of every key to its folder, so they never see
+an older or a half-written one, and a run that failed leaves nothing visible behind. A folder
+none of whose results is the newest of its key is retired: ``retired_parts`` names it, and the
+run that made it removes it.
+
+Two ways to fill it:
+
+* ``materialize_requests`` keys results by the parameters of a request: the first request of a
+  key builds its result, one that forces a refresh replaces it, and all others read what is stored;
+* ``keep_requests_current`` keys them by request, and on every run replaces those that new
+  deliveries have changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from barline.sources.loading import cache_keys, load_requests
+from barline.session import drop_table, path_exists, write_table, written_here
+from barline.sources.loading import BAR_COLS, cache_keys, load_requests
+
+_BARS = ("key string, symbol string, ts timestamp, Open double, High double, Low double, "
+         "Close double, Volume bigint, part string")
+_VERSIONS = ("key string, version int, n_rows bigint, n_new bigint, n_changed bigint, "
+             "n_gone bigint, part string")
+_RUNS = "until timestamp, finished_at timestamp, part string"
+VALUES = BAR_COLS[2:]
+
+
+def _read(spark: SparkSession, store_dir: str, table: str, schema: str) -> DataFrame:
+    path = f"{store_dir}/{table}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+def finished_runs(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``until, finished_at, part`` of every run; until is null for runs without an end of time."""
+    return _read(spark, store_dir, "runs", _RUNS)
+
+
+def all_versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every version that a finished run has written, with what it changed."""
+    runs = finished_runs(spark, store_dir).select("part")
+    return _read(spark, store_dir, "versions", _VERSIONS).join(runs, "part", "left_semi")
+
+
+def current_versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The newest version of every key and where it lies: ``key, version, n_rows, part``."""
+    newest = F.max(F.struct("version", "n_rows", "part")).alias("newest")
+    return all_versions(spark, store_dir).groupBy("key").agg(newest).select("key", "newest.*")
 
 
-def plan_actions(requests: DataFrame) -> DataFrame:
-    """``request_id, cache_key, action, version`` for every valid request."""
+def current_results(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The bars of every key's newest version: ``key, symbol, ts`` and the values."""
+    newest = current_versions(spark, store_dir).select("key", "part")
+    return _read(spark, store_dir, "bars", _BARS).join(newest, ["part", "key"], "left_semi").drop("part")
+
+
+def retired_parts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Folders (``part``) that hold only replaced results."""
+    return (all_versions(spark, store_dir).select("part").distinct()
+            .join(current_versions(spark, store_dir).select("part"), "part", "left_anti"))
+
+
+def _retire(spark: SparkSession, store_dir: str) -> None:
+    """Remove the retired folders that this process has written."""
+    for row in retired_parts(spark, store_dir).collect():  # at most one for each run
+        path = f"{store_dir}/bars/part={row.part}"
+        if written_here(path):
+            drop_table(spark, path)
+
+
+def _publish(bars: DataFrame, versions: DataFrame, store_dir: str, until: datetime | None) -> DataFrame:
+    """Store results and their versions, then make them visible; returns the versions."""
+    spark, part = bars.sparkSession, uuid.uuid4().hex
+    versions = write_table(versions, f"{store_dir}/versions/part={part}")
+    write_table(bars.join(versions.select("key"), "key", "left_semi").select("key", *BAR_COLS),
+                f"{store_dir}/bars/part={part}")
+    run = spark.range(1).select(F.lit(until).cast("timestamp").alias("until"),
+                                F.current_timestamp().alias("finished_at"))
+    write_table(run.coalesce(1), f"{store_dir}/runs/part={part}")
+    _retire(spark, store_dir)
+    return versions
+
+
+def plan_actions(requests: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``request_id, cache_key, action`` for every valid request, in the order of their times.
+
+    ``stored`` has the keys (``key``) that are in the store already.
+    """
     keyed = cache_keys(requests)
-    w = Window.partitionBy("cache_key").orderBy("requested_at", "request_id")
-    action = (F.when(F.row_number().over(w) == 1, F.lit("build"))
-              .when(F.col("force_refresh"), F.lit("rebuild"))
-              .otherwise(F.lit("reuse")))
-    out = keyed.withColumn("action", action)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    version = F.last(F.when(F.col("action") != "reuse", F.col("request_id")), ignorenulls=True)
-    return out.withColumn("version", version.over(upto)).select(
-        "request_id", "cache_key", "action", "version")
+    known = F.lit(False)
+    if stored is not None:
+        keyed = keyed.join(stored.select(F.col("key").alias("cache_key"), F.lit(True).alias("_known")), "cache_key", "left")
+        known = F.col("_known").isNotNull()
+    first = F.row_number().over(Window.partitionBy("cache_key").orderBy("requested_at", "request_id")) == 1
+    action = (F.when(first & ~known, F.lit("build")).when(~first & F.col("force_refresh"), F.lit("rebuild"))
+              .when(known & F.col("force_refresh"), F.lit("rebuild")).otherwise(F.lit("reuse")))
+    return keyed.withColumn("action", action).select("request_id", "cache_key", "action")
 
 
 def materialize_requests(requests: DataFrame, price_bars: DataFrame, store_dir: str) -> DataFrame:
-    """Write built results under their keys, read every request's rows back, count them."""
-    actions = plan_actions(requests)
-    builds = actions.where(F.col("action") != "reuse").select("request_id", "cache_key", "version")
-    loaded = load_requests(requests.join(builds, "request_id", "left_semi"), price_bars)
-    # a result is bounded by the calendar, so one task can write each
-    to_store = loaded.join(builds, "request_id", "inner").repartition("cache_key", "version")
-    to_store.write.mode("append").partitionBy("cache_key", "version").parquet(store_dir)
-    # Explicit schema: partition values are read back as written (a hex key that
-    # happens to look numeric must stay a string).
-    schema = T.StructType([*loaded.schema.fields,
-                           T.StructField("cache_key", T.StringType()),
-                           T.StructField("version", T.LongType())])
-    stored = requests.sparkSession.read.schema(schema).parquet(store_dir)
-    counts = stored.groupBy("cache_key", "version").agg(F.count(F.lit(1)).alias("n_rows"))
-    out = actions.join(counts, ["cache_key", "version"], "left")
-    return out.select("request_id", "cache_key", "action",
-                      F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
+    """``request_id, cache_key, action, n_rows``: serve every valid request from the store.
+
+    Results that are missing or must be refreshed are built first. Several refreshes of one key
+    in a run give the same result, since all see the same bars, so it is written once.
+    """
+    spark = requests.sparkSession
+    before = current_versions(spark, store_dir)
+    actions = write_table(plan_actions(requests, before), f"{store_dir}/actions/{uuid.uuid4().hex}")
+    builds = actions.where("action <> 'reuse'").groupBy(F.col("cache_key").alias("key")).agg(F.min("request_id").alias("request_id"))
+    loaded = load_requests(requests.join(builds, "request_id", "left_semi"), price_bars).join(builds, "request_id")
+    sizes = loaded.groupBy("key").agg(F.count("*").alias("n_rows"))
+    versions = (builds.join(sizes, "key", "left").join(before.select("key", "version"), "key", "left").select(
+        "key", (F.coalesce("version", F.lit(0)) + 1).alias("version"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        *[F.lit(None).cast("bigint").alias(c) for c in ("n_new", "n_changed", "n_gone")]))
+    _publish(loaded, versions, store_dir, None)
+    stored = current_results(spark, store_dir).groupBy(F.col("key").alias("cache_key")).agg(F.count("*").alias("n_rows"))
+    return actions.join(stored, "cache_key", "left").select(
+        "request_id", "cache_key", "action", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
+def keep_requests_current(requests: DataFrame, price_bars: DataFrame, store_dir: str, until: datetime) -> DataFrame:
+    """One run: bring every request's stored bars up to what was delivered before ``until``.
+
+    Only requests that are new since the last run, or whose symbol has had a delivery since, are
+    loaded again; a new version is written where a bar or value differs from the stored one.
+    Returns the versions written: ``key`` (the request's id as text), ``version``, ``n_rows``,
+    and the bars that are new, changed and gone against the version before.
+    """
+    spark = requests.sparkSession
+    since = finished_runs(spark, store_dir).agg(F.max("until")).first()[0]
+    seen, asked = price_bars.where(F.col("fetched_at") < until), requests.where(F.col("requested_at") < until)
+    if since is not None:
+        delivered = seen.where(F.col("fetched_at") >= since).select("symbol").distinct()
+        fresh = asked.where(F.col("requested_at") >= since)
+        asked = fresh.unionByName(asked.where(F.col("requested_at") < since).join(
+            delivered, F.trim(asked["symbol"]) == delivered["symbol"], "left_semi"))
+    seen = seen.join(asked.select(F.trim("symbol").alias("symbol")).distinct(), "symbol", "left_semi")
+    key = F.col("request_id").cast("string")
+    loaded_at = f"{store_dir}/loaded/{uuid.uuid4().hex}"
+    loaded = write_table(load_requests(asked, seen).withColumn("key", key), loaded_at)
+    before = current_versions(spark, store_dir).select("key", "version")
+    old = current_results(spark, store_dir).join(asked.select(key.alias("key")), "key", "left_semi")
+    both = (loaded.select("key", "ts", F.struct(*VALUES).alias("now"))
+            .join(old.select("key", "ts", F.struct(*VALUES).alias("was")), ["key", "ts"], "full"))
+    is_now, was = F.col("now").isNotNull(), F.col("was").isNotNull()
+    counts = both.groupBy("key").agg(
+        F.count_if(is_now).alias("n_rows"), F.count_if(is_now & ~was).alias("n_new"),
+        F.count_if(is_now & was & (F.col("now") != F.col("was"))).alias("n_changed"),
+        F.count_if(was & ~is_now).alias("n_gone"))
+    versions = (counts.where("n_rows > 0 and n_new + n_changed + n_gone > 0").join(before, "key", "left")
+                .select("key", (F.coalesce("version", F.lit(0)) + 1).alias("version"), "n_rows", "n_new", "n_changed", "n_gone"))
+    written = _publish(loaded, versions, store_dir, until)
+    drop_table(spark, loaded_at)
+    return written
