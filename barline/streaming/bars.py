@@ -9,7 +9,7 @@ the log back with :func:`current_bars` gives the clean bar table.
 
 The indicator stream reuses the same upsert and, for every symbol a
 micro-batch touched, recomputes its indicators from the earliest changed bar
-on (:func:`refreshed_indicators`): rows before a change cannot move, rows after
+on (:func:`refreshed_indicators`), reading only the log buckets of those symbols: rows before a change cannot move, rows after
 it can (the EMA carries forward), so only the tail is recomputed, seeded from
 the stored EMA state.
 """
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from barline.operators.cleaning import CLEAN_COLS, adjust, is_complete
 from barline.sources.tables import PRICE_BARS_SCHEMA, clear_nans
-from barline.streaming.epoch_log import read_latest, write_epoch
+from barline.session import path_exists
+from barline.streaming.epoch_log import read_latest, touched_buckets, write_epoch
 
 KEYS = ["symbol", "ts"]
 _REST = ["interval", "Open", "High", "Low", "Close", "AdjClose", "Volume"]
@@ -100,7 +101,8 @@ def refreshed_indicators(spark: SparkSession, changed: DataFrame, out_dir: str)
     from barline.operators.ema import with_emas
     from barline.operators.indicators import INDICATOR_COLS, basic_indicators
     touched = changed.groupBy("symbol").agg(F.min("ts").alias("_from"))
-    bars = current_bars(spark, out_dir).select("symbol", "ts", "Close").join(
+    buckets = touched_buckets(changed)
+    bars = current_bars(spark, out_dir, buckets).select("symbol", "ts", "Close").join(
         touched, "symbol", "inner")
     back = Window.partitionBy("symbol").orderBy(F.desc("ts"))
     earlier = bars.where(F.col("ts") < F.col("_from")).withColumn(
@@ -108,8 +110,8 @@ def refreshed_indicators(spark: SparkSession, changed: DataFrame, out_dir: str)
     ctx = bars.where(F.col("ts") >= F.col("_from")).withColumn("_k", F.lit(0)).unionByName(
         earlier)
     ind_log = out_dir + "/indicators"
-    if log_has_rows(spark, ind_log):
-        state = read_latest(spark, ind_log, KEYS).select(
+    if path_exists(spark, ind_log):
+        state = read_latest(spark, ind_log, KEYS, buckets).select(
             "symbol", "ts", *[F.col(c).alias("_seed_" + c) for c in EMA_STATE])
         ctx = ctx.join(state, KEYS, "left")
     else:
@@ -131,12 +133,6 @@ def refreshed_indicators(spark: SparkSession, changed: DataFrame, out_dir: str)
     return windows.join(out, KEYS, "inner").select(*KEYS, *INDICATOR_COLS, "EMA_12", "EMA_26")
 
 
-def log_has_rows(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                    with_indicators: bool = False) -> None:
     """Run the streams over everything that has arrived, then return."""
@@ -144,10 +140,10 @@ def run_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoin
         q.awaitTermination()
 
 
-def current_bars(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean bar table as stored: the newest version of every bar."""
+def current_bars(spark: SparkSession, out_dir: str, buckets: list[int] | None = None) -> DataFrame:
+    """The clean bar table as stored, or some buckets of it: the newest version of every bar."""
     # The bar size is constant per symbol, so it can be part of the key.
-    return read_latest(spark, out_dir + "/bars", [*KEYS, "interval"]).select(*CLEAN_COLS)
+    return read_latest(spark, out_dir + "/bars", [*KEYS, "interval"], buckets).select(*CLEAN_COLS)
 
 
 def current_indicators(spark: SparkSession, out_dir: str) -> DataFrame:

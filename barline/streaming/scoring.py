@@ -1,11 +1,11 @@
 """Scoring signal submissions as they stream in.
 
 Every micro-batch of submitted signal rows is appended to a signal log
-(idempotent per batch id). The ``(symbol, model)`` pairs it touched are
+(idempotent per batch id), which drops replaced runs whenever it is folded. The ``(symbol, model)`` pairs it touched are
 re-scored from all rows logged for them so far: the effective run is picked
 again (a late submission may or may not win), aligned to the test timeline and
 scored, and the pair's result row is upserted into the score log. Only touched
-pairs are recomputed, via semi joins; nothing is collected.
+pairs are recomputed, from the log buckets of their symbols.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barline.operators.evaluation import evaluate
 from barline.operators.signals import align_signals, attach_labels, effective_signals
 from barline.sources.tables import SIGNALS_SCHEMA, clear_nans
-from barline.streaming.epoch_log import read_latest, read_log, write_epoch
+from barline.streaming.epoch_log import read_latest, read_log, touched_buckets, write_epoch
 
 PAIR = ["symbol", "model"]
 
@@ -38,9 +38,10 @@ def start_signal_scoring(spark: SparkSession, source_dir: str, timeline: DataFra
     score_log = out_dir + "/scores"
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch, signal_log, batch_id, PAIR)
+        write_epoch(batch, signal_log, batch_id, PAIR,
+                    fold=lambda log: effective_signals(log).select(*batch.columns))
         touched = batch.select(*PAIR).distinct()
-        seen = read_log(spark, signal_log).drop("_epoch").join(touched, PAIR, "left_semi")
+        seen = read_log(spark, signal_log, touched_buckets(batch)).drop("_epoch").join(touched, PAIR, "left_semi")
         eff = effective_signals(seen)
         scored = evaluate(attach_labels(align_signals(eff, timeline), labels), signal_lag,
                           pairs=eff.select(*PAIR))
