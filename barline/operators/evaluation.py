@@ -124,12 +124,13 @@ def evaluate(labelled: DataFrame, signal_lag: int = 0, pairs: DataFrame | None =
         "final_equity_strategy", "final_equity_buy_hold")
 
 
-def model_performance(scores: DataFrame, model: str, validate: bool = True) -> DataFrame:
-    """The score rows of one model (all symbols); ``KeyError`` if no such model was scored."""
-    out = scores.where(F.col("model") == F.lit(model))
-    if validate and out.isEmpty():
-        raise KeyError(f"unknown model {model!r}")
-    return out
+def performance_bars(labelled: DataFrame, signal_lag: int = 0) -> DataFrame:
+    """Per pair and timeline bar: label, prediction, returns and equity of signal and buy-and-hold."""
+    out = with_strategy_returns(labelled, signal_lag)
+    return out.select(*PAIR, "ts", "y_true", predicted().alias("y_pred"),
+                      F.col("strategy_return").alias("returns_strategy"), F.col("r").alias("returns_buy_hold"),
+                      running_equity("strategy_return").alias("equity_strategy"),
+                      running_equity("r").alias("equity_buy_hold"))
 
 
 def confusion_matrix(labelled: DataFrame, pairs: DataFrame | None = None) -> DataFrame:

@@ -35,14 +35,15 @@ def winning_runs(signals: DataFrame) -> DataFrame:
         F.col("_best.submitted_at").alias("submitted_at"), "n_runs")
 
 
-def effective_signals(signals: DataFrame) -> DataFrame:
+def effective_signals(signals: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Rows of each pair's effective run, repeats once: ``symbol, model, ts, run_id, signal, submitted_at``.
 
     Rows of replaced runs are removed by a semi join on ``run_id`` against the
     winners (one row per pair); Spark picks the join strategy from the measured
-    size of that side at run time.
+    size of that side at run time. ``runs`` is the result of ``winning_runs`` if it
+    has been written before, which saves a scan of the signals.
     """
-    winners = winning_runs(signals).select("run_id")
+    winners = (winning_runs(signals) if runs is None else runs).select("run_id")
     rows = signals.join(winners, "run_id", "left_semi").dropDuplicates(["run_id", "ts"])
     return rows.select("symbol", "model", "ts", "run_id", "signal", "submitted_at")
 
@@ -53,18 +54,18 @@ def test_timeline(dataset: DataFrame) -> DataFrame:
         "symbol", "ts", "Close", F.col("Return_1d").alias("r"), "Target_Up_1d")
 
 
-def pair_timeline(effective: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Every timeline row of every ``(symbol, model)`` that has a run."""
-    pairs = effective.select(*PAIR).distinct()
-    return timeline.join(pairs, "symbol", "inner")
+def pair_timeline(runs: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Every timeline row of every ``(symbol, model)`` in ``runs``."""
+    return timeline.join(runs.select(*PAIR).distinct(), "symbol", "inner")
 
 
-def align_signals(effective: DataFrame, timeline: DataFrame) -> DataFrame:
+def align_signals(effective: DataFrame, timeline: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Grid of pair x timeline with ``signal`` (0 when absent or null) and ``present``.
 
-    Run rows at timestamps off the timeline fall away in the left join.
+    Run rows at timestamps off the timeline fall away in the left join. The pairs come from
+    ``runs``, one row each, or else from the signals themselves.
     """
-    grid = pair_timeline(effective, timeline)
+    grid = pair_timeline(effective if runs is None else runs, timeline)
     sig = effective.select(*PAIR, "ts", F.col("signal").alias("_signal"),
                            F.lit(True).alias("_present"))
     out = grid.join(sig, [*PAIR, "ts"], "left")
@@ -101,15 +102,18 @@ def attach_returns(signals: DataFrame, bars_with_returns: DataFrame) -> DataFram
     return out.select("run_id", "model", "symbol", "ts", "signal", "Close", "Return_1d")
 
 
-def timeline_mismatch(effective: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Timestamps on only one side: the effective run or the symbol's test timeline."""
-    grid = pair_timeline(effective, timeline).select(*PAIR, "ts")
-    run_ts = effective.select(*PAIR, "ts").distinct()
-    signal_only = run_ts.join(grid, [*PAIR, "ts"], "left_anti").withColumn(
-        "side", F.lit("signal_only"))
-    timeline_only = grid.join(run_ts, [*PAIR, "ts"], "left_anti").withColumn(
-        "side", F.lit("timeline_only"))
-    return signal_only.unionByName(timeline_only)
+def timeline_mismatch(effective: DataFrame, timeline: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Timestamps on only one side: the effective run or the symbol's test timeline.
+
+    Both sides are stacked with a mark and one aggregation tells which marks a timestamp has.
+    """
+    grid = pair_timeline(effective if runs is None else runs, timeline)
+    both = (effective.select(*PAIR, "ts", F.lit("signal_only").alias("side"))
+            .unionByName(grid.select(*PAIR, "ts", F.lit("timeline_only").alias("side"))))
+    sides = both.groupBy(*PAIR, "ts").agg(F.count_if(F.col("side") == "signal_only").alias("in_run"),
+                                          F.count_if(F.col("side") == "timeline_only").alias("on_timeline"))
+    side = F.when(F.col("on_timeline") == 0, "signal_only").when(F.col("in_run") == 0, "timeline_only")
+    return sides.withColumn("side", side).where(F.col("side").isNotNull()).select(*PAIR, "ts", "side")
 
 
 def require_same_timeline(effective: DataFrame, timeline: DataFrame) -> None:
@@ -125,10 +129,10 @@ def require_same_timeline(effective: DataFrame, timeline: DataFrame) -> None:
                          f"{first.ts} ({first.side})")
 
 
-def signal_coverage(signals: DataFrame, effective: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Per pair: effective run, run count, and how its timestamps cover the timeline."""
-    winners = winning_runs(signals).select(*PAIR, "run_id", "n_runs")
-    grid = pair_timeline(effective, timeline).select(*PAIR, "ts").withColumn("_on_t", F.lit(True))
+def signal_coverage(runs: DataFrame, effective: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Per pair in ``runs``: effective run, run count, and how its timestamps cover the timeline."""
+    winners = runs.select(*PAIR, "run_id", "n_runs")
+    grid = pair_timeline(runs, timeline).select(*PAIR, "ts").withColumn("_on_t", F.lit(True))
     run_ts = effective.select(*PAIR, "ts", "signal").withColumn("_on_s", F.lit(True))
     both = grid.join(run_ts, [*PAIR, "ts"], "full")
     on_t = F.col("_on_t").isNotNull()

@@ -55,7 +55,10 @@ def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_by_period(spark: SparkSession, data_dir: str, symbols=None, period: str = "2y",
                    as_of=None) -> DataFrame:
+    """Bars of a trailing period; its end is found first, so that only the period's rows are cleaned."""
     common.use_utc(spark)
+    if as_of is None:
+        as_of = cleaning.complete_rows(read_price_bars(spark, data_dir)).agg(F.max("ts")).first()[0]
     return loading.bars_by_period(common.clean(spark, data_dir), symbols, period, as_of)
 
 
@@ -228,7 +231,7 @@ def ma_trend_vs_buy_hold(spark: SparkSession, data_dir: str, signal_lag: int = 0
 
 def effective_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the effective signal table that backtests read."""
-    out = sg.effective_signals(read_signals(spark, data_dir))
+    out = common.effective(spark, data_dir, common.winners(spark, data_dir))
     return write_table(out, run_path(spark, "effective_signals"))
 
 
@@ -246,21 +249,36 @@ def attach_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timeline_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.timeline_mismatch(common.effective(spark, data_dir),
-                                common.timeline(spark, data_dir))
+    runs = common.winners(spark, data_dir)
+    return sg.timeline_mismatch(common.effective(spark, data_dir, runs), common.timeline(spark, data_dir), runs)
 
 
 def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.signal_coverage(read_signals(spark, data_dir), common.effective(spark, data_dir),
-                              common.timeline(spark, data_dir))
+    runs = common.winners(spark, data_dir)
+    return sg.signal_coverage(runs, common.effective(spark, data_dir, runs), common.timeline(spark, data_dir))
 
 
-def _pairs(spark, data_dir):
-    return common.effective(spark, data_dir).select("symbol", "model")
+def evaluate_signals(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
+    runs = common.winners(spark, data_dir)
+    return ev.evaluate(common.labelled(spark, data_dir, runs), signal_lag, runs)
 
 
-def evaluate_signals(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
-    return ev.evaluate(common.labelled(spark, data_dir), signal_lag, _pairs(spark, data_dir))
+def model_performance(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """One submitted model's labels, predictions, returns and equity on every bar it was tested on.
+
+    ``model`` is the exact name, by default the first one in the order of code points; KeyError if
+    it has no run. Its metrics and confusion counts by symbol are written beside the bars.
+    """
+    runs = common.winners(spark, data_dir)
+    if model is None:
+        model = runs.agg(F.min("model")).first()[0]
+    runs = runs.where(F.col("model") == F.lit(model))
+    if runs.isEmpty():
+        raise KeyError(f"unknown model {model!r}")
+    base = run_path(spark, "model_performance")
+    labelled = write_table(common.labelled(spark, data_dir, runs), base + "/labelled")
+    write_table(ev.evaluate(labelled, 0, runs).join(ev.confusion_matrix(labelled, runs), sg.PAIR), base + "/metrics")
+    return write_table(ev.performance_bars(labelled).drop("model"), base + "/bars")
 
 
 def equity_curve(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
@@ -282,13 +300,12 @@ def signed_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.confusion_matrix(common.labelled(spark, data_dir), _pairs(spark, data_dir))
+    runs = common.winners(spark, data_dir)
+    return ev.confusion_matrix(common.labelled(spark, data_dir, runs), runs)
 
 
 def precision_recall_f1(spark: SparkSession, data_dir: str, positive_label: int = 1) -> DataFrame:
-    return ev.precision_recall_f1(
-        ev.confusion_matrix(common.labelled(spark, data_dir), _pairs(spark, data_dir)),
-        positive_label)
+    return ev.precision_recall_f1(confusion_matrix(spark, data_dir), positive_label)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +325,8 @@ def equity_curves_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookahead_vs_causal_equity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.lookahead_vs_causal(common.aligned(spark, data_dir), _pairs(spark, data_dir))
+    runs = common.winners(spark, data_dir)
+    return ev.lookahead_vs_causal(common.aligned(spark, data_dir, runs), runs)
 
 
 def best_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ recomputing the indicator plan. Fitted models are written as tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,9 @@ from barline.plans import common
 from barline.session import run_path, write_table
 
 
-def prepared(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
-    """The prepared dataset, written once under ``base`` and read back."""
-    return write_table(common.dataset(spark, data_dir).select(*DATASET_COLS), base + "/dataset")
+def prepared(spark: SparkSession, data_dir: str, base: str, **choice) -> DataFrame:
+    """The prepared dataset, written once under ``base`` and read back; ``choice`` as in ``common.dataset``."""
+    return write_table(common.dataset(spark, data_dir, **choice).select(*DATASET_COLS), base + "/dataset")
 
 
 def _logistic(ds: DataFrame, base: str) -> DataFrame:
@@ -84,8 +86,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return imp.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def _all_signals(spark: SparkSession, data_dir: str, base: str):
-    ds = prepared(spark, data_dir, base)
+def _all_signals(spark: SparkSession, data_dir: str, base: str, **choice):
+    ds = prepared(spark, data_dir, base, **choice)
     parts = [_signals(ds, fit.LOGREG, _logistic(ds, base)),
              _signals(ds, fit.FOREST, _forest(ds, base)),
              _signals(ds, fit.MLP, _mlp(ds, base))]
@@ -137,14 +139,19 @@ def backtest_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backtest_one(spark, data_dir, fit.MLP, "backtest_mlp")
 
 
-def model_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison_run(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
+                         period: str | None = None, interval: str | None = None,
+                         train_ratio: float = 0.7) -> DataFrame:
     """Load, enrich, prepare once, train three models per symbol, trade and compare them.
 
+    By default on all bars as they are stored; ``symbols``, a trailing ``period`` such as ``5y`` and
+    a coarser bar size ``interval`` choose others, and ``train_ratio`` is the share of train rows.
     Writes the dataset, the three model tables, the per-bar test predictions and
     returns, the summary and the equity curves; returns the summary.
     """
     base = run_path(spark, "model_comparison_run")
-    ds, sig = _all_signals(spark, data_dir, base)
+    ds, sig = _all_signals(spark, data_dir, base, symbols=symbols, period=period, interval=interval,
+                           train_ratio=train_ratio)
     bars = write_table(bt.result_bars(sig, fit.test_rows(ds)), base + "/test_predictions")
     write_table(bt.curves_long(bars), base + "/equity_curves")
     return write_table(bt.compare_models(bars), base + "/summary")

@@ -4,6 +4,7 @@ import datetime as dt
 
 from barline.operators import cleaning
 from barline.operators.indicators import indicator_table
+from barline.plans import common, jobs
 from barline.sources import loading
 from barline.sources.tables import read_price_bars
 
@@ -36,3 +37,18 @@ def test_cleaning_prunes_unused_columns(spark, sf001):
     scan = [line for line in plan_of(clean).split("\n") if "FileScan parquet" in line][0]
     read_schema = scan.split("ReadSchema:")[1]
     assert "fetched_at" not in read_schema and "Dividends" not in read_schema
+
+
+def test_signal_jobs_scan_the_signals_twice(spark, sf001):
+    runs = common.winners(spark, sf001)  # one scan; the other is in the job's own plan
+    for df in (jobs.timeline_mismatch(spark, sf001), jobs.evaluate_signals(spark, sf001)):
+        assert "LeftAnti" not in plan_of(df)
+        scans = [line for line in plan_of(df).split("\n") if "FileScan parquet" in line and "signals.parquet" in line]
+        assert len(scans) == 1, scans
+    assert runs.count() == runs.select("symbol", "model").distinct().count()
+
+
+def test_period_filter_reaches_the_parquet_scan(spark, sf001):
+    plan = plan_of(jobs.bars_by_period(spark, sf001, period="1mo"))
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert len(scan) == 1 and "LessThanOrEqual(ts," in scan[0] and "GreaterThanOrEqual(" in scan[0]
