@@ -19,11 +19,12 @@ from barline.session import drop_table, run_path, write_table
 
 FIRST_BYTES = 64
 GROWTH = 4
-SMALL_ROWS = 1_000_000
+SMALL_BYTES = 64 << 20
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+def _small(df: DataFrame, row_bytes: int = 64) -> DataFrame:
+    """``df`` for a join, broadcast if its rows of at most ``row_bytes`` are few enough."""
+    return F.broadcast(df) if df.count() * row_bytes <= SMALL_BYTES else df
 
 
 def _copies(rows: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def _copies(rows: DataFrame) -> DataFrame:
                               .agg(F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("last"))
                               .where("group_size > 1"), groups)
         written += [groups, run_path(spark, "undecided")]
-        split = write_table(part.join(_small(counted), keys).select(
+        split = write_table(part.join(_small(counted, end - begin + 64), keys).select(
             "row", "id", F.when(~F.col("ended"), F.col("text")).alias("text"), "ended", "group_size",
             F.col("last.row").alias("keep_row"), F.col("last.id").alias("keep_id")), written[-1])
         found.append(split.where("ended").select("row", "group_size", "keep_row", "keep_id"))
