@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from barline.session import drop_table, run_path, write_table
 
 
-def _hang_on_smallest(edges: DataFrame, near: DataFrame) -> DataFrame:
-    """Hang the neighbours in ``near`` (u, v) of each node on its smallest neighbour or itself."""
-    least = write_table(edges.groupBy("u").agg(F.least("u", F.min("v")).alias("root")), run_path(edges.sparkSession, "least"))
+def _hang_on_smallest(edges: DataFrame, near: DataFrame, at: str) -> DataFrame:
+    """Hang the neighbours in ``near`` (u, v) of each node on its smallest neighbour or itself.
+
+    The smallest neighbours are written to ``at``.
+    """
+    least = write_table(edges.groupBy("u").agg(F.least("u", F.min("v")).alias("root")), at)
     return near.join(least, "u").select(F.col("v").alias("u"), F.col("root").alias("v"))
 
 
@@ -33,12 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = now.union(now.select("v", "u"))
         half_way, before, at = run_path(spark, "edges"), at, run_path(spark, "edges")
-        large = write_table(_hang_on_smallest(both, both.where("v > u")).where("u <> v").distinct(), half_way)
-        small = _hang_on_smallest(large, large).union(
+        least = [run_path(spark, "least"), run_path(spark, "least")]
+        large = write_table(_hang_on_smallest(both, both.where("v > u"), least[0]).where("u <> v").distinct(), half_way)
+        small = _hang_on_smallest(large, large, least[1]).union(
             large.groupBy("u").agg(F.min("v").alias("v")))
         now = write_table(small.where("u <> v").distinct(), at)
-        drop_table(spark, half_way)
-        drop_table(spark, before)
+        for written in (half_way, before, *least):
+            drop_table(spark, written)
         seen = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if seen == state:
             break

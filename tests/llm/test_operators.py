@@ -161,6 +161,13 @@ def test_languages_of_held_out_texts(docs):
     assert language.identify_languages(docs, ()).where("language.lang <> 'und'").count() == 0
 
 
+def test_equal_texts_without_broadcasts(docs, monkeypatch):
+    columns = ["doc_id", "keep_id", "group_size", "text_sha256"]  # which of rows with one id stays is open
+    small = exact_copies.equal_texts(docs).select(columns).collect()
+    monkeypatch.setattr(exact_copies, "SMALL_BYTES", -1)
+    assert sorted(map(str, exact_copies.equal_texts(docs).select(columns).collect())) == sorted(map(str, small))
+
+
 def test_language_stage_keeps_a_language_of_thousands_of_letters(spark, docs):
     rng = random.Random(5)
     words = ["".join(chr(0x4E00 + rng.randrange(2500)) for _ in range(rng.choice((1, 2, 2, 3)))) for _ in range(4000)]
