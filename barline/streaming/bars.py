@@ -9,17 +9,21 @@ the log back with :func:`current_bars` gives the clean bar table.
 
 The indicator stream reuses the same upsert and, for every symbol a
 micro-batch touched, recomputes its indicators from the earliest changed bar
-on (:func:`refreshed_indicators`), reading only the log buckets of those symbols: rows before a change cannot move, rows after
-it can (the EMA carries forward), so only the tail is recomputed, seeded from
-the stored EMA state.
+on (:func:`refreshed_series`): rows before a change cannot move, rows after it
+can (the EMA carries forward). A table of last states holds the newest bars of
+every series with their averages, so new bars are added without a look into
+the logs; only changes to older bars read them, and then only the buckets of
+their symbols.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barline.operators.cleaning import CLEAN_COLS, adjust, is_complete
+from barline.operators.ema import with_emas
+from barline.operators.indicators import INDICATOR_COLS, basic_indicators
 from barline.sources.tables import PRICE_BARS_SCHEMA, clear_nans
 from barline.session import path_exists
 from barline.streaming.epoch_log import read_latest, touched_buckets, write_epoch
@@ -57,7 +61,8 @@ def start_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     """Start the upsert (and optionally the indicator) stream; returns the started queries.
 
     ``out_dir/bars`` is the bar change log, ``out_dir/rejected`` the incomplete
-    rows, ``out_dir/indicators`` the indicator change log. Progress lives under
+    rows, ``out_dir/indicators`` the indicator change log and ``out_dir/tails`` the
+    last state of every series. A table has indicators from its first run on or never. Progress lives under
     ``checkpoint_dir``; restarting with the same folders resumes where it stopped.
     All queries use the ``availableNow`` trigger: they process what has arrived
     and stop.
@@ -70,7 +75,10 @@ def start_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpo
         changed = _clean_rows(batch).persist()
         write_epoch(changed, bar_log, batch_id, KEYS)
         if with_indicators:
-            write_epoch(refreshed_indicators(spark, changed, out_dir), ind_log, batch_id, KEYS)
+            series = refreshed_series(spark, changed, out_dir).persist()
+            write_epoch(series.where("_fresh").drop("_fresh"), ind_log, batch_id, KEYS)
+            write_epoch(last_states(series), out_dir + "/tails", batch_id, ["symbol"])
+            series.unpersist()
         changed.unpersist()
 
     q_bars = (latest_per_bar(bars).writeStream.outputMode("update")
@@ -85,52 +93,80 @@ def start_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
 
 CONTEXT_ROWS = 50  # longest trailing window (MA50) needs the 49 bars before a row
+TAIL_ROWS = 100    # bars of each series that its last state holds
 EMA_STATE = ["EMA_12", "EMA_26", "MACD_Signal"]
+_TAIL = ["ts", "Close", *EMA_STATE]
 
 
-def refreshed_indicators(spark: SparkSession, changed: DataFrame, out_dir: str) -> DataFrame:
-    """Indicator rows of every touched symbol from its earliest changed bar on.
+def _split_by_reach(spark: SparkSession, touched: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Touched series with their last state, and those whose changes begin before what it holds.
+
+    A state with fewer than ``TAIL_ROWS`` bars holds its whole series, and a series without one is new.
+    """
+    tails = read_latest(spark, out_dir + "/tails", ["symbol"], touched_buckets(touched))
+    known = touched.join(tails, "symbol", "left")
+    earlier = F.size(F.filter("tail", lambda b: b["ts"] < F.col("_from")))
+    reached = F.col("tail").isNull() | (F.size("tail") < TAIL_ROWS) | (earlier >= CONTEXT_ROWS)
+    return known.where(reached), known.where(~reached).select(touched.columns)
+
+
+def _from_tails(near: DataFrame, changed: DataFrame) -> DataFrame:
+    """The bars of the last states, with the changed ones in their places."""
+    held = near.select("symbol", "_from", F.inline("tail"))
+    fresh = changed.select("symbol", "ts", "Close").join(near.select("symbol", "_from"), "symbol")
+    return held.join(fresh, KEYS, "left_anti").unionByName(fresh, allowMissingColumns=True)
+
+
+def _from_logs(spark: SparkSession, far: DataFrame, out_dir: str) -> DataFrame:
+    """The bars of whole series from the change logs, with the stored averages."""
+    buckets = touched_buckets(far)
+    bars = current_bars(spark, out_dir, buckets).select("symbol", "ts", "Close").join(far, "symbol")
+    if not path_exists(spark, out_dir + "/indicators"):
+        return bars.withColumns({c: F.lit(None).cast("double") for c in EMA_STATE})
+    stored = read_latest(spark, out_dir + "/indicators", KEYS, buckets).select(*KEYS, *EMA_STATE)
+    return bars.join(stored, KEYS, "left")
+
+
+def refreshed_series(spark: SparkSession, changed: DataFrame, out_dir: str) -> DataFrame:
+    """Every touched series from its earliest changed bar on, after up to ``TAIL_ROWS`` bars before it.
 
     Rows before the earliest change cannot move. The trailing windows need the
     ``CONTEXT_ROWS`` bars before it; the three EMA scans restart from the stored
-    state at the bar just before it (the fast and slow EMA and the signal line),
+    values at the bar just before it (the fast and slow EMA and the signal line),
     which is exact because the EMA at a row depends on earlier rows only through
-    the previous value. A symbol seen for the first time is computed whole.
+    the previous value. New bars and recent revisions find all this in the last
+    state of their series; only older changes read the logs. ``_fresh`` marks the
+    rows whose indicators are new.
     """
-    from pyspark.sql import Window
-    from barline.operators.ema import with_emas
-    from barline.operators.indicators import INDICATOR_COLS, basic_indicators
     touched = changed.groupBy("symbol").agg(F.min("ts").alias("_from"))
-    buckets = touched_buckets(changed)
-    bars = current_bars(spark, out_dir, buckets).select("symbol", "ts", "Close").join(
-        touched, "symbol", "inner")
-    back = Window.partitionBy("symbol").orderBy(F.desc("ts"))
-    earlier = bars.where(F.col("ts") < F.col("_from")).withColumn(
-        "_k", F.row_number().over(back)).where(F.col("_k") <= CONTEXT_ROWS)
-    ctx = bars.where(F.col("ts") >= F.col("_from")).withColumn("_k", F.lit(0)).unionByName(
-        earlier)
-    ind_log = out_dir + "/indicators"
-    if path_exists(spark, ind_log):
-        state = read_latest(spark, ind_log, KEYS, buckets).select(
-            "symbol", "ts", *[F.col(c).alias("_seed_" + c) for c in EMA_STATE])
-        ctx = ctx.join(state, KEYS, "left")
+    if path_exists(spark, out_dir + "/tails"):
+        near, far = _split_by_reach(spark, touched, out_dir)
+        rows = _from_tails(near, changed)
+        if not far.isEmpty():
+            rows = rows.unionByName(_from_logs(spark, far, out_dir))
     else:
-        ctx = ctx.withColumns({"_seed_" + c: F.lit(None).cast("double") for c in EMA_STATE})
-    windows = basic_indicators(ctx.select("symbol", "ts", "Close"), with_macd=False)
-    seeded = F.col("_k") == 1
-    fresh = F.col("_k") == 0
-    ctx = ctx.withColumns({
-        "_x12": F.when(seeded, F.col("_seed_EMA_12")).when(fresh, F.col("Close")),
-        "_x26": F.when(seeded, F.col("_seed_EMA_26")).when(fresh, F.col("Close")),
-    })
-    out = with_emas(ctx, [("_x12", 12, "EMA_12"), ("_x26", 26, "EMA_26")])
+        rows = _from_logs(spark, touched, out_dir)
+    fresh, seeded = F.col("_k") == 0, F.col("_k") == 1
+    before = F.col("ts") < F.col("_from")
+    back = Window.partitionBy("symbol", before).orderBy(F.desc("ts"))
+    rows = rows.withColumn("_k", F.when(before, F.row_number().over(back)).otherwise(0)).where(
+        F.col("_k") <= TAIL_ROWS).drop("_from").withColumnsRenamed({c: "_old_" + c for c in EMA_STATE})
+    out = basic_indicators(rows, with_macd=False).withColumns({
+        f"_x{span}": F.when(seeded, F.col(f"_old_EMA_{span}")).when(fresh, F.col("Close")) for span in (12, 26)})
+    out = with_emas(out, [("_x12", 12, "EMA_12"), ("_x26", 26, "EMA_26")])
     out = out.withColumn("MACD", F.col("EMA_12") - F.col("EMA_26")).withColumn(
-        "_x9", F.when(seeded, F.col("_seed_MACD_Signal")).when(fresh, F.col("MACD")))
+        "_x9", F.when(seeded, F.col("_old_MACD_Signal")).when(fresh, F.col("MACD")))
     out = with_emas(out, [("_x9", 9, "MACD_Signal")])
     out = out.withColumn("MACD_Hist", F.col("MACD") - F.col("MACD_Signal"))
-    out = out.where(fresh).select("symbol", "ts", "MACD", "MACD_Signal", "MACD_Hist", "EMA_12",
-                                  "EMA_26")
-    return windows.join(out, KEYS, "inner").select(*KEYS, *INDICATOR_COLS, "EMA_12", "EMA_26")
+    out = out.withColumns({c: F.when(fresh, F.col(c)).otherwise(F.col("_old_" + c)) for c in EMA_STATE})
+    return out.select(*KEYS, *INDICATOR_COLS, "EMA_12", "EMA_26", fresh.alias("_fresh"))
+
+
+def last_states(series: DataFrame) -> DataFrame:
+    """``symbol, tail``: the newest ``TAIL_ROWS`` bars of each series with their averages."""
+    back = Window.partitionBy("symbol").orderBy(F.desc("ts"))
+    newest = series.withColumn("_k", F.row_number().over(back)).where(F.col("_k") <= TAIL_ROWS)
+    return newest.groupBy("symbol").agg(F.collect_list(F.struct(*_TAIL)).alias("tail"))
 
 
 def run_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -148,5 +184,4 @@ def current_bars(spark: SparkSession, out_dir: str, buckets: list[int] | None =
 
 def current_indicators(spark: SparkSession, out_dir: str) -> DataFrame:
     """The indicator table as stored: the newest computed row of every bar."""
-    from barline.operators.indicators import INDICATOR_COLS
     return read_latest(spark, out_dir + "/indicators", KEYS).select(*KEYS, *INDICATOR_COLS)

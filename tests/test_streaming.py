@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
+from barline.operators.indicators import INDICATOR_COLS, indicator_table
 from barline.sources.tables import PRICE_BARS_SCHEMA, TRADES_SCHEMA
 from barline.streaming import bars as sbars
 from barline.streaming import ticks
@@ -78,3 +81,32 @@ def test_bar_upsert_keeps_the_highest_complete_batch(spark, tmp_path):
     assert len(got) == 1 and (got[0].batch_id, got[0].Close) == (2, 11.0)
     rejected = spark.read.parquet(out + "/rejected").collect()
     assert [r.batch_id for r in rejected] == [3]
+
+
+def test_new_bars_extend_indicators_from_the_last_states(spark, tmp_path, monkeypatch):
+    feed, out, cp = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def rows(batch, symbol, days):
+        closes = [(d, 50 + (d * 37 % 11) + batch / 8) for d in days]
+        return [(symbol, D1 + d * DAY, "1d", c, c, c, c, c, 9, 0.0, 0.0, batch, D1) for d, c in closes]
+
+    def run(name, *parts):
+        arrive(spark, [r for p in parts for r in p], PRICE_BARS_SCHEMA, feed, name)
+        sbars.run_bar_upsert(spark, feed + "/*", out, cp, with_indicators=True)
+        got = {(r.symbol, r.ts): r for r in sbars.current_indicators(spark, out).collect()}
+        whole = indicator_table(sbars.current_bars(spark, out)).collect()
+        assert len(got) == len(whole)
+        for r in whole:
+            for c in INDICATOR_COLS:
+                want = r[c] if r[c] is None else pytest.approx(r[c], rel=1e-9, abs=1e-9)
+                assert got[r.symbol, r.ts][c] == want, (r.symbol, r.ts, c)
+
+    run("a", rows(1, "LONG", range(160)), rows(1, "SHORT", range(1, 30)))
+    read = []
+    monkeypatch.setattr(sbars, "_from_logs", lambda *a, logs=sbars._from_logs: read.append(1) or logs(*a))
+    # new bars, a revision of a recent one, a new series, and a bar before the start of a short one
+    run("b", rows(2, "LONG", [150, 160, 161]), rows(2, "NEW", range(3)), rows(2, "SHORT", [0, 30]))
+    assert not read
+    run("c", rows(3, "LONG", [20, 162]), rows(3, "NEW", [3]))  # a revision of an old bar needs the logs
+    assert read
+    run("d", rows(4, "LONG", range(163, 300)))
