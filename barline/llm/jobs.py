@@ -76,8 +76,13 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of every document, and whether it keeps to the quality rules."""
-    counted = quality.text_counts(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    """Counts of every document, and whether it keeps to the quality rules.
+
+    Stop words are the usual ones and those that the labelled languages use most.
+    """
+    docs = _read(spark, data_dir, "documents")
+    stop_words = [*quality.STOP_WORDS, *quality.frequent_words(docs)]
+    counted = quality.text_counts(docs.select("doc_id", "text"), stop_words=stop_words)
     failed = F.expr("counts.n_words < 50 or 100 * counts.n_repeat_words > 50 * counts.n_words")
     return counted.select(
         "doc_id", "counts.n_words", "counts.word_chars", "counts.n_symbols", "counts.n_dup_lines",

@@ -1,10 +1,11 @@
 """Find licence notices in texts by how well they compress.
 
-The words around a cue word are aligned with every known notice, from one sentence to a whole
-licence; line feeds, case and punctuation don't count, and what stands before and after the notice
-is left out. Where several notices fit one place, each is used as a raw zstandard dictionary for
-it, and the one that saves most is the likely one; notices that save about equally much are told
-apart by their wording. Differences from the known wording are reported.
+The words around cue words form blocks. Each known notice, from one sentence to a whole licence,
+serves as a raw zstandard dictionary for a block, and the notices are ranked by the bytes that they
+save. The first of them whose words stand in the block, but for a few, is taken; what is left of the
+block goes through the same again. Each place found is then ranked once more on its own, since a
+block can hold several notices. Line feeds, case and punctuation don't count. Differences from the
+known wording are reported.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ NOTICES = (
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("ISC", "Licensed under the ISC License."),
+    ("BSD", "Licensed under the BSD License."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
      "except in compliance with the License. You may obtain a copy of the License at "
      "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
@@ -61,6 +63,8 @@ NOTICES = (
     ("AGPL-3.0", _GNU.format("program", ":", "Affero General Public License", "3")),
 )
 
+LEVEL = 9  # lower ones index only a part of a dictionary
+
 _WORDS = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 _ENDS = re.compile(r"\n+|(?<=[.!?])\s+")
 _CUES = re.compile(CUES)
@@ -101,26 +105,43 @@ class NoticeMatcher:
     """Word codes and compressors for a set of notices."""
 
     def __init__(self, notices: Iterable[tuple[str, str]], most_changed: float):
-        self.notices = [(name, text, _WORDS.findall(text.lower())) for name, text in notices]
-        self.code = {w: k for k, w in enumerate(sorted({w for *_, words in self.notices for w in words}), 1)}
-        self.codes = [np.array([self.code[w] for w in words], np.int64) for *_, words in self.notices]
+        notices = list(notices)
+        self.names = [name for name, _ in notices]
+        self.words = [_WORDS.findall(text.lower()) for _, text in notices]
+        # as many words around a cue belong to its block as any notice has in a row without one
+        self.near = max((len(_WORDS.findall(part)) for _, text in notices for part in _CUES.split(text)), default=0) + 2
+        self.code = {w: k for k, w in enumerate(sorted({w for words in self.words for w in words}), 1)}
+        self.codes = [np.array([self.code[w] for w in words], np.int64) for words in self.words]
         self.times = [np.unique(c, return_counts=True) for c in self.codes]
         self.most = [int(most_changed * len(c)) for c in self.codes]
-        self.alone = zstandard.ZstdCompressor(level=3)
-        self.given = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text, _ in self.notices]
-
-    def _aligned(self, codes: np.ndarray, cues: np.ndarray):
-        """(notice, changed words, start, end) wherever a notice fits the words around a cue."""
-        for k, (ours, (words, times), most) in enumerate(zip(self.codes, self.times, self.most)):
-            reach = len(ours) + most
-            for near in np.split(cues, np.flatnonzero(np.diff(cues) > 2 * reach) + 1):
-                low = max(0, near[0] - reach)
-                part = codes[low:near[-1] + reach + 1]
-                there = np.bincount(part, minlength=len(self.code) + 1)[words]
-                if np.minimum(there, times).sum() >= len(ours) - most:
-                    for changed, start, end in _places(ours, part, most):
-                        yield k, changed, low + start, low + end
+        self.alone = zstandard.ZstdCompressor(level=LEVEL)
+        self.given = []
+        for words in self.words:
+            known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known.precompute_compress(level=LEVEL)
+            self.given.append(zstandard.ZstdCompressor(dict_data=known))
+
+    def ranked(self, words: list[str]) -> list[tuple[float, int]]:
+        """(part of the compressed size saved, notice) for every notice, the most helpful first."""
+        data = " ".join(words).encode()
+        size = len(self.alone.compress(data))
+        return sorted(((1 - len(c.compress(data)) / size, k) for k, c in enumerate(self.given)),
+                      key=lambda r: (-r[0], r[1]))
+
+    def _places(self, k: int, codes: np.ndarray) -> list[tuple[int, int, int]]:
+        words, times = self.times[k]
+        there = np.bincount(codes, minlength=len(self.code) + 1)[words]
+        if np.minimum(there, times).sum() < len(self.codes[k]) - self.most[k]:
+            return []
+        return _places(self.codes[k], codes, self.most[k])
+
+    def _confirmed(self, words: list[str], codes: np.ndarray) -> tuple[float, int, list[tuple[int, int, int]]] | None:
+        """(saved, notice, places) of the most helpful notice whose wording is there."""
+        for saved, k in self.ranked(words):
+            places = self._places(k, codes)
+            if places:
+                return saved, k, places
+        return None
 
     def match(self, text: str) -> list[dict]:
         """The notices of a text, in their order."""
@@ -135,25 +156,31 @@ class NoticeMatcher:
             return []
         cuts = [(m.start(), m.end()) for m in _ENDS.finditer(text)]
         starts, ends = [0] + [b for _, b in cuts], [a for a, _ in cuts] + [len(text)]
-        fits = []
-        for k, changed, start, end in self._aligned(codes, cues):
-            first = np.searchsorted(starts, spans[start][0], "right") - 1
-            last = np.searchsorted(ends, spans[end - 1][1], "left")
-            sentence = text[starts[first]:ends[last]]
-            data = sentence.encode()
-            size = len(self.alone.compress(data))
-            fits.append((size - len(self.given[k].compress(data)), changed, start, end, k, size, sentence))
+        blocks = [(max(0, near[0] - self.near), min(len(spans), near[-1] + self.near + 1))
+                  for near in np.split(cues, np.flatnonzero(np.diff(cues) > 2 * self.near) + 1)]
         found = []
-        while fits:
-            lead = max(fits, key=lambda f: f[0])
-            rivals = [f for f in fits if f[2] < lead[3] and lead[2] < f[3] and f[0] >= 0.85 * lead[0]]
-            saved, changed, start, end, k, size, sentence = min(rivals or [lead], key=lambda f: (f[1], -f[0]))
-            fits = [f for f in fits if f[2] >= end or f[3] <= start]
-            name, _, ours = self.notices[k]
-            steps = difflib.SequenceMatcher(None, ours, theirs[start:end]).get_opcodes() if changed else []
-            found.append((start, {"sentence": sentence, "license": name, "saved": 1 - (size - saved) / size, "differences": [
-                f"{' '.join(ours[a:b])} -> {' '.join(theirs[start + c:start + d])}"
-                for kind, a, b, c, d in steps if kind != "equal"]}))
+        while blocks:
+            low, high = blocks.pop()
+            if np.searchsorted(cues, low) == np.searchsorted(cues, high):
+                continue
+            best = self._confirmed(theirs[low:high], codes[low:high])
+            if not best:
+                continue
+            left = low
+            for _, start, end in sorted(best[2], key=lambda p: p[1]):
+                start, end = low + start, low + end
+                saved, k, places = self._confirmed(theirs[start:end], codes[start:end])
+                changed, first, last = min(places)
+                start, end = start + first, start + last
+                blocks.append((left, start))
+                left = end
+                ours, now = self.words[k], theirs[start:end]
+                steps = difflib.SequenceMatcher(None, ours, now).get_opcodes() if changed else []
+                sentence = text[starts[np.searchsorted(starts, spans[start][0], "right") - 1]:
+                                ends[np.searchsorted(ends, spans[end - 1][1], "left")]]
+                found.append((start, {"sentence": sentence, "license": self.names[k], "saved": saved, "differences": [
+                    f"{' '.join(ours[a:b])} -> {' '.join(now[c:d])}" for kind, a, b, c, d in steps if kind != "equal"]}))
+            blocks.append((left, high))
         return [f for _, f in sorted(found, key=lambda f: f[0])]
 
 
@@ -163,7 +190,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     A notice may run over many lines and stand within a longer sentence; at most ``most_changed``
     of its words may differ. sentence is the text from the start of its first sentence or line to
-    the end of its last. saved is the part of the compressed size that the known wording saves;
+    the end of its last. saved is the part of the notice's compressed size that the known wording saves;
     differences lists ``ours -> theirs`` and is empty for the exact wording. ``notices`` are pairs
     of licence and wording, ``known_notices()`` if not given. Texts without a notice, null texts
     and empty tables give no rows; repeated rows and repeated notices repeat.

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 WORD = r"([^\x20\x09-\x0D]+)"
 SYMBOLS = "[#*$%&|<>]"
@@ -47,12 +48,28 @@ def _repeated_words(windows: Column, width: int) -> Column:
         F.size(F.array_distinct(covered))).cast("long")
 
 
-def text_counts(docs: DataFrame, text_column: str = "text", window_words: int = 3) -> DataFrame:
+def frequent_words(docs: DataFrame, most: int = 20, lang_column: str = "lang", text_column: str = "text") -> list[str]:
+    """The ``most`` words of letters that each labelled language uses most often, in lower case.
+
+    Every labelled text counts. Words used equally often go by code point. Without labels or texts
+    there are none. The result has at most ``most`` words for each label.
+    """
+    words = F.regexp_extract_all(F.lower(text_column), F.lit(r"(?<![^\x20\x09-\x0D])(\p{L}+)(?![^\x20\x09-\x0D])"), 1)
+    counts = (docs.where(F.col(lang_column).isNotNull())
+              .select(F.col(lang_column).alias("lang"), F.explode(words).alias("word"))
+              .groupBy("lang", "word").count())
+    place = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    first = counts.withColumn("place", place).where(F.col("place") <= most)
+    return sorted(r["word"] for r in first.select("word").distinct().collect())
+
+
+def text_counts(docs: DataFrame, text_column: str = "text", window_words: int = 3,
+                stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """``docs`` with a column ``counts``: a struct of whole numbers taken from the whole text.
 
     n_words; word_chars, the characters in words; n_symbols; n_stop_words; n_lines, the lines with
     a word; n_dup_lines, those equal to an earlier one; n_repeat_words, the words in windows of
-    ``window_words`` words found twice or more. All are 0 for a null or empty text.
+    ``window_words`` words found twice or more. ``stop_words`` are in lower case. All are 0 for a null or empty text.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.struct("*").alias("doc"), text.alias("text"),
@@ -66,7 +83,7 @@ def text_counts(docs: DataFrame, text_column: str = "text", window_words: int =
         "n_words": F.size("words"),
         "word_chars": F.char_length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)),
-        "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))),
+        "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(list(stop_words)))),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("windows"), window_words),

@@ -253,6 +253,19 @@ def test_quality_counts(spark):
         assert ("words" in r.broken) == (len(words) < 50)
 
 
+def test_stop_words_of_labelled_languages(spark):
+    # a made-up language whose short words no list knows
+    text = " ".join(f"ka {w} mi {w}{w}." for w in ("tolu", "remi", "sado", "vire", "pano") * 6)
+    docs = spark.createDataFrame([(1, text, "xx"), (2, None, "xx"), (3, "zu zu zu zu", None), (4, "!! !! 1 1", "yy")],
+                                 "doc_id long, text string, lang string")
+    learnt = quality.frequent_words(docs, 2)
+    assert learnt == ["ka", "mi"] and quality.frequent_words(docs.limit(0)) == []
+    first = docs.where("doc_id = 1")
+    broken = [quality.text_counts(first, stop_words=s).select(quality.broken_rules()).first()[0]
+              for s in (quality.STOP_WORDS, learnt)]
+    assert "stop_word_share" in broken[0] and "stop_word_share" not in broken[1]
+
+
 def test_chats_keep_the_longest(spark):
     def turns(conv, *said):
         return [(conv, k, "user" if k % 2 == 0 else "assistant", s) for k, s in enumerate(said)]
@@ -288,6 +301,26 @@ def test_license_notices(spark):
     assert got == {1: ("Apache-2.0", []), 4: ("MIT", []), 5: ("GPL-3.0", ["3 -> 2"])}
 
 
+def test_license_ranking_by_compression():
+    # made-up notices; each differs from the text in one word, and the text has most of the second one's letters
+    notices = [("far", "This tool may be copied by anyone under the terms of the lighthouse licence."),
+               ("near", "This tool may be copied by anyone under the terms of the harbourmasters licence.")]
+    text = "This tool may be copied by anyone under the terms of the harbourmaster licence."
+    for order in (notices, notices[::-1]):
+        (found,) = licenses.NoticeMatcher(order, 0.25).match(text)
+        assert (found["license"], found["differences"]) == ("near", ["harbourmasters -> harbourmaster"])
+
+
+def test_every_whole_licence_is_found():
+    known = licenses.known_notices()
+    matcher = licenses.NoticeMatcher(known, 0.25)
+    for name, text in known:
+        (found,) = matcher.match(text)
+        assert (found["license"], found["differences"]) == (name, [])
+    two = matcher.match("Licensed under the ISC License.\nLicensed under the MIT License.")
+    assert [f["license"] for f in two] == ["ISC", "MIT"]
+
+
 def test_license_notices_over_many_lines():
     matcher = licenses.NoticeMatcher(licenses.known_notices(), 0.25)
     wordings = {}
