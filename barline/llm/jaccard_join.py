@@ -2,15 +2,20 @@
 
 Two texts link when the Jaccard similarity of their shingle sets reaches a threshold t.
 A set of n shingles can then lack at most e = n - ceil(t * n) of the shared ones, so under
-any order of all shingles the first e + L of both sets hold at least L shared ones. Several
-orders are applied one after the other, and only sets that pass all of them are compared:
-
-1. by rising fingerprint, over all texts;
-2. by falling fingerprint, over the texts that are left.
-
-Shingles of the second prefix also say who is compared with whom: each has as its leader the
-smallest set that holds it, and sets meet in the groups of their leaders. L is chosen so
-large that a set can leave out its rarest leaders and still meet every set it links with.
+any order of all shingles the first e + L of both sets, their prefixes, hold at least L shared
+ones. Two sets are compared whole only if their prefixes share that many under each of these
+orders:
+
+1. by rising fingerprint;
+2. by falling fingerprint;
+3. from rare to common: by falling fingerprint, but shingles of more than ``OFTEN`` sets come
+   last, by rising number of sets.
+
+The first order also drops, over all texts, the sets that share too little with any other. The
+third says who meets: each shingle of its prefixes has as its leader the smallest set that
+holds it there, and sets meet in the groups of their leaders. A passage that many texts share
+comes last in it, so texts with nothing else in common don't meet. L is chosen so large that a
+set can leave out its rarest leaders and still meet every set it links with.
 Copies of a text have one set and are treated as one. A group returns links that span its
 components and no list of pairs; groups beyond a set size are compared block against block in
 several tasks.
@@ -37,7 +42,8 @@ BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 21
 
 SMALL_ROWS = 1_000_000
-SPARE_FIRST, SPARE_LAST = 0.25, 0.5  # L as a part of e, under the first and the last order
+OFTEN = 16
+SPARE_FIRST, SPARE_LAST = 0.25, 0.5  # L as a part of e, under the fingerprint orders and the last one
 
 _SETS = pa.schema([("row", pa.int64()), ("fingerprint", pa.int64()), ("n", pa.int32()),
                    ("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
@@ -88,17 +94,81 @@ def _least_shared(n: Column, similarity: Fraction, share: float) -> Column:
     return F.floor((smallest - F.ceil(smallest * p / F.lit(q))) * F.lit(share)) + 1
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """Rows (set_id, n, shingle) whose shingle occurs in another row too."""
-    return rows.join(rows.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
-                     .select("shingle"), "shingle")
+def _if_small(table: DataFrame) -> DataFrame:
+    """A written table, to be broadcast if it has few rows."""
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+
 
+def _shared(rows: DataFrame, at: str) -> DataFrame:
+    """Rows (set_id, n, shingle) whose shingle occurs in another row too.
+
+    These shingles are written to ``at`` first: Spark can split a join's hot key only if no
+    aggregation is part of the join's own stages.
+    """
+    times = rows.groupBy("shingle").agg(F.count("*").alias("times"))
+    return rows.join(write_table(times.where("times > 1").select("shingle"), at), "shingle")
 
-def _with_leader(rows: DataFrame) -> DataFrame:
-    """Rows (set_id, n, shingle) whose shingle another set has too, with the smallest such set."""
+
+def _with_leader(rows: DataFrame, at: str) -> DataFrame:
+    """Rows (set_id, n, shingle) whose shingle another set has too, with the smallest such set.
+
+    The leaders are written to ``at`` first, for the same reason as in ``_shared``.
+    """
     shared = (rows.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
               .where("leader <> last").drop("last"))
-    return rows.join(shared, "shingle")
+    return rows.join(write_table(shared, at), "shingle")
+
+
+def _with_rare_first(sets: DataFrame, similarity: Fraction, at: str) -> DataFrame:
+    """Add ``rare_first``, the prefix from rare to common, to sets (set_id, n, shingles).
+
+    The shingles of more than ``OFTEN`` sets are written to ``at``.
+    """
+    p, q = similarity.numerator, similarity.denominator
+    rows = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    often = write_table(rows.groupBy("shingle").agg(F.count("*").alias("times")).where(F.col("times") > OFTEN), at)
+    common = (rows.join(_if_small(often), "shingle").groupBy("set_id")
+              .agg(F.sort_array(F.collect_list(F.struct("times", "shingle")))["shingle"].alias("common")))
+    common_last = F.when(F.col("common").isNull(), F.reverse("shingles")).otherwise(
+        F.concat(F.array_except(F.reverse("shingles"), "common"), "common"))
+    lacking = F.col("n") - F.ceil(F.col("n") * p / F.lit(q))
+    length = (lacking + F.floor(lacking * SPARE_LAST) + 1).cast("int")
+    return sets.join(common, "set_id", "left").select(
+        "set_id", "n", "shingles", F.slice(common_last, F.lit(1), length).alias("rare_first"))
+
+
+def _overlaps(lists: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the lists have in common; no list repeats a value."""
+    m = len(lists)
+    row = np.repeat(np.arange(m), [len(x) for x in lists])
+    _, code, times = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    row, code = row[times[code] > 1], code[times[code] > 1]
+    by_code = np.argsort(code, kind="stable")
+    row, code = row[by_code], np.unique(code[by_code], return_inverse=True)[1]
+    common = np.zeros((m, m), np.float32)
+    step = max(256, (1 << 22) // m)
+    for lo in range(0, int(code[-1]) + 1 if len(code) else 0, step):
+        a, b = np.searchsorted(code, [lo, lo + step])
+        part = np.zeros((m, min(step, int(code[-1]) + 1 - lo)), np.float32)
+        part[row[a:b], code[a:b] - lo] = 1
+        common += part @ part.T
+    return common.astype(np.int64)
+
+
+def _candidates(group: pd.DataFrame, similarity: Fraction) -> np.ndarray:
+    """Which two sets of the group share enough of their prefixes under every order."""
+    lacking = _missing(group["n"].to_numpy().astype(np.int64), similarity)
+    length = lacking + _spare(lacking, SPARE_FIRST)
+    orders = [(group["rare_first"].tolist(), SPARE_LAST),
+              ([x[:k] for x, k in zip(group["shingles"], length)], SPARE_FIRST),
+              ([x[-k:] for x, k in zip(group["shingles"], length)], SPARE_FIRST)]
+    found = ~np.eye(len(group), dtype=bool)
+    for prefixes, share in orders:
+        least = _spare(lacking, share)
+        found &= _overlaps(prefixes) >= np.minimum(least[:, None], least[None, :])
+        if not found.any():
+            break
+    return found
 
 
 def _compare(similarity: Fraction):
@@ -106,25 +176,15 @@ def _compare(similarity: Fraction):
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("set_id").sort_values("set_id", ignore_index=True)
+        found = _candidates(group, similarity)
+        close = found.any(axis=0)
+        group, found = group[close], found[np.ix_(close, close)]
         ids, n = group["set_id"].to_numpy(), group["n"].to_numpy().astype(np.int64)
         m = len(group)
-        if m < 2:
-            return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
-        values = np.concatenate(group["shingles"].to_numpy())
-        row = np.repeat(np.arange(m), n)
-        _, code, times = np.unique(values, return_inverse=True, return_counts=True)
-        row, code = row[times[code] > 1], code[times[code] > 1]
-        by_code = np.argsort(code, kind="stable")
-        row, code = row[by_code], np.unique(code[by_code], return_inverse=True)[1]
-        common = np.zeros((m, m), np.float32)
-        step = max(256, (1 << 22) // m)
-        for lo in range(0, int(code[-1]) + 1 if len(code) else 0, step):
-            a, b = np.searchsorted(code, [lo, lo + step])
-            part = np.zeros((m, step), np.float32)
-            part[row[a:b], code[a:b] - lo] = 1
-            common += part @ part.T
-        common = common.astype(np.int64)
-        linked = common * q >= (n[:, None] + n[None, :] - common) * p
+        if not m:
+            return pd.DataFrame({"a": ids, "b": ids})
+        common = _overlaps(group["shingles"].tolist())
+        linked = found & (common * q >= (n[:, None] + n[None, :] - common) * p)
         root = np.full(m, -1)
         for first in range(m):
             if root[first] < 0:
@@ -137,19 +197,15 @@ def _compare(similarity: Fraction):
     return run
 
 
-def _links(sets: DataFrame, similarity: Fraction, members_at: str, placed_at: str) -> DataFrame:
-    """Links (a, b) between sets (set_id, n, shingles) that span every component.
+def _links(sets: DataFrame, similarity: Fraction, at: dict[str, str]) -> DataFrame:
+    """Links (a, b) between sets (set_id, n, shingles, rare_first) that span every component.
 
-    Which set is in which leader's group is written to ``members_at``, and in which of the
-    group's blocks to ``placed_at``. A set that shares too little of its prefix to link with any
-    other joins no group.
+    The leaders, which set is in which leader's group, and in which of the group's blocks, are
+    written to ``at``. A set that shares too little of its prefix to link with any other joins
+    no group.
     """
-    p, q = similarity.numerator, similarity.denominator
-    lacking = F.col("n") - F.ceil(F.col("n") * p / F.lit(q))
-    length = F.least(F.col("n"), lacking + F.floor(lacking * SPARE_LAST) + 1).cast("int")
-    prefix = F.slice("shingles", -length, length)
-    rows = sets.select("set_id", "n", F.explode(prefix).alias("shingle"))
-    leaders = (_with_leader(rows).groupBy("set_id", "n", "leader").agg(F.count("*").alias("times")))
+    rows = sets.select("set_id", "n", F.explode("rare_first").alias("shingle"))
+    leaders = (_with_leader(rows, at["leaders"]).groupBy("set_id", "n", "leader").agg(F.count("*").alias("times")))
     least = _least_shared(F.col("n"), similarity, SPARE_LAST)
     rare_first = W.partitionBy("set_id").orderBy("times", "leader")
     members = (leaders
@@ -157,7 +213,7 @@ def _links(sets: DataFrame, similarity: Fraction, members_at: str, placed_at: st
                .withColumn("shared", F.sum("times").over(W.partitionBy("set_id")))
                .where((F.col("shared") >= least) & (F.col("so_far") > F.floor((least - 1) / 2)))
                .select("set_id", "n", "leader"))
-    members = write_table(members, members_at)
+    members = write_table(members, at["members"])
     sizes = (members.groupBy("leader")
              .agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS),
                              F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
@@ -170,9 +226,7 @@ def _links(sets: DataFrame, similarity: Fraction, members_at: str, placed_at: st
                   F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))))
               .select("set_id", "leader", F.least("own", "other").alias("i"),
                       F.greatest("own", "other").alias("j")))
-    placed = write_table(placed, placed_at)
-    if placed.count() <= SMALL_ROWS:
-        placed = F.broadcast(placed)
+    placed = _if_small(write_table(placed, at["placed"]))
     return (placed.join(sets, "set_id").groupBy("leader", "i", "j")
             .applyInPandas(_compare(similarity), "a long, b long"))
 
@@ -194,25 +248,28 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = docs.select(F.col(id_column).cast("long").alias("row"),
                         F.xxhash64(text_column).alias("fingerprint"),
                         F.col(text_column).alias("text"))
-    at = {name: run_path(spark, name) for name in ("prefixes", "texts", "wanted", "sets", "members", "placed")}
+    at = {name: run_path(spark, name) for name in (
+        "prefixes", "shared", "texts", "wanted", "sets", "often", "ordered", "leaders", "members", "placed")}
     first = write_table(texts.mapInArrow(_sets_of(shingle_words, limit, SPARE_FIRST), _SETS_SQL), at["prefixes"])
     rows = first.where("size(shingles) > 0").select("set_id", "n", F.explode("shingles").alias("shingle"))
     # copies only make a set seem less alone here, which keeps it in
-    passed = (_shared(rows).groupBy("set_id", "n").agg(F.count("*").alias("times"))
+    passed = (_shared(rows, at["shared"]).groupBy("set_id", "n").agg(F.count("*").alias("times"))
               .where(F.col("times") >= _least_shared(F.col("n"), limit, SPARE_FIRST)).select("set_id"))
     first = first.drop("shingles")
     one_each = first.where("n > 0").groupBy("set_id").agg(F.min(F.struct("row", "fingerprint")).alias("one"))
-    wanted = write_table(one_each.join(passed, "set_id").select("one.*"), at["wanted"])
+    wanted = _if_small(write_table(one_each.join(passed, "set_id").select("one.*"), at["wanted"]))
     first = write_table(first, at["texts"])
-    drop_table(spark, at["prefixes"])
-    if wanted.count() <= SMALL_ROWS:
-        wanted = F.broadcast(wanted)
+    for name in ("prefixes", "shared"):
+        drop_table(spark, at[name])
     again = texts.alias("t").join(wanted.alias("w"), F.expr(
         "t.fingerprint = w.fingerprint and t.row <=> w.row"), "left_semi")
     sets = write_table(again.mapInArrow(_sets_of(shingle_words, None, 0), _SETS_SQL)
                        .select("set_id", "n", "shingles"), at["sets"])
-    classes = connected_components(_links(sets, limit, at["members"], at["placed"]))
-    for name in ("wanted", "sets", "members", "placed"):
+    ordered = write_table(_with_rare_first(sets, limit, at["often"]), at["ordered"])
+    for name in ("wanted", "sets", "often"):
+        drop_table(spark, at[name])
+    classes = connected_components(_links(ordered, limit, at))
+    for name in ("ordered", "leaders", "members", "placed"):
         drop_table(spark, at[name])
     smallest = first.where("n > 0").groupBy("set_id").agg(F.min("row").alias("row"))
     smallest = smallest.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -242,7 +299,6 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
     goes = write_table(found.join(stays, "component_id")
                        .where("not (row <=> component_id and fingerprint = stays)")
                        .select("row", "fingerprint").distinct(), run_path(spark, "near_copies"))
-    if goes.count() <= SMALL_ROWS:
-        goes = F.broadcast(goes)
+    goes = _if_small(goes)
     return docs.join(goes, F.xxhash64(docs[text_column]).eqNullSafe(goes["fingerprint"])
                      & docs[id_column].eqNullSafe(goes["row"]), "left_anti")

@@ -9,8 +9,10 @@ import math
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 
@@ -81,6 +83,33 @@ def test_short_texts_link_with_one_word_more(spark, words, size, similarity):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(40)}
 
 
+def test_texts_with_only_a_common_passage_do_not_meet(spark, monkeypatch, tmp_path):
+    """They form no groups; near copies among them still link."""
+    rng = random.Random(8)
+    passage = made_up(rng, "aa", 60)
+    rows = [(i, passage + " " + " ".join(f"w{i}x{k}" for k in range(40))) for i in range(200)]
+    rows += [(i + 200, rows[i][1].replace(f"w{i}x20", "other")) for i in range(0, 200, 20)]
+    placed, links = [], jaccard_join._links
+
+    def watched(sets, similarity, at):
+        found = links(sets, similarity, at)
+        placed.extend(spark.read.parquet(at["placed"]).collect())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_links", watched)
+    got = jaccard_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 200 for i, _ in rows}
+    assert 20 <= len(placed) <= 40
+
+
+def test_candidates_share_prefixes_under_every_order():
+    """Sets 0 and 1 link; 2 shares only the end of the fingerprint order with them."""
+    sets = [np.arange(100), np.r_[np.arange(95), np.arange(200, 205)], np.r_[np.arange(-60, 0), np.arange(60, 100)]]
+    group = pd.DataFrame({"n": 100, "shingles": sets, "rare_first": [x[-31:] for x in sets]})
+    found = jaccard_join._candidates(group, Fraction("0.8"))
+    assert found.tolist() == [[False, True, False], [True, False, False], [False, False, False]]
+
+
 def test_one_of_each_group_stays(docs):
     kept = jaccard_join.one_of_each_group(docs, shingle_words=4)
     assert kept.columns == docs.columns
