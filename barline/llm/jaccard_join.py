@@ -137,54 +137,60 @@ def _with_rare_first(sets: DataFrame, similarity: Fraction, at: str) -> DataFram
         "set_id", "n", "shingles", F.slice(common_last, F.lit(1), length).alias("rare_first"))
 
 
-def _overlaps(lists: list[np.ndarray]) -> np.ndarray:
-    """How many values each two of the lists have in common; no list repeats a value."""
-    m = len(lists)
-    row = np.repeat(np.arange(m), [len(x) for x in lists])
-    _, code, times = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    row, code = row[times[code] > 1], code[times[code] > 1]
-    by_code = np.argsort(code, kind="stable")
-    row, code = row[by_code], np.unique(code[by_code], return_inverse=True)[1]
+def _numbered(code: np.ndarray) -> np.ndarray:
+    """Rising codes, numbered from 0 without gaps."""
+    return np.cumsum(np.diff(code, prepend=code[:1]) > 0)
+
+
+def _overlaps(row: np.ndarray, code: np.ndarray, m: int) -> np.ndarray:
+    """How many codes each two of m sets have in common; set ``row[i]`` has ``code[i]``, codes rise."""
+    code = _numbered(code)
+    shared = np.bincount(code)[code] > 1
+    row, code = row[shared], _numbered(code[shared])
     common = np.zeros((m, m), np.float32)
-    step = max(256, (1 << 22) // m)
-    for lo in range(0, int(code[-1]) + 1 if len(code) else 0, step):
+    codes, step = int(code[-1]) + 1 if len(code) else 0, max(256, (1 << 22) // m)
+    for lo in range(0, codes, step):
         a, b = np.searchsorted(code, [lo, lo + step])
-        part = np.zeros((m, min(step, int(code[-1]) + 1 - lo)), np.float32)
+        part = np.zeros((m, min(step, codes - lo)), np.float32)
         part[row[a:b], code[a:b] - lo] = 1
         common += part @ part.T
     return common.astype(np.int64)
 
 
-def _candidates(group: pd.DataFrame, similarity: Fraction) -> np.ndarray:
-    """Which two sets of the group share enough of their prefixes under every order."""
-    lacking = _missing(group["n"].to_numpy().astype(np.int64), similarity)
+def _linked(group: pd.DataFrame, similarity: Fraction) -> np.ndarray:
+    """Which two sets of the group link.
+
+    Only sets with enough shared shingles in their prefixes under every order are compared whole.
+    """
+    p, q = similarity.numerator, similarity.denominator
+    m, n = len(group), group["n"].to_numpy().astype(np.int64)
+    lacking = _missing(n, similarity)
     length = lacking + _spare(lacking, SPARE_FIRST)
-    orders = [(group["rare_first"].tolist(), SPARE_LAST),
-              ([x[:k] for x, k in zip(group["shingles"], length)], SPARE_FIRST),
-              ([x[-k:] for x, k in zip(group["shingles"], length)], SPARE_FIRST)]
-    found = ~np.eye(len(group), dtype=bool)
-    for prefixes, share in orders:
+    row, at = np.repeat(np.arange(m), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    values, code = np.unique(np.concatenate(group["shingles"].to_numpy()), return_inverse=True)
+    rare = np.searchsorted(values, np.concatenate(group["rare_first"].to_numpy()))
+    rare_row = np.repeat(np.arange(m), group["rare_first"].map(len))
+    by_code, by_rare = np.argsort(code, kind="stable"), np.argsort(rare, kind="stable")
+    row, at, code = row[by_code], at[by_code], code[by_code]
+    rising, falling = at < length[row], at >= (n - length)[row]
+    found = ~np.eye(m, dtype=bool)
+    for rows, codes, share in ((rare_row[by_rare], rare[by_rare], SPARE_LAST),
+                               (row[rising], code[rising], SPARE_FIRST),
+                               (row[falling], code[falling], SPARE_FIRST)):
         least = _spare(lacking, share)
-        found &= _overlaps(prefixes) >= np.minimum(least[:, None], least[None, :])
+        found &= _overlaps(rows, codes, m) >= np.minimum(least[:, None], least[None, :])
         if not found.any():
-            break
-    return found
+            return found
+    close = found.any(axis=0)[row]
+    common = _overlaps(row[close], code[close], m)
+    return found & (common * q >= (n[:, None] + n[None, :] - common) * p)
 
 
 def _compare(similarity: Fraction):
-    p, q = similarity.numerator, similarity.denominator
-
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("set_id").sort_values("set_id", ignore_index=True)
-        found = _candidates(group, similarity)
-        close = found.any(axis=0)
-        group, found = group[close], found[np.ix_(close, close)]
-        ids, n = group["set_id"].to_numpy(), group["n"].to_numpy().astype(np.int64)
-        m = len(group)
-        if not m:
-            return pd.DataFrame({"a": ids, "b": ids})
-        common = _overlaps(group["shingles"].tolist())
-        linked = found & (common * q >= (n[:, None] + n[None, :] - common) * p)
+        ids, m = group["set_id"].to_numpy(), len(group)
+        linked = _linked(group, similarity)
         root = np.full(m, -1)
         for first in range(m):
             if root[first] < 0:

@@ -102,12 +102,13 @@ def test_texts_with_only_a_common_passage_do_not_meet(spark, monkeypatch, tmp_pa
     assert 20 <= len(placed) <= 40
 
 
-def test_candidates_share_prefixes_under_every_order():
-    """Sets 0 and 1 link; 2 shares only the end of the fingerprint order with them."""
+def test_links_need_shared_prefixes_under_every_order():
+    """Sets 0 and 1 link; with another last prefix for set 1 they aren't even compared."""
     sets = [np.arange(100), np.r_[np.arange(95), np.arange(200, 205)], np.r_[np.arange(-60, 0), np.arange(60, 100)]]
     group = pd.DataFrame({"n": 100, "shingles": sets, "rare_first": [x[-31:] for x in sets]})
-    found = jaccard_join._candidates(group, Fraction("0.8"))
-    assert found.tolist() == [[False, True, False], [True, False, False], [False, False, False]]
+    assert jaccard_join._linked(group, Fraction("0.8")).nonzero()[0].tolist() == [0, 1]
+    group["rare_first"] = [sets[0][-31:], sets[1][:31], sets[2][-31:]]
+    assert not jaccard_join._linked(group, Fraction("0.8")).any()
 
 
 def test_one_of_each_group_stays(docs):
