@@ -48,11 +48,23 @@ def running_equity(factor_col: str, keys=PAIR) -> F.Column:
 
 
 def equity_curve(aligned: DataFrame, signal_lag: int = 0) -> DataFrame:
-    """Per pair and timeline bar: signal, strategy return, strategy equity and buy-and-hold."""
-    out = with_strategy_returns(aligned, signal_lag)
-    out = out.withColumns({
-        "equity": running_equity("strategy_return"),
-        "buy_hold": running_equity("r"),
+    """Per pair and timeline bar: signal, strategy return, strategy equity and buy-and-hold.
+
+    The running products start anew each year and are multiplied by what the years before have
+    grown to, so that a long series runs in a task per year. ``aligned`` is read twice; pass a
+    written table. Only ``signal_lag`` > 0 first brings a pair's bars together, to shift its signals.
+    """
+    bars = with_strategy_returns(aligned, signal_lag).withColumn("_year", F.year("ts"))
+    keys = [*PAIR, "_year"]
+    growth = {"_equity": "strategy_return", "_buy_hold": "r"}
+    years = bars.groupBy(*keys).agg(*[
+        F.coalesce(F.product(F.lit(1.0) + F.col(x)), F.lit(1.0)).alias(c) for c, x in growth.items()])
+    earlier = Window.partitionBy(*PAIR).orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    start = years.select(*keys, *[
+        F.coalesce(F.product(c).over(earlier), F.lit(1.0)).alias(c) for c in growth])
+    out = bars.join(start, keys).withColumns({
+        "equity": F.col("_equity") * running_equity("strategy_return", keys),
+        "buy_hold": F.col("_buy_hold") * running_equity("r", keys),
     })
     return out.select(*PAIR, "ts", "signal", "strategy_return", "equity", "buy_hold")
 

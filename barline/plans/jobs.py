@@ -282,7 +282,8 @@ def model_performance(spark: SparkSession, data_dir: str, model: str | None = No
 
 
 def equity_curve(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
-    return ev.equity_curve(common.aligned(spark, data_dir), signal_lag)
+    aligned = write_table(common.aligned(spark, data_dir), run_path(spark, "aligned"))
+    return ev.equity_curve(aligned, signal_lag)
 
 
 def portfolio_backtest(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
@@ -320,7 +321,7 @@ def equity_curves_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     signals = read_signals(spark, data_dir)
     names = sorted(r[0] for r in signals.select("model").distinct().collect())
-    curves = ev.equity_curve(common.aligned(spark, data_dir), 0)
+    curves = equity_curve(spark, data_dir)
     return ev.equity_curves_wide(curves, common.timeline(spark, data_dir), names)
 
 

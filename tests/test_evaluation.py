@@ -133,3 +133,39 @@ def test_timeline_check_raises_on_mismatch(spark):
     with pytest.raises(ValueError):
         sg.require_same_timeline(effective(spark), timeline(spark))
     sg.require_same_timeline(effective(spark, {i: 1.0 for i in range(5)}), timeline(spark))
+
+
+def test_equity_runs_on_over_the_years(spark):
+    """Total losses, short positions and missing returns included."""
+    rows = []
+    for symbol, lost in (("A", None), ("B", 500)):
+        for i in range(900):
+            r = None if i % 97 == 5 else -1.0 if i == lost else ((i * 37) % 11 - 5) / 100
+            rows.append(("m", symbol, T0 + i * DAY, float(i % 3 - 1), r))
+    bars = spark.createDataFrame(rows, "model string, symbol string, ts timestamp, signal double, r double")
+    for lag in (0, 1):
+        got = {(x.symbol, x.ts): x for x in ev.equity_curve(bars, lag).collect()}
+        assert len(got) == len(rows)
+        for symbol in "AB":
+            equity = hold = 1.0
+            signals = [0.0] * lag + [x[3] for x in rows if x[1] == symbol]
+            for (_, _, ts, _, r), signal in zip([x for x in rows if x[1] == symbol], signals):
+                found = got[symbol, ts]
+                if r is None:
+                    assert found.equity is None and found.buy_hold is None
+                    continue
+                equity, hold = equity * (1 + r * signal), hold * (1 + r)
+                assert approx([found.equity, found.buy_hold], [equity, hold])
+
+
+def test_wide_curves_hold_each_models_equity(spark):
+    """Names that differ in capitals keep their own columns; a bar that a model lacks is null."""
+    bars = timeline(spark)
+    curves = spark.createDataFrame(
+        [("S", m, T0 + i * DAY, start + i) for m, start in (("m", 10.0), ("M", 20.0)) for i in range(4)],
+        "symbol string, model string, ts timestamp, equity double")
+    wide = ev.equity_curves_wide(curves, bars, ["M", "m"])
+    assert wide.columns == ["symbol", "ts", "M", "m", "BuyHold"]
+    rows = sorted((tuple(r) for r in wide.collect()), key=lambda r: r[1])
+    assert [r[2:4] for r in rows] == [(20.0 + i, 10.0 + i) for i in range(4)] + [(None, None)]
+    assert approx([r[4] for r in rows], [math.prod(1 + r for r in RETURNS[:i + 1]) for i in range(5)])
