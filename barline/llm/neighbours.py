@@ -292,7 +292,8 @@ def nearest_vectors(rows: DataFrame, is_query: Column, id_column: str = "vec_id"
               .select("tree", "leaf", F.col("points.ids").alias("ids"), F.flatten("points.vector").alias("vectors")))
     asked = queries.select("query", "vector").mapInArrow(
         _packed_queries(forest, dimensions, k), "tree int, leaf int, queries array<long>, directions array<double>")
-    found = (asked.join(stored, ["tree", "leaf"]).select("queries", "directions", "ids", "vectors")
+    # a query opens many leaves, so neither side may be broadcast, whatever size the queries' table has
+    found = (asked.hint("merge").join(stored, ["tree", "leaf"]).select("queries", "directions", "ids", "vectors")
              .mapInArrow(_compare(dimensions, k + 1), "query long, found array<struct<distance:double,id:long>>"))
     # a vector comes up once a tree at most
     first = F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, (k + 1) * len(forest.cuts))

@@ -68,3 +68,12 @@ def test_odd_vectors_take_no_part(spark):
     got = nearest(spark, rows)
     assert got == {0: [(1, 10, 3.0), (2, 20, -1.0)], 10: [(1, 0, 3.0), (2, 20, 0.0)], 20: [(1, 10, 0.0), (2, 0, -1.0)]}
     assert nearest(spark, [(1, None), (2, [0.0])]) == {}
+
+
+def test_queries_are_not_broadcast_to_the_leaves(spark):
+    """Each query travels once for every leaf that it opens, far more than the table of queries holds."""
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(df, F.expr("vec_id % 10 = 0"), k=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.split("\n") if "Join [tree" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
