@@ -18,7 +18,7 @@ from barline.operators import resample, signals as sg
 from barline.operators.ema import ema as ema_op
 from barline.operators.ema import macd as macd_op
 from barline.plans import common
-from barline.session import run_path, write_table
+from barline.session import case_sensitive, run_path, write_table
 from barline.sources import loading, store
 from barline.sources.tables import (
     read_load_requests, read_price_bars, read_signals, read_trades)
@@ -317,10 +317,13 @@ def equity_curves_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide equity table; its columns are the model names present in the signals table.
 
     The distinct names are a small aggregate (one row per model name) that fixes
-    the output schema, the only value brought to the driver.
+    the output schema, the only value brought to the driver. Names that differ only in capitals
+    need a session that tells them apart, so the table then belongs to one of its own.
     """
     signals = read_signals(spark, data_dir)
     names = sorted(r[0] for r in signals.select("model").distinct().collect())
+    if len({c.lower() for c in ("symbol", "ts", ev.BUY_HOLD, *names)}) < len(names) + 3:
+        spark = case_sensitive(spark)
     curves = equity_curve(spark, data_dir)
     return ev.equity_curves_wide(curves, common.timeline(spark, data_dir), names)
 
