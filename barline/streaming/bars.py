@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from barline.operators.cleaning import CLEAN_COLS, adjust, is_complete
 from barline.operators.ema import with_emas
 from barline.operators.indicators import INDICATOR_COLS, basic_indicators
-from barline.sources.tables import PRICE_BARS_SCHEMA, clear_nans
+from barline.sources.tables import PRICE_BARS_SCHEMA, read_arrivals
 from barline.session import path_exists
 from barline.streaming.epoch_log import read_latest, touched_buckets, write_epoch
 
@@ -32,11 +32,9 @@ KEYS = ["symbol", "ts"]
 _REST = ["interval", "Open", "High", "Low", "Close", "AdjClose", "Volume"]
 
 
-def read_bar_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1):
+def read_bar_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None):
     """Vendor deliveries as a stream of files, oldest first, with the declared schema."""
-    raw = (spark.readStream.schema(PRICE_BARS_SCHEMA)
-           .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    return clear_nans(raw)
+    return read_arrivals(spark, PRICE_BARS_SCHEMA, source_dir, max_files_per_trigger)
 
 
 def latest_per_bar(bars: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def _clean_rows(updates: DataFrame) -> DataFrame:
 
 
 def start_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                     with_indicators: bool = False, max_files_per_trigger: int = 1):
+                     with_indicators: bool = False, max_files_per_trigger: int | None = None):
     """Start the upsert (and optionally the indicator) stream; returns the started queries.
 
     ``out_dir/bars`` is the bar change log, ``out_dir/rejected`` the incomplete

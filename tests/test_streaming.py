@@ -110,3 +110,21 @@ def test_new_bars_extend_indicators_from_the_last_states(spark, tmp_path, monkey
     run("c", rows(3, "LONG", [20, 162]), rows(3, "NEW", [3]))  # a revision of an old bar needs the logs
     assert read
     run("d", rows(4, "LONG", range(163, 300)))
+
+
+def micro_batches(query):
+    query.awaitTermination()
+    return len({p["batchId"] for p in query.recentProgress if p["numInputRows"]})
+
+
+@pytest.mark.parametrize("with_indicators", [False])
+def test_small_bar_files_share_a_micro_batch(spark, tmp_path, with_indicators):
+    feed = str(tmp_path / "feed")
+    for i in range(3):
+        rows = [("A", D1 + i * DAY, "1d", 9.0, 9.0, 9.0, 9.0, 9.0, 5, 0.0, 0.0, i, D1)]
+        arrive(spark, rows, PRICE_BARS_SCHEMA, feed, f"{i}")
+    out = str(tmp_path / "out")
+    started = sbars.start_bar_upsert(spark, feed + "/*", out, str(tmp_path / "cp"), with_indicators)
+    assert micro_batches(started[0]) == 1
+    started[1].awaitTermination()
+    assert sbars.current_bars(spark, out).count() == 3
