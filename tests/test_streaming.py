@@ -117,7 +117,7 @@ def micro_batches(query):
     return len({p["batchId"] for p in query.recentProgress if p["numInputRows"]})
 
 
-@pytest.mark.parametrize("with_indicators", [False])
+@pytest.mark.parametrize("with_indicators", [False, True])
 def test_small_bar_files_share_a_micro_batch(spark, tmp_path, with_indicators):
     feed = str(tmp_path / "feed")
     for i in range(3):
