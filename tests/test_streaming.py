@@ -128,3 +128,12 @@ def test_small_bar_files_share_a_micro_batch(spark, tmp_path, with_indicators):
     assert micro_batches(started[0]) == 1
     started[1].awaitTermination()
     assert sbars.current_bars(spark, out).count() == 3
+
+
+@pytest.mark.parametrize("start", [ticks.start_tick_bars])
+def test_small_trade_files_share_a_micro_batch(spark, tmp_path, start):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for i in range(3):
+        arrive(spark, [trade(i, D1 + i * DAY, 10.0)], TRADES_SCHEMA, feed, f"{i}")
+    assert micro_batches(start(spark, feed + "/*", out, str(tmp_path / "cp"))) == 1
+    assert len(bars_by_day(spark, out)) == 3
