@@ -130,7 +130,7 @@ def test_small_bar_files_share_a_micro_batch(spark, tmp_path, with_indicators):
     assert sbars.current_bars(spark, out).count() == 3
 
 
-@pytest.mark.parametrize("start", [ticks.start_tick_bars])
+@pytest.mark.parametrize("start", [ticks.start_tick_bars, ticks.start_bounded_tick_bars])
 def test_small_trade_files_share_a_micro_batch(spark, tmp_path, start):
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
     for i in range(3):
