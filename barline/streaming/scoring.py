@@ -14,21 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barline.operators.evaluation import evaluate
 from barline.operators.signals import align_signals, attach_labels, effective_signals
-from barline.sources.tables import SIGNALS_SCHEMA, clear_nans
+from barline.sources.tables import SIGNALS_SCHEMA, read_arrivals
 from barline.streaming.epoch_log import read_latest, read_log, touched_buckets, write_epoch
 
 PAIR = ["symbol", "model"]
 
 
-def read_signal_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1):
-    raw = (spark.readStream.schema(SIGNALS_SCHEMA)
-           .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    return clear_nans(raw)
+def read_signal_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None):
+    return read_arrivals(spark, SIGNALS_SCHEMA, source_dir, max_files_per_trigger)
 
 
 def start_signal_scoring(spark: SparkSession, source_dir: str, timeline: DataFrame,
                          labels: DataFrame, out_dir: str, checkpoint_dir: str,
-                         signal_lag: int = 0, max_files_per_trigger: int = 1):
+                         signal_lag: int = 0, max_files_per_trigger: int | None = None):
     """Start the scoring stream. ``timeline`` and ``labels`` are static tables.
 
     ``timeline`` is the test timeline (``symbol, ts, Close, r, Target_Up_1d``);

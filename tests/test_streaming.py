@@ -7,9 +7,9 @@ import time
 import pytest
 
 from barline.operators.indicators import INDICATOR_COLS, indicator_table
-from barline.sources.tables import PRICE_BARS_SCHEMA, TRADES_SCHEMA
+from barline.sources.tables import PRICE_BARS_SCHEMA, SIGNALS_SCHEMA, TRADES_SCHEMA
 from barline.streaming import bars as sbars
-from barline.streaming import ticks
+from barline.streaming import scoring, ticks
 
 D1 = dt.datetime(2026, 10, 1, 15, 0)
 DAY = dt.timedelta(days=1)
@@ -137,3 +137,11 @@ def test_small_trade_files_share_a_micro_batch(spark, tmp_path, start):
         arrive(spark, [trade(i, D1 + i * DAY, 10.0)], TRADES_SCHEMA, feed, f"{i}")
     assert micro_batches(start(spark, feed + "/*", out, str(tmp_path / "cp"))) == 1
     assert len(bars_by_day(spark, out)) == 3
+
+
+def test_small_signal_files_share_a_micro_batch(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    for i in range(3):
+        arrive(spark, [(i, "m", "A", D1 + i * DAY, 1.0, D1)], SIGNALS_SCHEMA, feed, f"{i}")
+    stream = scoring.read_signal_stream(spark, feed + "/*").writeStream.format("noop")
+    assert micro_batches(stream.option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start()) == 1
