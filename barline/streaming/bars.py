@@ -25,8 +25,9 @@ from barline.operators.cleaning import CLEAN_COLS, adjust, is_complete
 from barline.operators.ema import with_emas
 from barline.operators.indicators import INDICATOR_COLS, basic_indicators
 from barline.sources.tables import PRICE_BARS_SCHEMA, read_arrivals
-from barline.session import path_exists
+from barline.session import drop_table, path_exists
 from barline.streaming.epoch_log import read_latest, touched_buckets, write_epoch
+from barline.streaming.state import bounded_state_stores, stored_batch
 
 KEYS = ["symbol", "ts"]
 _REST = ["interval", "Open", "High", "Low", "Close", "AdjClose", "Volume"]
@@ -70,19 +71,20 @@ def start_bar_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     ind_log = out_dir + "/indicators"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = _clean_rows(batch).persist()
+        changed, changed_at = stored_batch(spark, _clean_rows(batch), out_dir + "/changed")
         write_epoch(changed, bar_log, batch_id, KEYS)
         if with_indicators:
             series = refreshed_series(spark, changed, out_dir).persist()
             write_epoch(series.where("_fresh").drop("_fresh"), ind_log, batch_id, KEYS)
             write_epoch(last_states(series), out_dir + "/tails", batch_id, ["symbol"])
             series.unpersist()
-        changed.unpersist()
+        drop_table(spark, changed_at)
 
-    q_bars = (latest_per_bar(bars).writeStream.outputMode("update")
-              .foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint_dir + "/bars")
-              .trigger(availableNow=True).start())
+    with bounded_state_stores(spark):
+        q_bars = (latest_per_bar(bars).writeStream.outputMode("update")
+                  .foreachBatch(upsert)
+                  .option("checkpointLocation", checkpoint_dir + "/bars")
+                  .trigger(availableNow=True).start())
     q_rejected = (bars.where(~is_complete()).writeStream.format("parquet")
                   .option("path", out_dir + "/rejected")
                   .option("checkpointLocation", checkpoint_dir + "/rejected")

@@ -145,3 +145,18 @@ def test_small_signal_files_share_a_micro_batch(spark, tmp_path):
         arrive(spark, [(i, "m", "A", D1 + i * DAY, 1.0, D1)], SIGNALS_SCHEMA, feed, f"{i}")
     stream = scoring.read_signal_stream(spark, feed + "/*").writeStream.format("noop")
     assert micro_batches(stream.option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start()) == 1
+
+
+def test_small_micro_batches_have_few_state_stores(spark, tmp_path):
+    feed, out, cp = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "cp")
+    arrive(spark, [("A", D1, "1d", 10.0, 10.0, 10.0, 10.0, 10.0, 100, 0.0, 0.0, 1, D1)], PRICE_BARS_SCHEMA, feed, "a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        sbars.run_bar_upsert(spark, feed + "/*", out, cp, with_indicators=True)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [n for n in os.listdir(cp + "/bars/state/0") if n.isdigit()]
+    assert 0 < len(stores) <= 3 * spark.sparkContext.defaultParallelism
+    assert sbars.current_indicators(spark, out).count() == 1
