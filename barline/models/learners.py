@@ -9,7 +9,8 @@ trading calendar (a few thousand bars), so each fit is small.
   penalised) by Newton's method with a backtracking line search; the objective
   is strictly convex, so the minimiser is unique and found to machine precision.
 * :func:`fit_forest` grows Gini CART trees on bootstrap samples with a random
-  feature subset per split, thresholds taken from per-feature quantile bins.
+  feature subset per split, thresholds taken from per-feature quantile bins;
+  many trees grow together, a level at a time.
 * :func:`fit_mlp` trains a ReLU network with a two-way softmax output by Adam
   on mini-batches, with L2 weight decay and a stop when the loss stalls.
 """
@@ -85,6 +86,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, c: float = 1.0, max_iter: int = 2
 # ---------------------------------------------------------------- random forest
 
 
+ROWS_TOGETHER = 40_000  # sampled rows of the trees handled at once, so that they stay in the cache
+
+
 @dataclass
 class Tree:
     feature: np.ndarray    # -1 for a leaf
@@ -100,84 +104,93 @@ def _bin_edges(x: np.ndarray, max_bins: int) -> list[np.ndarray]:
     return [np.unique(np.quantile(x[:, f], qs)) for f in range(x.shape[1])]
 
 
-def _best_split(codes: np.ndarray, ys: np.ndarray, features: np.ndarray, width: int):
-    """Best Gini split over the given features: (gain, feature, edge index) or None.
+def _split_nodes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best Gini split of every node: its gain, which of the node's features, and the edge index.
 
-    ``codes[:, f]`` is the bin of each row for feature ``f`` (``0..width-1``); a
-    split sends bins ``<= k`` left. One weighted count over all candidate
-    features at once makes each search linear in the node's rows.
+    ``counts[node, feature, bin, class]`` are the node's rows; a split sends bins ``<= k`` left.
     """
-    n = len(ys)
-    total_pos = ys.sum()
-    parent = n - (total_pos ** 2 + (n - total_pos) ** 2) / n  # n * gini
-    k = len(features)
-    flat = (codes[:, features] + np.arange(k) * width).ravel()
-    cnt = np.bincount(flat, minlength=k * width).reshape(k, width)
-    pos = np.bincount(flat, weights=np.repeat(ys, k), minlength=k * width).reshape(k, width)
-    n_left = np.cumsum(cnt, axis=1)[:, :-1]
-    pos_left = np.cumsum(pos, axis=1)[:, :-1]
-    n_right = n - n_left
-    valid = (n_left > 0) & (n_right > 0)
-    if not valid.any():
-        return None
-    pos_right = total_pos - pos_left
-    nl = np.where(valid, n_left, 1)
-    nr = np.where(valid, n_right, 1)
-    gl = nl - (pos_left ** 2 + (nl - pos_left) ** 2) / nl
-    gr = nr - (pos_right ** 2 + (nr - pos_right) ** 2) / nr
-    gain = np.where(valid, parent - gl - gr, -np.inf)
-    j, i = np.unravel_index(int(np.argmax(gain)), gain.shape)
-    if gain[j, i] <= 1e-12:
-        return None
-    return float(gain[j, i]), int(features[j]), int(i)
-
-
-def _grow_tree(x: np.ndarray, codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray,
-               max_depth: int, max_features: int, rng: np.random.Generator,
-               importance: np.ndarray) -> Tree:
-    feature, threshold, left, right, value = [], [], [], [], []
+    below = np.cumsum(counts, axis=2, dtype=np.float32)
+    neg, pos = below[..., 0], below[..., 1]
+    n_left, n = neg + pos, (neg + pos)[:, :1, -1:]
+    neg_right, pos_right = neg[..., -1:] - neg, pos[..., -1:] - pos
+    # n * gini of a two-class side is 2 * neg * pos / n; an empty side has none of either class
+    mixed = neg * pos / np.maximum(n_left, 1) + neg_right * pos_right / np.maximum(n - n_left, 1)
+    flat = mixed.reshape(len(mixed), -1)
+    best = np.argmin(flat, axis=1)
+    whole = (neg[:, 0, -1].astype(float) * pos[:, 0, -1]) / n[:, 0, 0]
+    gain = 2.0 * (whole - flat[np.arange(len(flat)), best])
+    return gain, best // counts.shape[2], best % counts.shape[2]
+
+
+def _grow_trees(codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray, n_trees: int, max_depth: int,
+                max_features: int, rng: np.random.Generator) -> tuple[list[Tree], np.ndarray]:
+    """Trees on bootstrap samples, grown together level by level, and their impurity importances.
+
+    One count over the rows of all open nodes serves the split searches of a whole level.
+    ``codes[f]`` is the bin of each row for feature ``f``.
+    """
+    d, n = codes.shape
     width = max(len(e) for e in edges) + 1
-    d = x.shape[1]
-
-    def node(idx: np.ndarray, depth: int) -> int:
-        me = len(feature)
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        ys = y[idx]
-        value.append(float(ys.mean()))
-        if depth >= max_depth or len(idx) < 2 or ys.min() == ys.max():
-            return me
-        feats = np.argpartition(rng.random(d), max_features - 1)[:max_features]
-        split = _best_split(codes[idx], ys, feats, width)
-        if split is None:
-            return me
-        gain, f, k = split
-        go_left = codes[idx, f] <= k
-        importance[f] += gain
-        feature[me] = f
-        threshold[me] = float(edges[f][k])
-        left[me] = node(idx[go_left], depth + 1)
-        right[me] = node(idx[~go_left], depth + 1)
-        return me
-
-    node(np.arange(len(y)), 0)
-    return Tree(np.array(feature), np.array(threshold), np.array(left), np.array(right),
-                np.array(value))
-
-
-def tree_proba(tree: Tree, x: np.ndarray) -> np.ndarray:
-    """Class-1 share of the leaf each row falls in."""
-    at = np.zeros(len(x), dtype=int)
-    active = tree.feature[at] >= 0
-    while active.any():
-        rows = np.nonzero(active)[0]
-        f = tree.feature[at[rows]]
-        go_left = x[rows, f] <= tree.threshold[at[rows]]
-        at[rows] = np.where(go_left, tree.left[at[rows]], tree.right[at[rows]])
-        active = tree.feature[at] >= 0
-    return tree.value[at]
+    cuts = np.zeros((d, width))
+    for f, e in enumerate(edges):
+        cuts[f, :len(e)] = e
+    codes2 = (codes * 2 + y.astype(np.int64)).ravel()  # bin and class of a row in one number
+    rows = rng.integers(0, n, size=(n_trees, n)).ravel()
+    at = np.repeat(np.arange(n_trees), n)     # open node of each sampled row
+    tree = np.arange(n_trees)                 # tree of each open node
+    importance = np.zeros((n_trees, d))
+    levels = []
+    for depth in range(max_depth + 1):
+        k = len(tree)
+        size = np.bincount(at, minlength=k)
+        value = np.bincount(at, weights=y[rows], minlength=k) / size
+        feature, threshold = np.full(k, -1), np.zeros(k)
+        left, right = np.full(k, -1), np.full(k, -1)
+        levels.append((tree, feature, threshold, left, right, value))
+        mixed = (value > 0) & (value < 1)
+        if depth == max_depth or not mixed.any():
+            break
+        number = np.cumsum(mixed) - 1
+        keep = mixed[at]
+        rows, at = rows[keep], number[at[keep]]
+        open_nodes = np.nonzero(mixed)[0]
+        m = len(open_nodes)
+        feats = np.argpartition(rng.random((m, d)), max_features - 1, axis=1)[:, :max_features]
+        counts = np.empty((m, max_features, width, 2), dtype=np.int32)
+        for j in range(max_features):
+            key = codes2[feats[at, j] * n + rows] + at * (2 * width)
+            counts[:, j] = np.bincount(key, minlength=m * width * 2).reshape(m, width, 2)
+        gain, j, cut = _split_nodes(counts)
+        f = feats[np.arange(m), j]
+        splits = gain > 1e-6 * size[open_nodes]
+        if not splits.any():
+            break
+        done = open_nodes[splits]
+        np.add.at(importance, (tree[done], f[splits]), gain[splits])
+        feature[done], threshold[done] = f[splits], cuts[f, cut][splits]
+        children = 2 * np.arange(len(done))
+        left[done], right[done] = children, children + 1
+        number = np.cumsum(splits) - 1
+        keep = splits[at]
+        rows, at = rows[keep], at[keep]
+        at = 2 * number[at] + (codes2[f[at] * n + rows] // 2 > cut[at])
+        tree = np.repeat(tree[done], 2)
+    return _by_tree(levels, n_trees), importance
+
+
+def _by_tree(levels: list[tuple[np.ndarray, ...]], n_trees: int) -> list[Tree]:
+    """Trees from the nodes of all levels; children are numbered within the next level."""
+    starts = np.cumsum([0] + [len(level[0]) for level in levels])
+    tree, feature, threshold, left, right, value = (np.concatenate(c) for c in zip(*levels))
+    below = np.repeat(starts[1:], np.diff(starts))
+    order = np.argsort(tree, kind="stable")
+    ends = np.cumsum(np.bincount(tree, minlength=n_trees))
+    place = np.empty(len(tree), dtype=int)    # number of each node within its tree
+    place[order] = np.arange(len(tree)) - (ends - np.bincount(tree, minlength=n_trees))[tree[order]]
+    inner = feature >= 0
+    left[inner], right[inner] = place[(left + below)[inner]], place[(right + below)[inner]]
+    parts = [np.split(c[order], ends[:-1]) for c in (feature, threshold, left, right, value)]
+    return [Tree(*nodes) for nodes in zip(*parts)]
 
 
 def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int = 200, max_depth: int | None = 6,
@@ -196,21 +209,39 @@ def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int = 200, max_depth: int
     rng = np.random.default_rng(seed)
     edges = _bin_edges(x, max_bins)
     # Bin of every value: the number of thresholds below it, so bin <= k means x <= edge k.
-    codes = np.stack([np.searchsorted(edges[f], x[:, f], side="left") for f in range(d)], axis=1)
+    codes = np.stack([np.searchsorted(edges[f], x[:, f], side="left") for f in range(d)])
     trees, per_tree = [], []
-    for _ in range(n_trees):
-        sample = rng.integers(0, n, size=n)
-        imp = np.zeros(d)
-        trees.append(_grow_tree(x[sample], codes[sample], edges, y[sample], depth, max_features,
-                                rng, imp))
-        per_tree.append(imp / imp.sum() if imp.sum() > 0 else imp)
-    importance = np.mean(per_tree, axis=0)
+    together = max(1, ROWS_TOGETHER // n)
+    for start in range(0, n_trees, together):
+        grown, imp = _grow_trees(codes, edges, y, min(together, n_trees - start), depth, max_features, rng)
+        trees += grown
+        per_tree.append(imp / np.maximum(imp.sum(axis=1, keepdims=True), 1e-300))
+    importance = np.mean(np.concatenate(per_tree), axis=0)
     total = importance.sum()
     return trees, (importance / total if total > 0 else importance)
 
 
 def forest_proba(trees: list[Tree], x: np.ndarray) -> np.ndarray:
-    return np.mean([tree_proba(t, np.asarray(x, dtype=float)) for t in trees], axis=0)
+    """Mean class-1 share over the leaves that each row falls in; all trees are walked at once."""
+    x = np.asarray(x, dtype=float)
+    n, d = x.shape
+    sizes = np.array([len(t.feature) for t in trees])
+    roots = np.cumsum(sizes) - sizes
+    feature, threshold, left, right, value = (
+        np.concatenate([getattr(t, c) for t in trees]) for c in ("feature", "threshold", "left", "right", "value"))
+    shift, me, leaf = np.repeat(roots, sizes), np.arange(len(feature)), feature < 0
+    # a leaf leads to itself
+    child = np.stack([np.where(leaf, me, left + shift), np.where(leaf, me, right + shift)], axis=1).ravel()
+    feature = np.where(leaf, 0, feature)
+    flat, total = x.ravel(), np.zeros(n)
+    together = max(1, ROWS_TOGETHER // max(1, n))
+    for start in range(0, len(trees), together):
+        some = roots[start:start + together]
+        at, base = np.repeat(some, n), np.tile(np.arange(n) * d, len(some))
+        while not leaf[at].all():
+            at = child[2 * at + (flat[base + feature[at]] > threshold[at])]
+        total += value[at].reshape(len(some), n).sum(axis=0)
+    return total / len(trees)
 
 
 # ---------------------------------------------------------------- neural network

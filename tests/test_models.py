@@ -1,3 +1,4 @@
+import cProfile
 import datetime as dt
 
 import numpy as np
@@ -85,6 +86,33 @@ def test_forest_shape_and_skill(spark):
     assert ((p > 0.5).astype(int) == y[200:]).mean() > up_share
 
 
+def calls_of(fit):
+    profile = cProfile.Profile()
+    profile.runcall(fit)
+    return sum(entry.callcount for entry in profile.getstats())
+
+
+def test_forest_grows_by_level_and_not_by_node():
+    x, y = learnable(500, 6)
+    y[::3] = 1 - y[::3]
+    trees, _ = learners.fit_forest(x, y, 100, 6, 42)
+    assert calls_of(lambda: learners.fit_forest(x, y, 100, 6, 42)) < sum(len(t.feature) for t in trees)
+
+
+def test_forest_splits_send_rows_to_the_leaf_of_their_side():
+    x, y = learnable(300, 7)
+    trees, _ = learners.fit_forest(x, y, 5, None, 42)
+
+    def leaf(tree, row, node=0):
+        while tree.feature[node] >= 0:
+            side = tree.left if row[tree.feature[node]] <= tree.threshold[node] else tree.right
+            node = side[node]
+        return tree.value[node]
+
+    assert all(set(t.value[t.feature < 0]) <= {0.0, 1.0} for t in trees)  # without a depth limit leaves are pure
+    assert np.allclose(learners.forest_proba(trees, x), [np.mean([leaf(t, row) for t in trees]) for row in x])
+
+
 def test_forest_is_reproducible():
     x, y = learnable(200, 5)
     t1, i1 = learners.fit_forest(x, y, 10, 6, 42)
