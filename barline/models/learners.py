@@ -17,6 +17,7 @@ trading calendar (a few thousand bars), so each fit is small.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -253,69 +254,89 @@ def fit_mlp(x: np.ndarray, y: np.ndarray, hidden: tuple[int, ...] = (32, 16),
             ) -> list[tuple[np.ndarray, np.ndarray]]:
     """Weights ``[(W, b), ...]`` of a ReLU network with a two-class softmax output.
 
-    All weights live in one flat vector (the layers are views into it), so the
-    Adam update is a handful of vector operations per step.
+    Rows are columns here, and every layer's input ends in a row of ones, so that a layer with its
+    biases is one matrix. All weights live in one flat vector (the matrices are views into it), so
+    the Adam update is a handful of vector operations per step. Single precision is ample for it.
     """
-    x = np.asarray(x, dtype=float)
-    yi = np.asarray(y, dtype=int)
-    n, d = x.shape
-    target = np.zeros((n, 2))
-    target[np.arange(n), yi] = 1.0
-    sizes = [d, *hidden, 2]
+    yi = np.asarray(y, dtype=np.float32)
+    n, d = np.shape(x)
+    xt = np.ones((d + 1, n), dtype=np.float32)
+    xt[:d] = np.asarray(x).T
     rng = np.random.default_rng(seed)
-    shapes = list(zip(sizes[:-1], sizes[1:]))
-    total = sum(i * o + o for i, o in shapes)
-    theta = np.empty(total)
-    grad = np.zeros(total)
-    params, grads, at = [], [], 0
-    for fan_in, fan_out in shapes:
+    shapes = list(zip([d, *hidden], [*hidden, 2]))
+    ends = np.cumsum([(i + 1) * o for i, o in shapes])
+    theta, decay, tmp = (np.zeros(ends[-1], dtype=np.float32) for _ in range(3))
+    # the gradient and its square, and the decaying sums of both
+    now, sums = np.zeros((2, ends[-1]), dtype=np.float32), np.zeros((2, ends[-1]), dtype=np.float32)
+    grad, square = now
+
+    def layers(flat):
+        return [part.reshape(o, i + 1) for part, (i, o) in zip(np.split(flat, ends[:-1]), shapes)]
+
+    weights, grads = layers(theta), layers(grad)
+    for w, shrink, (fan_in, fan_out) in zip(weights, layers(decay), shapes):
         bound = np.sqrt(6.0 / (fan_in + fan_out))
-        w = theta[at:at + fan_in * fan_out].reshape(fan_in, fan_out)
-        gw = grad[at:at + fan_in * fan_out].reshape(fan_in, fan_out)
-        at += fan_in * fan_out
-        b, gb = theta[at:at + fan_out], grad[at:at + fan_out]
-        at += fan_out
-        w[:] = rng.uniform(-bound, bound, (fan_in, fan_out))
-        b[:] = rng.uniform(-bound, bound, fan_out)
-        params.append((w, b))
-        grads.append((gw, gb))
-    m = np.zeros(total)
-    v = np.zeros(total)
+        w[:, :-1] = rng.uniform(-bound, bound, (fan_in, fan_out)).T
+        w[:, -1] = rng.uniform(-bound, bound, fan_out)
+        shrink[:, :-1] = alpha
+    back = [w[:, :-1].T for w in weights]
     b1, b2, eps = 0.9, 0.999, 1e-8
+    fade = np.repeat(np.array([[b1], [b2]], dtype=np.float32), ends[-1], axis=1)
     bs = min(batch_size, n)
+
+    def buffers(k):
+        acts = [np.ones((h + 1, k), dtype=np.float32) for h in hidden]
+        return ([(w, a[:-1], np.zeros_like(a[:-1]), a) for w, a in zip(weights, acts)],
+                [(g, a.T, w, np.empty_like(a[:-1]), a[:-1]) for g, a, w in zip(grads[1:], acts, back[1:])][::-1],
+                np.empty((2, k), dtype=np.float32), decay / np.float32(k))
+
+    room = {k: buffers(k) for k in {bs, n % bs or bs}}
     step, best, stall = 0, np.inf, 0
-    last = len(params) - 1
+    miss = np.empty(n, dtype=np.float32)  # predicted minus true class 1
     for _ in range(max_iter):
         order = rng.permutation(n)
-        epoch_loss = 0.0
+        xs, ys = xt.take(order, axis=1), yi[order]
         for start in range(0, n, bs):
-            idx = order[start:start + bs]
-            k = len(idx)
-            acts = [x[idx]]
-            for i, (w, b) in enumerate(params):
-                z = acts[-1] @ w + b
-                acts.append(np.maximum(z, 0.0) if i < last else z)
-            logits = acts[-1] - acts[-1].max(axis=1, keepdims=True)
-            prob = np.exp(logits)
-            prob /= prob.sum(axis=1, keepdims=True)
-            t = target[idx]
-            epoch_loss += float(-np.sum(t * np.log(np.clip(prob, 1e-12, 1.0))))
-            delta = (prob - t) / k
-            for i in range(last, -1, -1):
-                w, _ = params[i]
-                gw, gb = grads[i]
-                np.matmul(acts[i].T, delta, out=gw)
-                gw += (alpha / k) * w
-                gb[:] = delta.sum(axis=0)
-                if i > 0:
-                    delta = (delta @ w.T) * (acts[i] > 0)
+            xb, yb, off = xs[:, start:start + bs], ys[start:start + bs], miss[start:start + bs]
+            k = len(yb)
+            forward, backward, out, shrink = room[k]
+            inp = xb
+            for w, z, zero, act in forward:
+                np.matmul(w, inp, out=z)
+                np.maximum(z, zero, out=z)
+                inp = act
+            np.matmul(weights[-1], inp, out=out)
+            # the softmax of two outputs is the sigmoid of their difference
+            np.subtract(out[0], out[1], out=off)
+            np.minimum(off, 60, out=off)
+            np.exp(off, out=off)
+            off += 1
+            np.reciprocal(off, out=off)
+            off -= yb
+            np.multiply(off, 1 / k, out=out[1])
+            np.negative(out[1], out=out[0])
+            delta = out
+            for g, act, w, below, z in backward:
+                np.matmul(delta, act, out=g)
+                np.matmul(w, delta, out=below)
+                below *= z > 0
+                delta = below
+            np.matmul(delta, xb.T, out=grads[0])
+            np.multiply(shrink, theta, out=tmp)
+            grad += tmp
+            # Adam; its means are these sums times (1 - b), which the two factors make up for
             step += 1
-            m *= b1
-            m += (1 - b1) * grad
-            v *= b2
-            v += (1 - b2) * grad * grad
-            theta -= (lr / (1 - b1 ** step)) * m / (np.sqrt(v / (1 - b2 ** step)) + eps)
-        loss = epoch_loss / n + 0.5 * alpha * sum(float(np.sum(w * w)) for w, _ in params) / n
+            np.multiply(grad, grad, out=square)
+            sums *= fade
+            sums += now
+            scale = math.sqrt((1 - b2 ** step) / (1 - b2))
+            np.sqrt(sums[1], out=tmp)
+            tmp += eps * scale
+            np.divide(sums[0], tmp, out=tmp)
+            tmp *= lr * scale * (1 - b1) / (1 - b1 ** step)
+            theta -= tmp
+        sums[np.abs(sums) < 1e-30] = 0  # far below eps; arithmetic on vanishing numbers is slow
+        loss = -float(np.mean(np.log(np.maximum(1 - np.abs(miss), 1e-12)))) + 0.5 * float(np.sum(decay * theta * theta)) / n
         if loss > best - tol:
             stall += 1
             if stall >= n_iter_no_change:
@@ -323,7 +344,7 @@ def fit_mlp(x: np.ndarray, y: np.ndarray, hidden: tuple[int, ...] = (32, 16),
         else:
             stall = 0
         best = min(best, loss)
-    return [(w.copy(), b.copy()) for w, b in params]
+    return [(w[:, :-1].T.astype(float), w[:, -1].astype(float)) for w in weights]
 
 
 def mlp_proba(params: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray) -> np.ndarray:

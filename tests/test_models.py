@@ -113,6 +113,12 @@ def test_forest_splits_send_rows_to_the_leaf_of_their_side():
     assert np.allclose(learners.forest_proba(trees, x), [np.mean([leaf(t, row) for t in trees]) for row in x])
 
 
+def test_network_steps_are_few_array_operations():
+    x, y = learnable(1000, 8)
+    epochs = 20
+    assert calls_of(lambda: learners.fit_mlp(x / x.std(axis=0), y, max_iter=epochs)) < 10 * epochs * 1000 / 200
+
+
 def test_forest_is_reproducible():
     x, y = learnable(200, 5)
     t1, i1 = learners.fit_forest(x, y, 10, 6, 42)
