@@ -11,8 +11,9 @@ trading calendar (a few thousand bars), so each fit is small.
 * :func:`fit_forest` grows Gini CART trees on bootstrap samples with a random
   feature subset per split, thresholds taken from per-feature quantile bins;
   many trees grow together, a level at a time.
-* :func:`fit_mlp` trains a ReLU network with a two-way softmax output by Adam
-  on mini-batches, with L2 weight decay and a stop when the loss stalls.
+* :func:`fit_mlps` trains ReLU networks with a two-way softmax output by Adam on
+  mini-batches, with L2 weight decay and a stop when the loss stalls; the networks
+  of several symbols take their steps together.
 """
 
 from __future__ import annotations
@@ -158,8 +159,10 @@ def _grow_trees(codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray, n_tre
         m = len(open_nodes)
         feats = np.argpartition(rng.random((m, d)), max_features - 1, axis=1)[:, :max_features]
         counts = np.empty((m, max_features, width, 2), dtype=np.int32)
+        start, first = at * (2 * width), feats * n
         for j in range(max_features):
-            key = codes2[feats[at, j] * n + rows] + at * (2 * width)
+            key = codes2.take(first[:, j].take(at) + rows)
+            key += start
             counts[:, j] = np.bincount(key, minlength=m * width * 2).reshape(m, width, 2)
         gain, j, cut = _split_nodes(counts)
         f = feats[np.arange(m), j]
@@ -174,7 +177,8 @@ def _grow_trees(codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray, n_tre
         number = np.cumsum(splits) - 1
         keep = splits[at]
         rows, at = rows[keep], at[keep]
-        at = 2 * number[at] + (codes2[f[at] * n + rows] // 2 > cut[at])
+        right_of = codes2.take((f * n).take(at) + rows) > (2 * cut + 1).take(at)
+        at = (2 * number).take(at) + right_of
         tree = np.repeat(tree[done], 2)
     return _by_tree(levels, n_trees), importance
 
@@ -248,103 +252,135 @@ def forest_proba(trees: list[Tree], x: np.ndarray) -> np.ndarray:
 # ---------------------------------------------------------------- neural network
 
 
-def fit_mlp(x: np.ndarray, y: np.ndarray, hidden: tuple[int, ...] = (32, 16),
-            max_iter: int = 500, seed: int = 42, alpha: float = 1e-4, lr: float = 1e-3,
-            batch_size: int = 200, tol: float = 1e-4, n_iter_no_change: int = 10
-            ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Weights ``[(W, b), ...]`` of a ReLU network with a two-class softmax output.
+def fit_mlp(x: np.ndarray, y: np.ndarray, hidden: tuple[int, ...] = (32, 16), max_iter: int = 500,
+            seed: int = 42) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Weights ``[(W, b), ...]`` of one network, trained as by :func:`fit_mlps`."""
+    return fit_mlps([(x, y)], hidden, max_iter, seed)[0]
 
-    Rows are columns here, and every layer's input ends in a row of ones, so that a layer with its
-    biases is one matrix. All weights live in one flat vector (the matrices are views into it), so
-    the Adam update is a handful of vector operations per step. Single precision is ample for it.
+
+def fit_mlps(data: list[tuple[np.ndarray, np.ndarray]], hidden: tuple[int, ...] = (32, 16),
+             max_iter: int = 500, seed: int = 42, alpha: float = 1e-4, lr: float = 1e-3,
+             batch_size: int = 200, tol: float = 1e-4, n_iter_no_change: int = 10
+             ) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    """Weights ``[(W, b), ...]`` of a ReLU network with a two-class softmax output for each ``(x, y)``.
+
+    The networks know nothing of each other, but take their steps together: the first axis of the
+    arrays is the network, so that one array operation serves all. Those with most rows come first,
+    which makes the ones with a full batch left a leading slice; smaller last batches are steps of
+    their own. Networks with equally many rows draw the same random numbers, so they share them. Rows are columns here, and every layer's input ends in a row of ones, so that a layer with its
+    biases is one matrix. All weights of a network live in one flat vector (the matrices are views
+    into it). Single precision is ample for it.
     """
-    yi = np.asarray(y, dtype=np.float32)
-    n, d = np.shape(x)
-    xt = np.ones((d + 1, n), dtype=np.float32)
-    xt[:d] = np.asarray(x).T
-    rng = np.random.default_rng(seed)
-    shapes = list(zip([d, *hidden], [*hidden, 2]))
+    ids = sorted(range(len(data)), key=lambda i: -len(data[i][1]))
+    n = np.array([len(data[i][1]) for i in ids])
+    xr = [np.column_stack([data[i][0], np.ones(len(data[i][1]))]).astype(np.float32) for i in ids]
+    yi = [np.asarray(data[i][1], dtype=np.float32) for i in ids]
+    shapes = list(zip([xr[0].shape[1] - 1, *hidden], [*hidden, 2]))
     ends = np.cumsum([(i + 1) * o for i, o in shapes])
-    theta, decay, tmp = (np.zeros(ends[-1], dtype=np.float32) for _ in range(3))
-    # the gradient and its square, and the decaying sums of both
-    now, sums = np.zeros((2, ends[-1]), dtype=np.float32), np.zeros((2, ends[-1]), dtype=np.float32)
-    grad, square = now
 
     def layers(flat):
-        return [part.reshape(o, i + 1) for part, (i, o) in zip(np.split(flat, ends[:-1]), shapes)]
-
-    weights, grads = layers(theta), layers(grad)
-    for w, shrink, (fan_in, fan_out) in zip(weights, layers(decay), shapes):
-        bound = np.sqrt(6.0 / (fan_in + fan_out))
-        w[:, :-1] = rng.uniform(-bound, bound, (fan_in, fan_out)).T
-        w[:, -1] = rng.uniform(-bound, bound, fan_out)
-        shrink[:, :-1] = alpha
-    back = [w[:, :-1].T for w in weights]
+        return [part.reshape(*part.shape[:-1], o, i + 1)
+                for part, (i, o) in zip(np.split(flat, ends[:-1], axis=-1), shapes)]
+
+    start, decay = np.zeros((2, ends[-1]), dtype=np.float32)
+    rngs = {k: np.random.default_rng(seed) for k in n.tolist()}
+    for rng in rngs.values():  # all begin with the same weights
+        for w, shrink, (fan_in, fan_out) in zip(layers(start), layers(decay), shapes):
+            bound = np.sqrt(6.0 / (fan_in + fan_out))
+            w[:, :-1] = rng.uniform(-bound, bound, (fan_in, fan_out)).T
+            w[:, -1] = rng.uniform(-bound, bound, fan_out)
+            shrink[:, :-1] = alpha
+    theta = np.tile(start, (len(n), 1))
+    # Adam's means are decaying sums times (1 - b), which two factors of each step make up for
     b1, b2, eps = 0.9, 0.999, 1e-8
-    fade = np.repeat(np.array([[b1], [b2]], dtype=np.float32), ends[-1], axis=1)
-    bs = min(batch_size, n)
-
-    def buffers(k):
-        acts = [np.ones((h + 1, k), dtype=np.float32) for h in hidden]
-        return ([(w, a[:-1], np.zeros_like(a[:-1]), a) for w, a in zip(weights, acts)],
-                [(g, a.T, w, np.empty_like(a[:-1]), a[:-1]) for g, a, w in zip(grads[1:], acts, back[1:])][::-1],
-                np.empty((2, k), dtype=np.float32), decay / np.float32(k))
-
-    room = {k: buffers(k) for k in {bs, n % bs or bs}}
-    step, best, stall = 0, np.inf, 0
-    miss = np.empty(n, dtype=np.float32)  # predicted minus true class 1
-    for _ in range(max_iter):
-        order = rng.permutation(n)
-        xs, ys = xt.take(order, axis=1), yi[order]
-        for start in range(0, n, bs):
-            xb, yb, off = xs[:, start:start + bs], ys[start:start + bs], miss[start:start + bs]
-            k = len(yb)
-            forward, backward, out, shrink = room[k]
-            inp = xb
-            for w, z, zero, act in forward:
-                np.matmul(w, inp, out=z)
-                np.maximum(z, zero, out=z)
-                inp = act
-            np.matmul(weights[-1], inp, out=out)
-            # the softmax of two outputs is the sigmoid of their difference
-            np.subtract(out[0], out[1], out=off)
-            np.minimum(off, 60, out=off)
-            np.exp(off, out=off)
-            off += 1
-            np.reciprocal(off, out=off)
-            off -= yb
-            np.multiply(off, 1 / k, out=out[1])
-            np.negative(out[1], out=out[0])
-            delta = out
-            for g, act, w, below, z in backward:
-                np.matmul(delta, act, out=g)
-                np.matmul(w, delta, out=below)
-                below *= z > 0
-                delta = below
-            np.matmul(delta, xb.T, out=grads[0])
-            np.multiply(shrink, theta, out=tmp)
-            grad += tmp
-            # Adam; its means are these sums times (1 - b), which the two factors make up for
-            step += 1
-            np.multiply(grad, grad, out=square)
-            sums *= fade
-            sums += now
-            scale = math.sqrt((1 - b2 ** step) / (1 - b2))
-            np.sqrt(sums[1], out=tmp)
-            tmp += eps * scale
-            np.divide(sums[0], tmp, out=tmp)
-            tmp *= lr * scale * (1 - b1) / (1 - b1 ** step)
-            theta -= tmp
-        sums[np.abs(sums) < 1e-30] = 0  # far below eps; arithmetic on vanishing numbers is slow
-        loss = -float(np.mean(np.log(np.maximum(1 - np.abs(miss), 1e-12)))) + 0.5 * float(np.sum(decay * theta * theta)) / n
-        if loss > best - tol:
-            stall += 1
-            if stall >= n_iter_no_change:
-                break
-        else:
-            stall = 0
-        best = min(best, loss)
-    return [(w[:, :-1].T.astype(float), w[:, -1].astype(float)) for w in weights]
+    count = np.arange(max_iter * -(-int(n[0]) // batch_size) + 1)
+    scale = np.sqrt((1 - b2 ** count) / (1 - b2))
+    floor = (eps * scale).astype(np.float32)
+    rate = (lr * scale * (1 - b1) / np.maximum(1 - b1 ** count, eps)).astype(np.float32)
+    sums = np.zeros((2, *theta.shape), dtype=np.float32)  # decaying sums of the gradient and its square
+    best, stall, epoch, fitted = np.full(len(n), np.inf), np.zeros(len(n), dtype=int), 0, {}
+
+    def step_of(some, start, k):
+        """What a step of ``some`` networks on ``k`` rows each works on."""
+        m = some.stop - some.start
+        acts = [np.ones((m, h + 1, k), dtype=np.float32) for h in hidden]
+        w, g = [part[some] for part in weights], [part[some] for part in grads]
+        forward = [(part, act[:, :-1], np.zeros((h, k), dtype=np.float32), act) for part, act, h in zip(w, acts, hidden)]
+        backward = [(part, act.swapaxes(1, 2), above[:, :, :-1].swapaxes(1, 2), np.empty((m, h, k), dtype=np.float32),
+                     act[:, :-1], np.empty((m, h, k), dtype=bool)) for part, act, above, h in zip(g[1:], acts, w[1:], hidden)]
+        out = np.empty((2, m, k), dtype=np.float32)
+        fade = np.repeat(np.array([b1, b2], dtype=np.float32), m * ends[-1]).reshape(2, m, ends[-1])
+        cols = slice(start, start + k)
+        return (forward, backward[::-1], w[-1], g[0], out, out.swapaxes(0, 1), np.empty((m, k), dtype=np.float32), fade,
+                decay / np.float32(k), np.float32(1 / k), theta[some], now[:, some], sums[:, some], np.empty_like(theta[some]),
+                xs[some, :, cols], ys[some, cols], miss[some, cols], start // batch_size + 1, -(-n[some, None] // batch_size))
+
+    while len(n):
+        weights, now = layers(theta), np.zeros_like(sums)
+        grads = layers(now[0])
+        xs = np.empty((len(n), xr[0].shape[1], n[0]), dtype=np.float32)
+        ys, miss = np.empty((2, len(n), n[0]), dtype=np.float32)  # miss: predicted minus true class 1
+        steps = [step_of(slice(0, int(np.sum(n >= start + batch_size))), start, batch_size)
+                 for start in range(0, n[0] - batch_size + 1, batch_size)]
+        alike = {k: slice(int(np.sum(n > k)), int(np.sum(n >= k))) for k in set(n.tolist())}
+        steps += [step_of(some, k - k % batch_size, k % batch_size) for k, some in alike.items() if k % batch_size]
+        done = np.full(len(n), epoch >= max_iter)
+        while not done.any():
+            for k, some in alike.items():
+                order = rngs[k].permutation(k)
+                for g in range(some.start, some.stop):
+                    xs[g, :, :k], ys[g, :k] = xr[g].take(order, axis=0).T, yi[g][order]
+            for (forward, backward, last, first, out, by_network, off, fade, shrink, share, flat, new, old, tmp,
+                 xb, yb, missed, number, per_epoch) in steps:
+                inp = xb
+                for w, z, zero, act in forward:
+                    np.matmul(w, inp, out=z)
+                    np.maximum(z, zero, out=z)
+                    inp = act
+                np.matmul(last, inp, out=by_network)
+                # the softmax of two outputs is the sigmoid of their difference
+                np.subtract(out[0], out[1], out=off)
+                np.minimum(off, 60, out=off)
+                np.exp(off, out=off)
+                off += 1
+                np.reciprocal(off, out=off)
+                off -= yb
+                missed[:] = off
+                np.multiply(off, share, out=out[1])
+                np.negative(out[1], out=out[0])
+                delta = by_network
+                for g, act, w, below, z, active in backward:
+                    np.matmul(delta, act, out=g)
+                    np.matmul(w, delta, out=below)
+                    np.greater(z, 0, out=active)
+                    below *= active
+                    delta = below
+                np.matmul(delta, xb.swapaxes(1, 2), out=first)
+                np.multiply(shrink, flat, out=tmp)
+                new[0] += tmp
+                np.multiply(new[0], new[0], out=new[1])
+                old *= fade
+                old += new
+                step = epoch * per_epoch + number
+                np.sqrt(old[1], out=tmp)
+                tmp += floor.take(step)
+                np.divide(old[0], tmp, out=tmp)
+                tmp *= rate.take(step)
+                flat -= tmp
+            epoch += 1
+            sums[np.abs(sums) < 1e-30] = 0  # far below eps; arithmetic on vanishing numbers is slow
+            loss = 0.5 * np.sum(decay * theta * theta, axis=1).astype(float) / n
+            for k, some in alike.items():
+                loss[some] -= np.mean(np.log(np.maximum(1 - np.abs(miss[some, :k]), 1e-12)), axis=1)
+            stall = np.where(loss > best - tol, stall + 1, 0)
+            best = np.minimum(best, loss)
+            done = (stall >= n_iter_no_change) | (epoch >= max_iter)
+        for g in np.nonzero(done)[0]:
+            fitted[ids[g]] = [(w[:, :-1].T.astype(float), w[:, -1].astype(float)) for w in layers(theta[g])]
+        left = np.nonzero(~done)[0]
+        ids, xr, yi = ([some[g] for g in left] for some in (ids, xr, yi))
+        n, theta, sums, best, stall = n[left], theta[left], sums[:, left], best[left], stall[left]
+    return [fitted[i] for i in range(len(data))]
 
 
 def mlp_proba(params: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray) -> np.ndarray:

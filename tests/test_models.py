@@ -3,6 +3,7 @@ import datetime as dt
 import gc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +126,31 @@ def test_network_steps_are_few_array_operations():
     assert calls_of(lambda: learners.fit_mlp(x / x.std(axis=0), y, max_iter=epochs)) < 20 * epochs * 1000 / 200
 
 
+def test_networks_trained_together_equal_those_trained_alone():
+    data = []
+    for k, n in enumerate((450, 90, 450, 1000, 400)):  # equal sizes, less than a batch, whole batches only
+        x, y = learnable(n, 20 + k)
+        data.append((x / x.std(axis=0), y))
+    together = learners.fit_mlps(data, (8, 4), 60)
+    for (x, y), network in zip(data, together):
+        alone = learners.fit_mlp(x, y, (8, 4), 60)
+        assert all(np.allclose(a, b, atol=1e-5) for one, other in zip(network, alone) for a, b in zip(one, other))
+
+
+def test_more_networks_take_no_more_array_operations():
+    x, y = learnable(1000, 9)
+    x = x / x.std(axis=0)
+    one, many = (calls_of(lambda: learners.fit_mlps([(x, y)] * k, max_iter=50)) for k in (1, 8))
+    assert many < 2 * one
+
+
+def test_series_are_put_together_from_sorted_batches():
+    batches = [pd.DataFrame({"symbol": list(s), "i": range(len(s))}) for s in ("AAB", "B", "BCC", "D")]
+    batches.append(pd.DataFrame({"symbol": [None, None], "i": [0, 1]}))
+    found = [(rows["symbol"].iloc[0], len(rows)) for rows in fitting._whole_series(iter(batches))]
+    assert found == [("A", 2), ("B", 3), ("C", 2), ("D", 1), (None, 2)]
+
+
 def test_forest_is_reproducible():
     x, y = learnable(200, 5)
     t1, i1 = learners.fit_forest(x, y, 10, 6, 42)
