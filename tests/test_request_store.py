@@ -61,6 +61,31 @@ def test_runs_replace_only_what_deliveries_changed(spark, tables, tmp_path):
     assert not path_exists(spark, f"{where}/bars/part={retired[0]}") and path_exists(spark, f"{where}/bars/part={first[0]}")
 
 
+def test_a_run_writes_only_the_months_that_changed(spark, tmp_path):
+    where = str(tmp_path / "store")
+    days = [day(n) for n in range(0, 100, 3)]
+    first = [bar(s, n, 10.0 + n, 1, day(100)) for s in ("A", "B") for n in range(0, 100, 3)]
+    later = [bar("A", 33, 99.0, 2, day(101, 1)), bar("A", 102, 9.0, 3, day(102, 1)), bar("B", 102, 9.0, 4, day(102, 1))]
+    bars = spark.createDataFrame(first + later, PRICE_BARS_SCHEMA)
+    week = (4, "A", "1wk", "max", None, None, None, True, False, day(99))
+    past = (5, "B", "1d", None, day(3), day(60), None, False, False, day(99))
+    requests = spark.createDataFrame([request(1, "A", day(99)), request(2, "B", day(99), period="1mo"),
+                                      request(3, "B", day(99), period="3mo"), week, past], REQUESTS)
+    written = {}
+    for n in (101, 102, 103):
+        before = {r.part for r in store.finished_runs(spark, where).collect()}
+        written[n] = {r.key: (r.version, r.n_new, r.n_changed, r.n_gone) for r in
+                      store.keep_requests_current(requests, bars, where, day(n)).collect()}
+        parts = [r.part for r in store.finished_runs(spark, where).collect() if r.part not in before]
+        written[n, "bars"] = store._read(spark, where, "bars", store._BARS).where(store.F.col("part").isin(parts)).count()
+        now = loading.load_requests(requests, bars.where(store.F.col("fetched_at") < day(n)))
+        assert results(spark, where) == sorted((str(r.request_id), r.ts, r.Close) for r in now.collect())
+    assert written[101]["1"] == (1, len(days), 0, 0)
+    assert written[102] == {"1": (2, 0, 1, 0), "4": (2, 0, 1, 0)}
+    assert written[102, "bars"] < 16  # February's bars, of 34 days and 15 weeks
+    assert written[103] == {"1": (3, 1, 0, 0), "2": (2, 1, 0, 1), "3": (2, 1, 0, 1), "4": (3, 1, 0, 0)}
+
+
 def test_a_failed_run_stays_invisible(spark, tables, tmp_path, monkeypatch):
     where = str(tmp_path / "store")
     requests = spark.createDataFrame([request(1, "A", day(9))], REQUESTS)
