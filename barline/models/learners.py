@@ -128,7 +128,8 @@ def _grow_trees(codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray, n_tre
                 max_features: int, rng: np.random.Generator) -> tuple[list[Tree], np.ndarray]:
     """Trees on bootstrap samples, grown together level by level, and their impurity importances.
 
-    One count over the rows of all open nodes serves the split searches of a whole level.
+    One count over the rows of all open nodes serves the split searches of a whole level. A row that
+    a sample holds several times is handled once, with that number as its weight.
     ``codes[f]`` is the bin of each row for feature ``f``.
     """
     d, n = codes.shape
@@ -137,15 +138,16 @@ def _grow_trees(codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray, n_tre
     for f, e in enumerate(edges):
         cuts[f, :len(e)] = e
     codes2 = (codes * 2 + y.astype(np.int64)).ravel()  # bin and class of a row in one number
-    rows = rng.integers(0, n, size=(n_trees, n)).ravel()
-    at = np.repeat(np.arange(n_trees), n)     # open node of each sampled row
+    drawn = np.bincount((rng.integers(0, n, size=(n_trees, n)) + n * np.arange(n_trees)[:, None]).ravel(), minlength=n_trees * n)
+    at, rows = np.divmod(np.nonzero(drawn)[0], n)  # open node and number of each sampled row
+    weight = drawn[drawn > 0].astype(float)
     tree = np.arange(n_trees)                 # tree of each open node
     importance = np.zeros((n_trees, d))
     levels = []
     for depth in range(max_depth + 1):
         k = len(tree)
-        size = np.bincount(at, minlength=k)
-        value = np.bincount(at, weights=y[rows], minlength=k) / size
+        size = np.bincount(at, weights=weight, minlength=k)
+        value = np.bincount(at, weights=y[rows] * weight, minlength=k) / size
         feature, threshold = np.full(k, -1), np.zeros(k)
         left, right = np.full(k, -1), np.full(k, -1)
         levels.append((tree, feature, threshold, left, right, value))
@@ -154,7 +156,7 @@ def _grow_trees(codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray, n_tre
             break
         number = np.cumsum(mixed) - 1
         keep = mixed[at]
-        rows, at = rows[keep], number[at[keep]]
+        rows, at, weight = rows[keep], number[at[keep]], weight[keep]
         open_nodes = np.nonzero(mixed)[0]
         m = len(open_nodes)
         feats = np.argpartition(rng.random((m, d)), max_features - 1, axis=1)[:, :max_features]
@@ -163,7 +165,7 @@ def _grow_trees(codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray, n_tre
         for j in range(max_features):
             key = codes2.take(first[:, j].take(at) + rows)
             key += start
-            counts[:, j] = np.bincount(key, minlength=m * width * 2).reshape(m, width, 2)
+            counts[:, j] = np.bincount(key, weights=weight, minlength=m * width * 2).reshape(m, width, 2)
         gain, j, cut = _split_nodes(counts)
         f = feats[np.arange(m), j]
         splits = gain > 1e-6 * size[open_nodes]
@@ -176,7 +178,7 @@ def _grow_trees(codes: np.ndarray, edges: list[np.ndarray], y: np.ndarray, n_tre
         left[done], right[done] = children, children + 1
         number = np.cumsum(splits) - 1
         keep = splits[at]
-        rows, at = rows[keep], at[keep]
+        rows, at, weight = rows[keep], at[keep], weight[keep]
         right_of = codes2.take((f * n).take(at) + rows) > (2 * cut + 1).take(at)
         at = (2 * number).take(at) + right_of
         tree = np.repeat(tree[done], 2)

@@ -2,9 +2,14 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from barline.operators import cleaning
+from barline.operators.dataset import prepare_dataset
 from barline.operators.indicators import indicator_table
 from barline.plans import common, jobs
+from barline.session import write_table
 from barline.sources import loading
 from barline.sources.tables import read_price_bars
 
@@ -52,3 +57,17 @@ def test_period_filter_reaches_the_parquet_scan(spark, sf001):
     plan = plan_of(jobs.bars_by_period(spark, sf001, period="1mo"))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line]
     assert len(scan) == 1 and "LessThanOrEqual(ts," in scan[0] and "GreaterThanOrEqual(" in scan[0]
+
+
+def test_row_numbers_and_counts_of_a_split_share_a_window(spark):
+    rows = spark.range(10).select(F.lit("A").alias("symbol"), F.timestamp_seconds("id").alias("ts"), F.col("id").cast("double").alias("Close"))
+    plan = prepare_dataset(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Window [" in line for line in plan.splitlines()) == 2  # the next bar's price, then the split
+
+
+def test_columns_of_distinct_values_have_no_dictionary(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(100).selectExpr("id % 3 AS a", "cast(id AS double) AS b").coalesce(1), path, distinct_cols=["b"])
+    file = next((tmp_path / "table").glob("*.parquet"))
+    a, b = (pq.ParquetFile(file).metadata.row_group(0).column(i).has_dictionary_page for i in (0, 1))
+    assert a and not b
